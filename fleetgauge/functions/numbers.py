@@ -31,6 +31,11 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def clip(value: Column, low: float, high: float) -> Column:
+    """The value held between two bounds. Null stays null, where `least` and `greatest` would skip it."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def round_half_even(value: Column, decimals: int) -> Column:
     """Round in binary floating point, as NumPy does. `bround` rounds the decimal text and can differ."""
     scale = 10.0**decimals

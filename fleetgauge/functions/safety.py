@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import indicator, round_half_even
+from fleetgauge.functions.numbers import clip, indicator, round_half_even
 from fleetgauge.functions.times import follows_within, seconds_between
 from fleetgauge.rules import (
     DEFAULT_LIMITS,
@@ -80,10 +80,7 @@ def safety_score(
     """
     counts = {event: F.col(event.count) for event in EVENTS} | dict(counts or {})
     penalty = reduce(add, [weights.of(event) * (counts[event] / records) for event in _PENALTY_TERMS])
-    score = 100.0 - weights.points_per_penalty * penalty
-    # `least` and `greatest` skip nulls, which would turn an unknown score into a perfect one.
-    clipped = F.when(score.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(100.0), score)))
-    return round_half_even(clipped, 2)
+    return round_half_even(clip(100.0 - weights.points_per_penalty * penalty, 0.0, 100.0), 2)
 
 
 def is_future_dated() -> Column:

@@ -9,6 +9,7 @@ from fleetgauge.operators.registry import with_class
 from fleetgauge.operators.skew import lookup
 from fleetgauge.rules import DEFAULT_LIMITS, IDLE, Limits
 from fleetgauge.schemas import READING
+from fleetgauge.sources.workspace import sized_checkpoint
 
 # Below this, what is left around a line is rounding noise.
 _MIN_SCATTER = 1e-6
@@ -19,8 +20,8 @@ def fit_lines(readings: DataFrame, *group: str) -> DataFrame:
 
     `Scatter` is the root mean square of the residuals. A group with constant speed has no line.
     """
-    covariance = F.covar_pop("gps_speed", "rpm")
-    slope = F.when(varies("gps_speed"), F.when(varies("rpm"), F.try_divide(covariance, F.var_pop("gps_speed"))).otherwise(0.0))
+    covariance = F.when(varies("rpm"), F.covar_pop("gps_speed", "rpm")).otherwise(0.0)
+    slope = F.when(varies("gps_speed"), F.try_divide(covariance, F.var_pop("gps_speed")))
     mean_rpm = F.when(varies("rpm"), F.avg("rpm")).otherwise(F.min("rpm"))
     return readings.groupBy(*group).agg(
         F.count("*").alias("Records"),
@@ -40,7 +41,7 @@ def rpm_anomalies(
     """
     # Wrapped in a struct, a null class is a key like any other.
     moving = with_class(readings.where(~raises(IDLE, limits)), vehicles).withColumn("group", F.struct("class_id"))
-    lines = fit_lines(moving, "group").where(F.col("Scatter") >= _MIN_SCATTER)
+    lines = sized_checkpoint(fit_lines(moving, "group").where(F.col("Scatter") >= _MIN_SCATTER))
     expected = F.col("Intercept") + F.col("Slope") * F.col("gps_speed")
     judged = lookup(moving, lines, ["group"], "inner").select(
         *READING.names,

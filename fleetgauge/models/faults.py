@@ -17,7 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import totals
+from fleetgauge.functions.numbers import clip, totals
 from fleetgauge.functions.times import midnight
 from fleetgauge.models.scaling import fit_scaling
 from fleetgauge.operators.events import event_tallies
@@ -47,8 +47,7 @@ def _driving_features(readings: DataFrame, cutoff: date) -> DataFrame:
         & (F.col("timestamp") < midnight(cutoff))
         & (F.col("received_at") < midnight(cutoff))
     )
-    plausible_rpm = F.greatest(F.lit(0.0), F.least("rpm", F.lit(_MAX_PLAUSIBLE_RPM)))
-    tallies = event_tallies(known, more={"rpm_sum": plausible_rpm})
+    tallies = event_tallies(known, more={"rpm_sum": clip(F.col("rpm"), 0.0, _MAX_PLAUSIBLE_RPM)})
     sums = tallies.groupBy("VehicleID").agg(*totals(*COUNT_COLUMNS, "Records", "rpm_sum"))
     return sums.select(
         "VehicleID",
@@ -68,7 +67,8 @@ def build_examples(
     many days after the cutoff the first one was. `readings` need their `received_at`.
     """
     day, reason = F.datediff("visit_date", F.lit(cutoff)), F.col("reason")
-    distinct_visits = visits.where(day.between(-_FAULT_HISTORY_DAYS, HORIZON_DAYS - 1)).select("VehicleID", "visit_date", "reason").distinct()
+    nearby = visits.where(day.between(-_FAULT_HISTORY_DAYS, HORIZON_DAYS - 1))
+    distinct_visits = nearby.select("VehicleID", "visit_date", "reason").distinct()
     workshop = distinct_visits.groupBy("VehicleID").agg(
         F.count_if((day < 0) & (reason == ENGINE_FAULT)).alias("Engine_Faults"),
         F.count_if((day < 0) & (reason == BRAKE_FAULT)).alias("Brake_Faults"),
@@ -91,14 +91,14 @@ def _fit_linear_predictor(training: DataFrame, family: str, offset: Column) -> C
     An unknown feature counts as the training mean. The solver needs only a few passes over the examples.
     """
     scaling = fit_scaling(training, FEATURES)
-    scores = [F.greatest(F.lit(-_MAX_SCORE), F.least(F.lit(_MAX_SCORE), F.zeroifnull(score))) for score in scaling.scores()]
+    scores = [F.zeroifnull(clip(score, -_MAX_SCORE, _MAX_SCORE)) for score in scaling.scores()]
     rows = training.select(
         array_to_vector(F.array(*scores)).alias("features"),
         F.col("Had_Fault").cast("double").alias("label"),
         offset.alias("offset"),
     )
-    solver = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=_PRIOR_EXAMPLES / scaling.rows, tol=1e-3)
-    model = solver.fit(rows)
+    penalty = _PRIOR_EXAMPLES / scaling.rows
+    model = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=penalty, tol=1e-3).fit(rows)
     terms = [score * weight for score, weight in zip(scores, model.coefficients.tolist(), strict=True)]
     return reduce(add, terms, F.lit(model.intercept))
 

@@ -4,6 +4,7 @@ One pass measures the columns and one builds the summary on which starting centr
 iteration on all the points then finishes the fit; starting so close, it seldom needs more than two passes.
 """
 
+import json
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -13,15 +14,31 @@ from operator import add
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from fleetgauge import schemas
 from fleetgauge.models.scaling import Scaling
 from fleetgauge.models.seeding import seed_centres, summarise
 from fleetgauge.sources import files
 
 log = logging.getLogger(__name__)
 
-# Sums differ in their last bits with the order of the rows. Centres keep only the digits that do not.
-_SIGNIFICANT_DIGITS = 12
+
+def _with_nearest(
+    points: DataFrame, scores: Sequence[str], centres: Sequence[Sequence[Column | float]], cluster: str = "Cluster"
+) -> DataFrame:
+    """Add the number of the nearest centre, the lowest among equals, and as `Cost` its squared distance."""
+    distances = {}
+    for at, centre in enumerate(centres):
+        gaps = [F.col(name) - value for name, value in zip(scores, centre, strict=True)]
+        distances[f"_distance_{at}"] = reduce(add, [gap * gap for gap in gaps])
+    nearest = F.coalesce(*[F.when(F.col(name) == F.col("Cost"), at) for at, name in enumerate(distances)])
+    measured = points.withColumns(distances).withColumn("Cost", F.least(*distances, F.lit(np.inf)))
+    return measured.withColumn(cluster, nearest).drop(*distances)
+
+
+def _scores(scaling: Scaling) -> dict[str, Column]:
+    return {f"_score_{at}": score for at, score in enumerate(scaling.scores())}
 
 
 @dataclass(frozen=True)
@@ -31,17 +48,10 @@ class ClusterModel:
     scaling: Scaling
     centres: list[list[float]]
 
-    def assign(self, points: DataFrame, cluster: str = "Cluster", cost: str = "Cost") -> DataFrame:
-        """Add each point's nearest centre, the lowest among equals, and its squared distance from it."""
-        scores = {f"_score_{at}": score for at, score in enumerate(self.scaling.scores())}
-        distances = {}
-        for at, centre in enumerate(self.scaling.standardise(self.centres).tolist()):
-            gaps = [F.col(name) - value for name, value in zip(scores, centre, strict=True)]
-            distances[f"_distance_{at}"] = reduce(add, [gap * gap for gap in gaps])
-        least = F.least(*distances, F.lit(np.inf))
-        nearest = F.coalesce(*[F.when(F.col(name) == F.col(cost), at) for at, name in enumerate(distances)])
-        measured = points.withColumns(scores).withColumns(distances).withColumn(cost, least)
-        return measured.withColumn(cluster, nearest).drop(*scores, *distances)
+    def assign(self, points: DataFrame, cluster: str = "Cluster") -> DataFrame:
+        """Add each point's nearest centre, the lowest among equals, and as `Cost` its squared distance."""
+        scores, centres = _scores(self.scaling), self.scaling.standardise(self.centres).tolist()
+        return _with_nearest(points.withColumns(scores), list(scores), centres, cluster).drop(*scores)
 
     def centre_of(self, column: str, cluster: Column) -> Column:
         """The value that the centre of `cluster` has in one of the model's columns."""
@@ -50,8 +60,10 @@ class ClusterModel:
 
     def moved_to(self, centres: Iterable[Sequence[float]]) -> "ClusterModel":
         """A model with these centres, numbered in ascending order of their values."""
-        rounded = {tuple(float(f"{value:.{_SIGNIFICANT_DIGITS}g}") for value in centre) for centre in centres}
-        return replace(self, centres=[list(centre) for centre in sorted(rounded)])
+        exact = set(map(tuple, centres))
+        rounded = set(map(self.scaling.round_off, exact))
+        distinct = rounded if len(rounded) == len(exact) else exact
+        return replace(self, centres=[list(map(float, centre)) for centre in sorted(distinct)])
 
     @classmethod
     def from_dict(cls, content: dict) -> "ClusterModel":
@@ -89,25 +101,37 @@ class Fit:
         return [cluster.mean for cluster in self.clusters]
 
 
+def _assign_under_each(points: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    """Each point once for every `model`, with its `Cluster` and `Cost`. The models share their scaling.
+
+    The centres enter as data rather than as constants. The code that Spark generates is then short and the
+    same in every iteration, so it is compiled only once.
+    """
+    scaling = models[0].scaling
+    scores = _scores(scaling)
+    names = [[f"{score}_of_{at}" for score in scores] for at in range(max(len(model.centres) for model in models))]
+    fields = [name for centre in names for name in centre]
+    records = [
+        {"model": at, **dict(zip(fields, scaling.standardise(model.centres).flat, strict=False))}
+        for at, model in enumerate(models)
+    ]
+    layout = ArrayType(schemas.columns(model=schemas.INT, **dict.fromkeys(fields, schemas.DOUBLE)))
+    repeated = points.withColumns(scores).select("*", F.inline(F.from_json(F.lit(json.dumps(records)), layout)))
+    return _with_nearest(repeated, list(scores), [list(map(F.col, centre)) for centre in names])
+
+
 def measure(points: DataFrame, models: Sequence[ClusterModel], copies: Column | None = None) -> list[Fit]:
     """The clusters of several models in one pass. An empty cluster has its centre for a mean.
 
     `copies` is the number of points that each row stands for.
     """
-    columns = models[0].scaling.columns
     copies = F.lit(1) if copies is None else copies
-    for at, model in enumerate(models):
-        points = model.assign(points, f"_cluster_{at}", f"_cost_{at}")
-    memberships = F.stack(
-        F.lit(len(models)), *[value for at in range(len(models)) for value in (F.lit(at), f"_cluster_{at}", f"_cost_{at}")]
-    )
-    rows = (
-        points.select(*columns, copies.alias("copies"), memberships.alias("model", "cluster", "cost"))
-        .groupBy("model", "cluster")
-        .agg(F.sum("copies"), *[F.sum(F.col(name) * F.col("copies")) for name in ("cost", *columns)])
-        .collect()
-    )
-    found = {(at, cluster): Cluster(size, cost, [total / size for total in sums]) for at, cluster, size, cost, *sums in rows}
+    sums = [F.sum(F.col(name) * copies) for name in ("Cost", *models[0].scaling.columns)]
+    rows = _assign_under_each(points, models).groupBy("model", "Cluster").agg(F.sum(copies), *sums).collect()
+    found = {
+        (at, cluster): Cluster(size, cost, [total / size for total in totals])
+        for at, cluster, size, cost, *totals in rows
+    }
     return [
         Fit(model, [found.get((at, cluster), Cluster(0, 0.0, centre)) for cluster, centre in enumerate(model.centres)])
         for at, model in enumerate(models)

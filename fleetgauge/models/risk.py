@@ -31,10 +31,9 @@ def _score() -> Column:
 def _histograms(scored: DataFrame, *group: str) -> DataFrame:
     """For each group: its distinct `scores` in ascending order, their `counts`, and whether it is `alone`."""
     bars = scored.groupBy(*group, _score().alias("score")).count().dropna(subset="score")
-    return (
-        bars.groupBy(*group)
-        .agg(F.sort_array(F.collect_list(F.struct("score", "count"))).alias("bars"), F.sum("count").alias("vehicles"))
-        .select(*group, F.col("bars.score").alias("scores"), F.col("bars.count").alias("counts"), (F.col("vehicles") == 1).alias("alone"))
+    ordered = F.sort_array(F.collect_list(F.struct("score", "count")))
+    return bars.groupBy(*group).agg(
+        ordered["score"].alias("scores"), ordered["count"].alias("counts"), (F.sum("count") == 1).alias("alone")
     )
 
 

@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STABLE_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -33,6 +35,13 @@ class Scaling:
     def restore(self, scores: np.ndarray) -> np.ndarray:
         return scores * self.deviations + self.means
 
+    def round_off(self, point: Sequence[float]) -> tuple[float, ...]:
+        """The point without its last digits, which in a mean vary with the order in which rows were added."""
+        return tuple(
+            round(float(value), _STABLE_DIGITS - int(np.log10(deviation))) + 0.0 if deviation else mean
+            for value, mean, deviation in zip(point, self.means, self.deviations, strict=True)
+        )
+
     def unit(self) -> "Scaling":
         """The scaling of the same columns once they hold standard scores."""
         lows, highs = self.standardise([self.lows, self.highs]).tolist()

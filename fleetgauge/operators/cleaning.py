@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite, nan_to_null, parse_number
 from fleetgauge.functions.times import as_instant, parse_timestamp, utc_date
+from fleetgauge.schemas import READING
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +41,19 @@ def resolve_columns(names: Sequence[str]) -> dict[str, int]:
     return positions
 
 
-def _convert(column: str, value: Column, kind: str, iso_times: bool) -> Column:
-    if column == "VehicleID":
-        return value.cast("string")
+def _converted(column: str, source: str, kind: str, iso_times: bool) -> Column:
+    """The feed's column `source`, of type `kind`, under the standard name and type."""
+    value = F.col(source)
     if column == "acceleration":
-        return nan_to_null(value.try_cast("double"))
-    if column != "timestamp":
-        return parse_number(value) if kind == "string" else value.cast("double")
-    if kind in ("date", "timestamp_ntz"):
-        return as_instant(value)
-    return value if kind == "timestamp" else parse_timestamp(value.cast("string"), iso_times)
+        return nan_to_null(value.try_cast("double")).alias(column)
+    wanted = READING[column].dataType.simpleString()
+    if kind == wanted:
+        # Even an alias that changes nothing can keep Spark from reusing a shuffle.
+        return value if source == column else value.alias(column)
+    if wanted == "timestamp":
+        zoneless = kind in ("date", "timestamp_ntz")
+        return (as_instant(value) if zoneless else parse_timestamp(value.cast("string"), iso_times)).alias(column)
+    return (parse_number(value) if kind == "string" else value.cast(wanted)).alias(column)
 
 
 def needs_parsing(feed: DataFrame) -> bool:
@@ -71,15 +75,17 @@ def typed_readings(feed: DataFrame, *keep: str, iso_times: bool = False) -> Data
     """
     names, kinds = zip(*feed.dtypes, strict=True)
     positions = resolve_columns(names)
-    # Spark matches names regardless of case, so `timeStamp` and `timestamp` are told apart by position.
-    numbered = feed.toDF(*[f"_c{at}" for at in range(len(names))])
-    values = {column: _convert(column, F.col(f"_c{at}"), kinds[at], iso_times) for column, at in positions.items()}
+    rows = feed
+    if len({name.lower() for name in names}) < len(names):
+        # Spark cannot tell `timeStamp` from `timestamp`, so the unused columns are renamed out of the way.
+        used = {*positions.values(), *map(names.index, keep)}
+        rows = feed.toDF(*[name if at in used else f"_unused_{at}" for at, name in enumerate(names)])
+    values = {column: _converted(column, names[at], kinds[at], iso_times) for column, at in positions.items()}
     if "timestamp" not in values:
         log.warning("The feed has no timeStamp or timestamp column, so none of its rows is valid")
-        values["timestamp"] = F.lit(None).cast("timestamp")
-    columns = [values[column].alias(column) for column in COLUMN_ALIASES if column in values]
-    columns += [F.col(f"_c{names.index(name)}").alias(name) for name in keep]
-    return select_once(numbered, *columns) if needs_parsing(feed) else numbered.select(columns)
+        values["timestamp"] = F.lit(None).cast("timestamp").alias("timestamp")
+    columns = [*[values[column] for column in COLUMN_ALIASES if column in values], *keep]
+    return select_once(rows, *columns) if needs_parsing(feed) else rows.select(columns)
 
 
 def _requirements() -> dict[str, Column]:

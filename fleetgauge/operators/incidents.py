@@ -8,7 +8,7 @@ from fleetgauge.functions.times import MICROS_PER_SECOND, period_number
 from fleetgauge.operators.events import derive_acceleration
 from fleetgauge.operators.skew import lookup
 from fleetgauge.rules import DEFAULT_LIMITS, HARSH_BRAKE, Limits
-from fleetgauge.sources.workspace import checkpoint
+from fleetgauge.sources.workspace import sized_checkpoint
 
 _BRAKING = ("VehicleID", "timestamp", "gps_speed", "acceleration")
 _BLOCK = ["VehicleID", "block"]
@@ -44,7 +44,7 @@ def harsh_brake_context(readings: DataFrame, seconds: int = 30, limits: Limits =
     dense timeline would multiply the rows many times over.
     """
     steps = derive_acceleration(readings.drop("acceleration"))
-    brakings = checkpoint(steps.where(raises(HARSH_BRAKE, limits)).select(*_BRAKING))
+    brakings = sized_checkpoint(steps.where(raises(HARSH_BRAKE, limits)).select(*_BRAKING))
     probes = _probes(brakings, seconds)
     placed = readings.select(
         "VehicleID",

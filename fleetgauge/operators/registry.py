@@ -125,7 +125,8 @@ def reconcile(readings: DataFrame, vehicles: DataFrame, silent_before: date) ->
         .otherwise("active")
     )
     both = vehicles.withColumn("registered", F.lit(True)).join(seen, "VehicleID", "full")
-    return both.select("VehicleID", "fleet_id", F.zeroifnull("Records").alias("Records"), "Last_Seen", status.alias("Status"))
+    records = F.zeroifnull("Records").alias("Records")
+    return both.select("VehicleID", "fleet_id", records, "Last_Seen", status.alias("Status"))
 
 
 def wear_since_service(safety_daily: DataFrame, vehicles: DataFrame, visits: DataFrame, as_of: date) -> DataFrame:

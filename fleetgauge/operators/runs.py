@@ -41,7 +41,8 @@ def _pieces(readings: DataFrame, states: Mapping[str, Column], gap_seconds: int
         if min_times > 1:
             matters &= continues | (F.col(f"after_{kind}") == state) | (rank == 1)
         piece = F.max(F.when(continues, None).otherwise(rank)).over(so_far)
-        members.append(F.struct(F.lit(kind).alias("Kind"), state.alias("state"), piece.alias("piece"), matters.alias("matters")))
+        fields = {"Kind": F.lit(kind), "state": state, "piece": piece, "matters": matters}
+        members.append(F.struct([value.alias(name) for name, value in fields.items()]))
     new_time = (rank == F.col("piece")) | (time != previous_time)
     return (
         with_slices(readings)

@@ -12,7 +12,7 @@ from fleetgauge.functions.times import week_start
 from fleetgauge.operators.events import event_tallies, vehicle_totals
 from fleetgauge.operators.numbering import rows_before
 from fleetgauge.operators.skew import lookup
-from fleetgauge.rules import COUNT_COLUMNS, DEFAULT_LIMITS, DEFAULT_WEIGHTS, EVENTS, OVERSPEED, Limits, Weights
+from fleetgauge.rules import COUNT_COLUMNS, DEFAULT_LIMITS, DEFAULT_WEIGHTS, OVERSPEED, Limits, Weights
 from fleetgauge.sources.workspace import checkpoint
 
 

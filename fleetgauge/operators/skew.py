@@ -4,15 +4,13 @@ One id can stand for a large part of the fleet, because units that lose their se
 Nothing in this module changes a result; it only decides how the work is divided.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings, with their defaults.
+from fleetgauge.sources.tables import estimated_bytes
+
+# A session setting: the most rows that one group should bring to a task.
 MAX_GROUP_ROWS = "spark.fleetgauge.maxGroupRows"
-MAX_BROADCAST_BYTES = "spark.fleetgauge.maxBroadcastBytes"
-_DEFAULTS = {MAX_GROUP_ROWS: 2_000_000, MAX_BROADCAST_BYTES: 16 * 2**20}
 
 MAX_CROWDED_KEYS = 1000
 _SAMPLED_ROWS_PER_GROUP = 50
@@ -20,13 +18,8 @@ _STORED_BYTES_PER_ROW = 16
 _STREAM_SHARES = 16
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of a table's size. Where it has none, the estimate is very large."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, "2000000"))
 
 
 def crowded_keys(rows: DataFrame, key: Column, *within: Column) -> list:
@@ -35,7 +28,7 @@ def crowded_keys(rows: DataFrame, key: Column, *within: Column) -> list:
     Returns the `MAX_CROWDED_KEYS` most crowded at most. They are found in a thin sample, and an input
     that is small enough for one task as a whole is not read at all.
     """
-    max_rows = _setting(rows, MAX_GROUP_ROWS)
+    max_rows = max_group_rows(rows)
     if estimated_bytes(rows) <= max_rows * _STORED_BYTES_PER_ROW:
         return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / max_rows)
@@ -51,26 +44,29 @@ def crowded_keys(rows: DataFrame, key: Column, *within: Column) -> list:
     return [row.key for row in crowded.take(MAX_CROWDED_KEYS)]
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def _shares(facts: DataFrame, keys: list[str]) -> Column | None:
+    """Into how many shares to deal the facts of each key; None if no key needs more than one."""
+    if facts.isStreaming:
+        # A stream cannot be sampled ahead, so every key is dealt out, if less widely.
+        return F.lit(_STREAM_SHARES)
+    key = F.xxhash64(*keys)
+    crowded = crowded_keys(facts, key)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(key.isin(crowded), partitions).otherwise(1) if crowded else None
+
+
+def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join `facts`, in which any key may be hot, to a `table` that has few rows for each key.
 
-    A table that is known to be small is broadcast. Otherwise the facts of each crowded key are dealt out
-    over all shuffle partitions, and each of those gets a copy of that key's rows in `table`.
+    Spark broadcasts a table that is within its size threshold, and then no key matters. Beyond that, the facts
+    of each crowded key are dealt out over all shuffle partitions, each with a copy of that key's rows in `table`.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    if estimated_bytes(table) <= _setting(table, MAX_BROADCAST_BYTES):
-        return facts.join(F.broadcast(table), list(keys), how)
-    if facts.isStreaming:
-        # A stream cannot be sampled ahead, so every key is dealt out, if less widely.
-        shares = F.lit(_STREAM_SHARES)
-    else:
-        key = F.xxhash64(*keys)
-        crowded = crowded_keys(facts, key)
-        if not crowded:
-            return facts.join(table, list(keys), how)
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = F.when(key.isin(crowded), partitions).otherwise(1)
-    # A salt made from the row's own values sends it to the same place when a lost task is run again.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), shares))
+    is_small = estimated_bytes(table) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    shares = None if is_small else _shares(facts, keys)
+    if shares is None:
+        return facts.join(table, keys, how)
+    # Unlike a random salt, this one sends a row to the same place when a lost task is run again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % shares)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import pearson, round_down, totals, varies
@@ -66,7 +66,7 @@ def correlation_matrix(readings: DataFrame, columns: Sequence[str] = MEASURES) -
     return matrix.where(F.col("rows") > 0).select(F.inline("cells"))
 
 
-def grid_cell(speed_step: float = 5.0, rpm_step: float = 250.0) -> dict:
+def grid_cell(speed_step: float = 5.0, rpm_step: float = 250.0) -> dict[str, Column]:
     """The lower corner of the cell of a speed and rpm grid that holds a reading."""
     return {
         "Speed_From": round_down(F.col("gps_speed"), speed_step),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import SECONDS_PER_HOUR, period_number
-from fleetgauge.operators.skew import MAX_CROWDED_KEYS, crowded_keys
+from fleetgauge.operators.skew import MAX_CROWDED_KEYS, crowded_keys, max_group_rows
 from fleetgauge.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -47,7 +47,8 @@ def _cut_into_ranges(sliced: DataFrame, order: Order) -> DataFrame:
     Row numbers and range borders can differ between runs of one plan, so a checkpoint fixes each.
     """
     numbered = checkpoint(sliced.withColumn("_row", F.monotonically_increasing_id()))
-    ranges = numbered.repartitionByRange("VehicleID", *order, "_row").drop("_row")
+    parts = min(1 + 2 * numbered.count() // max_group_rows(sliced), _MAX_SLICES_PER_SECOND)
+    ranges = numbered.repartitionByRange(parts, "VehicleID", *order, "_row").drop("_row")
     return checkpoint(ranges.withColumn(SLICE, F.col(SLICE) * _MAX_SLICES_PER_SECOND + F.spark_partition_id()))
 
 

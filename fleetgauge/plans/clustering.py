@@ -41,7 +41,7 @@ def driving_centres_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Driving clusters for k from 2 to 8 with their costs, to judge whether four styles suit the fleet."""
+    """Driving clusters for k from 2 to 8 with their costs, to see whether four styles suit the fleet."""
     return styles.sweep_cluster_counts(load_readings(spark, data_dir))
 
 

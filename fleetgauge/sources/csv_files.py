@@ -21,6 +21,9 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
+# Unicode non-characters. With these as the text for null, a blank field is null but a quoted one is empty.
+_NO_TEXT = "\uffff\ufffe"
+
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Overwrite a folder of CSV files. An empty, unpartitioned table leaves a file with only the header."""
@@ -29,7 +32,7 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote. A row that does not fit the schema fails the read."""
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, nullValue=_NO_TEXT, mode="FAILFAST")
     return reader.csv(path).select(schema.names)
 
 

@@ -6,18 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.times import as_instant
 from fleetgauge.sources import files
 
+_SMALL_TABLE_BYTES = 16 * 2**20
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table stored as `<name>.parquet`, a file or a folder, in `data_dir`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The input table stored as `<name>.parquet`, a file or a folder. Times without a zone are read as UTC."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    zoneless = {column: as_instant(F.col(column)) for column, kind in table.dtypes if kind == "timestamp_ntz"}
+    return table.withColumns(zoneless) if zoneless else table
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size. After a join, or where it has none, it is far too large."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of only a few splits among all cores, ahead of costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(_cores(scan)) if 2 * scan.rdd.getNumPartitions() <= _cores(scan) else scan
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -44,14 +57,14 @@ def write_partitioned(rows: DataFrame, path: str, *partition_by: str, keep_other
     """Overwrite a partitioned table; with `keep_others`, only the partitions that `rows` fall in.
 
     Rebalancing gives each partition few, well-sized files, and shares a large partition among many tasks.
+    It would leave all partitions of a small table to one task, though, so those are dealt out instead.
     """
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    if estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
+        arranged = rows.repartition(_cores(rows), *partition_by)
+    else:
+        arranged = rows.hint("rebalance", *partition_by)
+    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.session import configured
 from fleetgauge.sources import files
+from fleetgauge.sources.tables import save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,14 +36,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def sized_checkpoint(rows: DataFrame) -> DataFrame:
+    """`checkpoint` as a Parquet table, whose true size later joins can go by."""
+    return save_table(rows, new_folder(rows.sparkSession))
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as a Parquet table for the length of a `with` block, for data too large to checkpoint."""
     spark = rows.sparkSession
     folder = new_folder(spark)
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield save_table(rows, folder)
     finally:
         file_system, location = files.locate(spark, folder)
         file_system.delete(location, True)
@@ -50,7 +56,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows`, cached for the length of a `with` block. Spark recomputes whatever an executor loses."""
+    # Lets adaptive execution size the cached partitions, as it does any others.
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -61,12 +61,13 @@ class DriftingStylesTable(LiveTable):
         if memory is None or not count:
             return memory
         fit = measure(readings, [memory.model])[0]
-        half_lives = max(0, now - memory.epoch_seconds) / SECONDS_PER_DAY / self.half_life_days
+        now = max(now, memory.epoch_seconds)
+        half_lives = (now - memory.epoch_seconds) / SECONDS_PER_DAY / self.half_life_days
         sizes = np.array([cluster.size for cluster in fit.clusters], dtype=float)
         weights = np.array(memory.weights) * 0.5**half_lives + sizes
         pull = np.divide(sizes, weights, out=np.zeros_like(sizes), where=sizes > 0)[:, None]
         centres = (1 - pull) * memory.model.centres + pull * fit.means
-        return _Memory(replace(memory.model, centres=centres.tolist()), weights.tolist(), max(now, memory.epoch_seconds))
+        return _Memory(replace(memory.model, centres=centres.tolist()), weights.tolist(), now)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readings = valid_readings(batch, "received_at")

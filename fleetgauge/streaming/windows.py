@@ -60,7 +60,8 @@ class EventWindowStream(StreamJob):
                 *[F.count_if(raises(event, self.limits)).alias(event.count) for event in INSTANT_EVENTS],
                 F.avg("gps_speed").alias("Avg_Speed"),
             )
-            .withColumns({"Window_Start": F.col("window.start"), "Window_End": F.col("window.end"), "Date": utc_date("window.start")})
+            .withColumns({"Window_Start": F.col("window.start"), "Window_End": F.col("window.end")})
+            .withColumn("Date", utc_date("Window_Start"))
             .select(_WINDOWS.names)
         )
         return windows.writeStream.outputMode("update").foreachBatch(self._store)

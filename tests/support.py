@@ -6,10 +6,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from fleetgauge.plans.sql_fragments import READING, WITH_READINGS
+
 START = datetime(2024, 3, 15, tzinfo=UTC)
 
 
@@ -40,8 +43,9 @@ def _canonical(table: pa.Table) -> pa.Table:
     """The table with zoneless times, sorted by its exact columns and then by its rounded doubles."""
     columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     exact = [column for column in columns if not pa.types.is_floating(column.type)]
-    rounded = [pc.round(column, 6) for column in columns if pa.types.is_floating(column.type)]
-    keys = pa.table(exact + rounded, names=[f"key{index}" for index in range(len(columns))])
+    doubles = [column for column in columns if pa.types.is_floating(column.type)]
+    rounded = [column.cast(pa.float32(), safe=False) for column in doubles]
+    keys = pa.table({f"key{index}": column for index, column in enumerate(exact + rounded + doubles)})
     order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return pa.table(columns, names=table.column_names).take(order)
 
@@ -57,3 +61,24 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(got[name].to_numpy(), wanted[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
         else:
             assert got[name].equals(wanted[name]), name
+
+
+def valid_readings_in(data_dir: str) -> pd.DataFrame:
+    """The valid readings of the main feed according to DuckDB, with their `Date` and `class_id`."""
+    statement = f'{WITH_READINGS} SELECT {READING}, "Date", class_id FROM valid LEFT JOIN vehicles USING (VehicleID)'
+    return run_sql(statement, data_dir).to_pandas()
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    """The rows in a fixed order, with times in UTC but without a zone."""
+    return _canonical(frame.toArrow()).to_pandas()
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The data files under a folder. Their names are unique to the write that made them."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+def csv_lines(folder: Path | str) -> list[str]:
+    """The lines of a folder's CSV files, in order of their names."""
+    return [line for name in sorted(data_files(folder)) for line in Path(folder, name).read_text().splitlines()]
