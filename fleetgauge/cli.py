@@ -20,7 +20,7 @@ from fleetgauge.rules import Limits
 from fleetgauge.session import build_session
 from fleetgauge.sources.csv_files import read_text_columns
 from fleetgauge.sources.store import DocumentStore, JsonFolderStore, MongoStore
-from fleetgauge.sources.tables import load_table, save_table
+from fleetgauge.sources.tables import load_table
 from fleetgauge.streaming.alerts import ClassLimitAlertStream, HarshAlertTable
 from fleetgauge.streaming.ingest import ExportIngestStream
 from fleetgauge.streaming.job import StreamJob, TableStream
@@ -107,7 +107,7 @@ def query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     result = QUERIES[args.name](build_session(), args.tables)
     if args.output:
-        save_table(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
@@ -150,7 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_store_options(parsers[dashboard])
 
     _add_feed_options(parsers[backfill])
-    parsers[backfill].add_argument("output", help="the table, stored by date")
+    parsers[backfill].add_argument("output", help="folder of the table")
     parsers[backfill].add_argument("first", type=date.fromisoformat, help="first date to replace")
     parsers[backfill].add_argument("last", type=date.fromisoformat, help="last date to replace")
 
@@ -168,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parsers[query].add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     parsers[query].add_argument("tables", help="folder of input tables, each as NAME.parquet")
-    parsers[query].add_argument("--output", help="overwrite this Parquet table; default: show the first rows")
+    parsers[query].add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")
     return root
 
 

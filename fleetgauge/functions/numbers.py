@@ -18,8 +18,8 @@ def parse_number(text: Column) -> Column:
 
     A plain cast would also let through `NaN`, `Infinity`, hexadecimal floats and suffixes such as `5d`.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMERAL) & (F.abs(value) < math.inf), value)
+    value = F.when(text.rlike(_DECIMAL_NUMERAL), text.try_cast("double"))
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def nan_to_null(value: Column) -> Column:

@@ -49,13 +49,15 @@ def step_acceleration() -> Column:
     return acceleration_over(step_seconds(), F.col("prev_gps_speed"), F.col("gps_speed"))
 
 
+def breaks_limit(event: Event, value: Column, limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Whether a value of the event's measure lies beyond its limit."""
+    return value < limits.of(event) if event.below else value > limits.of(event)
+
+
 def raises(event: Event, limits: Limits = DEFAULT_LIMITS, acceleration: Column | None = None) -> Column:
     """Whether a reading raises `event`. Harsh events use the column `acceleration` unless given another."""
-    if event in (HARSH_ACCEL, HARSH_BRAKE):
-        value = F.col("acceleration") if acceleration is None else acceleration
-    else:
-        value = F.col("rpm" if event is HIGH_RPM else "gps_speed")
-    return value < limits.of(event) if event in (IDLE, HARSH_BRAKE) else value > limits.of(event)
+    replaced = acceleration is not None and event.measure == "acceleration"
+    return breaks_limit(event, acceleration if replaced else F.col(event.measure), limits)
 
 
 def first_raised(

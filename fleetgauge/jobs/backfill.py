@@ -14,13 +14,17 @@ from fleetgauge.sources.tables import read_or_empty, write_partitioned
 from fleetgauge.sources.workspace import checkpoint
 
 
-def store_safety_daily(readings: DataFrame, path: str, limits: Limits = DEFAULT_LIMITS) -> None:
+def table_path(folder: str) -> str:
+    return f"{folder}/safety_by_date"
+
+
+def store_safety_daily(readings: DataFrame, folder: str, limits: Limits = DEFAULT_LIMITS) -> None:
     """Overwrite the whole table."""
-    write_partitioned(safety_daily(readings, limits), path, "Date")
+    write_partitioned(safety_daily(readings, limits), table_path(folder), "Date")
 
 
 def backfill_safety_daily(
-    readings: DataFrame, path: str, first: date, last: date, limits: Limits = DEFAULT_LIMITS
+    readings: DataFrame, folder: str, first: date, last: date, limits: Limits = DEFAULT_LIMITS
 ) -> None:
     """Replace the dates from `first` to `last`, both included, and leave the files of all others alone.
 
@@ -28,6 +32,7 @@ def backfill_safety_daily(
     """
     if last < first:
         raise ValueError(f"The range ends on {last}, before it starts on {first}")
+    path = table_path(folder)
     days = checkpoint(safety_daily_between(readings, first, last, limits))
     write_partitioned(days, path, "Date", keep_others=True)
     in_range = {first + timedelta(offset) for offset in range((last - first).days + 1)}
@@ -36,5 +41,5 @@ def backfill_safety_daily(
         days.limit(0).drop("Date").write.mode("overwrite").parquet(f"{path}/{name}")
 
 
-def read_safety_daily(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, schemas.SAFETY_DAILY)
+def read_safety_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return read_or_empty(spark, table_path(folder), schemas.SAFETY_DAILY)

@@ -67,37 +67,38 @@ def _ingested(table: DataFrame, loaded_rows: int, path: str) -> Ingested:
     return result
 
 
-def store_readings(feed: DataFrame, path: str) -> Ingested:
-    """Overwrite a table, stored by `Date`, with the feed's valid readings."""
-    readings = valid_readings(feed).withColumn("Date", utc_date())
+def store_readings(feed: DataFrame, folder: str) -> Ingested:
+    """Overwrite `<folder>/clean_readings`, stored by `Date`, with the feed's valid readings."""
+    readings, path = valid_readings(feed).withColumn("Date", utc_date()), f"{folder}/clean_readings"
     write_partitioned(readings, path, "Date")
     return _ingested(read_or_empty(feed.sparkSession, path, readings.schema), feed.count(), path)
 
 
-def ingest_export(export: DataFrame, path: str) -> ScreenedTable:
-    """Overwrite a table with the valid readings of an all-text export, and quarantine its other rows."""
-    table = ScreenedTable(export.sparkSession, path, schemas.DATED_READING, export.schema)
+def ingest_export(export: DataFrame, folder: str) -> ScreenedTable:
+    """Overwrite `<folder>/export_readings` with an all-text export's valid readings and its quarantined rows."""
+    table = ScreenedTable(export.sparkSession, f"{folder}/export_readings", schemas.DATED_READING, export.schema)
     table.overwrite(screen_readings(export))
     return table
 
 
-def ingest_counters(messages: DataFrame, path: str) -> ScreenedTable:
-    """Overwrite a table with typed counter documents, and quarantine the messages that are not objects."""
-    table = ScreenedTable(messages.sparkSession, path, COUNTERS, messages.schema)
+def ingest_counters(messages: DataFrame, folder: str) -> ScreenedTable:
+    """Overwrite `<folder>/counters` with typed counter documents, quarantining messages that are not objects."""
+    table = ScreenedTable(messages.sparkSession, f"{folder}/counters", COUNTERS, messages.schema)
     table.overwrite(screen_counters(messages))
     return table
 
 
 def ingest_uploads(uploads: DataFrame, folder: str) -> Ingested:
-    """Overwrite `<folder>/readings` with the valid readings of all uploads.
+    """Overwrite `<folder>/upload_readings` with the valid readings of all uploads.
 
-    `<folder>/uploads` lists every file with its `Status`, which says why any was not accepted.
+    `<folder>/upload_status` lists every file with its `Status`, which says why any was not accepted.
     """
-    checked = save_table(check_headers(uploads), f"{folder}/uploads")
+    checked = save_table(check_headers(uploads), f"{folder}/upload_status")
     loaded_rows = 0
     for status, count, lines in checked.groupBy("Status").agg(F.count("*"), F.sum("Data_Lines")).collect():
         if status == ACCEPTED:
             loaded_rows = lines
         else:
-            log.warning("%d uploads were not accepted (%s); see %s/uploads", count, status, folder)
-    return _ingested(save_table(upload_readings(uploads), f"{folder}/readings"), loaded_rows, folder)
+            log.warning("%d uploads were not accepted (%s); see %s/upload_status", count, status, folder)
+    path = f"{folder}/upload_readings"
+    return _ingested(save_table(upload_readings(uploads), path), loaded_rows, path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.models.risk import label_risk
-from fleetgauge.models.styles import driving_clusters
+from fleetgauge.models.styles import driving_clusters, fit_styles
 from fleetgauge.operators import events, summaries, views
 from fleetgauge.operators.cleaning import is_valid, needs_parsing, typed_readings
 from fleetgauge.operators.scoring import with_scores
@@ -28,6 +28,7 @@ from fleetgauge.sources.reports import (
     RunStatus,
 )
 from fleetgauge.sources.store import DocumentStore, StoreError
+from fleetgauge.sources.tables import spread
 from fleetgauge.sources.workspace import checkpoint, staged
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ class _ReportTables:
 
     @cached_property
     def driving_clusters(self) -> DataFrame:
-        return driving_clusters(self.readings)
+        return driving_clusters(spread(self.readings), fit_styles(self.readings))
 
     @cached_property
     def correlation(self) -> DataFrame:

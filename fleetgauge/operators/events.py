@@ -74,9 +74,9 @@ def safety_daily(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
     return tallies.groupBy("VehicleID", utc_date().alias("Date")).agg(*totals(*COUNT_COLUMNS, "Records"))
 
 
-def vehicle_totals(tallies: DataFrame) -> DataFrame:
+def vehicle_totals(tallies: DataFrame, *keep: str) -> DataFrame:
     """Each vehicle's event counts and `Total_Records`, from `event_tallies` or `safety_daily`."""
-    return tallies.groupBy("VehicleID").agg(*totals(*COUNT_COLUMNS), F.sum("Records").alias("Total_Records"))
+    return tallies.groupBy("VehicleID", *keep).agg(*totals(*COUNT_COLUMNS), F.sum("Records").alias("Total_Records"))
 
 
 def total_over_vehicles(rows: DataFrame, keys: list[str], *sums: str) -> DataFrame:

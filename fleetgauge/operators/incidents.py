@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.safety import raises
+from fleetgauge.functions.safety import raises, step_acceleration
 from fleetgauge.functions.times import MICROS_PER_SECOND, period_number
-from fleetgauge.operators.events import derive_acceleration
 from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.timeline import steps_where
 from fleetgauge.rules import DEFAULT_LIMITS, HARSH_BRAKE, Limits
 from fleetgauge.sources.workspace import sized_checkpoint
 
@@ -43,8 +43,8 @@ def harsh_brake_context(readings: DataFrame, seconds: int = 30, limits: Limits =
     Running totals within a block answer both. No braking is ever paired with its readings, which for a
     dense timeline would multiply the rows many times over.
     """
-    steps = derive_acceleration(readings.drop("acceleration"))
-    brakings = sized_checkpoint(steps.where(raises(HARSH_BRAKE, limits)).select(*_BRAKING))
+    harsh = steps_where(readings, raises(HARSH_BRAKE, limits, step_acceleration()))
+    brakings = sized_checkpoint(harsh.withColumn("acceleration", step_acceleration()).select(*_BRAKING))
     probes = _probes(brakings, seconds)
     placed = readings.select(
         "VehicleID",
@@ -53,7 +53,7 @@ def harsh_brake_context(readings: DataFrame, seconds: int = 30, limits: Limits =
         "gps_speed",
     )
     instants = (
-        lookup(placed, probes.select(_BLOCK), _BLOCK, "left_semi")
+        lookup(placed, probes.select(_BLOCK).distinct(), _BLOCK, "left_semi")
         .groupBy(*_BLOCK, "at")
         .agg(F.count("*").alias("readings"), F.max("gps_speed").alias("fastest"), F.min("gps_speed").alias("slowest"))
     )

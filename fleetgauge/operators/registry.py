@@ -91,8 +91,8 @@ def class_limit_scores(
 ) -> DataFrame:
     """Each vehicle's event counts and score under the limits of its own class."""
     limited = with_class_details(with_slices(readings), vehicles, classes)
-    counts = vehicle_totals(slice_totals(limited, tally(class_limits(defaults), acceleration_of(readings))))
-    named = with_class_details(checkpoint(with_scores(counts, weights)), vehicles, classes)
+    tallies = slice_totals(limited, tally(class_limits(defaults), acceleration_of(readings)))
+    named = lookup(with_scores(vehicle_totals(tallies, "class_id"), weights), classes, ["class_id"])
     return named.select("VehicleID", "class_name", *COUNT_COLUMNS, "Total_Records", "Safety_Score")
 
 
@@ -102,15 +102,15 @@ def class_limit_alerts(
     """One row for each reading and each speed or rpm limit of its vehicle's class that it breaks."""
     limits = class_limits(defaults)
 
-    def breach(event: Event, value: str) -> Column:
+    def breach(event: Event) -> Column:
         return F.struct(
             raises(event, limits).alias("broken"),
             F.lit(event.name).alias("Event"),
-            F.col(value).alias("Value"),
+            F.col(event.measure).alias("Value"),
             limits.of(event).alias("Limit_Value"),
         )
 
-    breaches = F.inline(F.array(breach(OVERSPEED, "gps_speed"), breach(HIGH_RPM, "rpm")))
+    breaches = F.inline(F.array(breach(OVERSPEED), breach(HIGH_RPM)))
     checked = with_class_details(readings, vehicles, classes).select("VehicleID", "fleet_id", "timestamp", breaches)
     return checked.where("broken").drop("broken")
 

@@ -1,55 +1,64 @@
 """Runs of consecutive readings in one state: event episodes and frozen sensors."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import indicator
-from fleetgauge.functions.safety import raises
+from fleetgauge.functions.safety import breaks_limit
 from fleetgauge.functions.times import follows_within
 from fleetgauge.operators.numbering import rows_before
-from fleetgauge.operators.timeline import SLICE, with_slices, within_slice
-from fleetgauge.rules import DEFAULT_LIMITS, IDLE, INSTANT_EVENTS, TRIP_GAP_SECONDS, Limits
+from fleetgauge.operators.timeline import READING_ORDER, SLICE, with_slices, within_slice
+from fleetgauge.rules import DEFAULT_LIMITS, IDLE, INSTANT_EVENTS, TRIP_GAP_SECONDS, Event, Limits
 from fleetgauge.sources.workspace import checkpoint
 
+# Gives the state of a reading whose columns have the given prefix; null for a reading of no interest.
+State = Callable[[str], Column]
+
 
 def _unbroken(earlier: Column, later: Column, gap_seconds: int | None) -> Column:
     return F.lit(True) if gap_seconds is None else follows_within(earlier, later, gap_seconds)
 
 
-def _pieces(readings: DataFrame, states: Mapping[str, Column], gap_seconds: int | None, min_times: int) -> DataFrame:
+def _with_neighbours(readings: DataFrame) -> DataFrame:
+    """Add each reading's `rank` in its slice, whether it `closes` the slice, and its neighbours there."""
+    window = within_slice()
+    return with_slices(readings).select(
+        "*",
+        F.row_number().over(window).alias("rank"),
+        F.lead(SLICE).over(window).isNull().alias("closes"),
+        *[F.lag(name).over(window).alias(f"prev_{name}") for name in READING_ORDER],
+        *[F.lead(name).over(window).alias(f"next_{name}") for name in READING_ORDER],
+    )
+
+
+def _pieces(readings: DataFrame, states: Mapping[str, State], gap_seconds: int | None, min_times: int) -> DataFrame:
     """The part of each run that lies in one slice. `piece` is the rank of its first reading there.
 
     The last reading of a slice always gives a piece, even without a state, because it decides whether
     a run carries on into the next slice.
     """
-    window = within_slice()
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    time, previous_time, rank = F.col("timestamp"), F.col("previous_time"), F.col("rank")
-    neighbours = {
-        "rank": F.row_number().over(window),
-        "previous_time": F.lag(time).over(window),
-        "closes": F.lead(time).over(window).isNull(),
-    }
-    members = []
-    for kind, state in states.items():
-        neighbours[f"before_{kind}"] = F.lag(state).over(window)
-        neighbours[f"after_{kind}"] = F.lead(state).over(window)
-        continues = (F.col(f"before_{kind}") == state) & _unbroken(previous_time, time, gap_seconds)
-        matters = state.isNotNull()
-        if min_times > 1:
-            matters &= continues | (F.col(f"after_{kind}") == state) | (rank == 1)
+    so_far = within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time, previous_time, rank = F.col("timestamp"), F.col("prev_timestamp"), F.col("rank")
+    members, needed = [], F.lit(False)
+    for kind, state_of in states.items():
+        state = state_of("")
+        continues = (state_of("prev_") == state) & _unbroken(previous_time, time, gap_seconds)
+        may_grow = continues | (state_of("next_") == state) | (rank == 1)
+        matters = F.col("closes") | (state.isNotNull() & (may_grow | (min_times <= 1)))
         piece = F.max(F.when(continues, None).otherwise(rank)).over(so_far)
         fields = {"Kind": F.lit(kind), "state": state, "piece": piece, "matters": matters}
         members.append(F.struct([value.alias(name) for name, value in fields.items()]))
+        needed |= matters
     new_time = (rank == F.col("piece")) | (time != previous_time)
     return (
-        with_slices(readings)
-        .withColumns(neighbours)
+        _with_neighbours(readings)
+        .where(needed)
         .withColumn("members", F.array(*members))
         .select("*", F.inline("members"))
-        .where(F.col("matters") | F.col("closes"))
+        .where("matters")
         .groupBy("VehicleID", SLICE, "Kind", "piece", "state")
         .agg(
             F.min(time).alias("Start"),
@@ -64,11 +73,11 @@ def _pieces(readings: DataFrame, states: Mapping[str, Column], gap_seconds: int
 
 
 def find_runs(
-    readings: DataFrame, states: Mapping[str, Column], gap_seconds: int | None = None, min_times: int = 1
+    readings: DataFrame, states: Mapping[str, State], gap_seconds: int | None = None, min_times: int = 1
 ) -> DataFrame:
     """The longest stretches of a vehicle's readings over which a state stays the same and is not null.
 
-    `states` gives an expression for each `Kind` of run, all of one type. A silence longer than `gap_seconds`
+    `states` has a state for each `Kind` of run, all of one type. A silence longer than `gap_seconds`
     ends a run, and runs with fewer than `min_times` distinct timestamps are left out. `SLICE` and `piece`
     give the order of the runs.
     """
@@ -106,7 +115,11 @@ def event_episodes(
     readings: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Unbroken spells of overspeed, idling and high rpm, numbered from 1 for each vehicle and event."""
-    states = {event.name: F.when(raises(event, limits), True) for event in INSTANT_EVENTS}
+
+    def raised(event: Event, prefix: str) -> Column:
+        return F.when(breaks_limit(event, F.col(prefix + event.measure), limits), True)
+
+    states = {event.name: partial(raised, event) for event in INSTANT_EVENTS}
     runs = checkpoint(find_runs(readings, states, gap_seconds).drop("Distinct_Times"))
     series = ["VehicleID", "Kind"]
     rank_in_slice = F.row_number().over(Window.partitionBy(*series, SLICE).orderBy("piece"))
@@ -124,7 +137,11 @@ def event_episodes(
 
 def frozen_runs(readings: DataFrame, min_times: int = 5, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Stretches in which a moving vehicle reports the very same speed and rpm at `min_times` or more times."""
-    values = F.when(~raises(IDLE, limits), F.struct("gps_speed", "rpm"))
+
+    def values(prefix: str) -> Column:
+        speed, rpm = F.col(f"{prefix}gps_speed"), F.col(f"{prefix}rpm")
+        return F.when(~breaks_limit(IDLE, speed, limits), F.struct(speed.alias("speed"), rpm.alias("rpm")))
+
     return find_runs(readings, {"frozen": values}, min_times=min_times).select(
         "VehicleID",
         F.col("Start").alias("Run_Start"),

@@ -65,20 +65,32 @@ def _previous(window: WindowSpec, prefix: str = "") -> dict[str, Column]:
     return {f"prev_{name}": F.lag(prefix + name).over(window) for name in READING_ORDER}
 
 
+def _steps_within_slices(readings: DataFrame, order: Order) -> DataFrame:
+    """Add the previous reading in the same slice, and whether the reading `_opens` or `_closes` it."""
+    window = within_slice(order)
+    neighbours = {**_previous(window), "_closes": F.lead(SLICE).over(window).isNull()}
+    return with_slices(readings, order).withColumns(neighbours).withColumn("_opens", F.isnull("prev_timestamp"))
+
+
 def with_previous(readings: DataFrame, order: Order = READING_ORDER) -> DataFrame:
     """Add `prev_timestamp`, `prev_gps_speed` and `prev_rpm`: the vehicle's previous reading, however old."""
-    window = within_slice(order)
-    marked = with_slices(readings, order).withColumns(
-        {**_previous(window), "_closes": F.lead(SLICE).over(window).isNull()}
-    )
-    opens = F.col("prev_timestamp").isNull()
-    openers = (
-        marked.where(opens | F.col("_closes"))
-        .withColumns({"_opens": opens, **_previous(across_slices("_closes"))})
-        .where("_opens")
-        .drop("_opens")
+    steps = _steps_within_slices(readings, order)
+    openers = steps.where("_opens OR _closes").withColumns(_previous(across_slices("_closes"))).where("_opens")
+    return steps.where("NOT _opens").unionByName(openers).drop(SLICE, "_opens", "_closes")
+
+
+def steps_where(readings: DataFrame, condition: Column) -> DataFrame:
+    """The rows of `with_previous` that meet a rare condition, at the cost of one sort instead of two."""
+    at_border = F.col("_opens") | F.col("_closes")
+    # Readings at a border share a partition, to find their predecessor; the others stay with their slice.
+    lane = Window.partitionBy("VehicleID", F.when(~at_border, F.col(SLICE))).orderBy(SLICE, "_closes")
+    return (
+        _steps_within_slices(readings, READING_ORDER)
+        .where(at_border | condition)
+        .withColumns({name: F.coalesce(name, earlier) for name, earlier in _previous(lane).items()})
+        .where(condition)
+        .drop(SLICE, "_opens", "_closes")
     )
-    return marked.where(~opens).unionByName(openers).drop(SLICE, "_closes")
 
 
 def slice_totals(

@@ -78,7 +78,7 @@ def merge_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Store each reading of the three overlapping feeds once, with its number of copies in each."""
     names = {"readings": "Readings_Copies", "accel_readings": "Accel_Copies", "device_export": "Export_Copies"}
     merged = cleaning.merge_feeds({names[name]: feed for name, feed in _feeds(spark, data_dir).items()})
-    return save_table(merged, output or new_folder(spark))
+    return save_table(merged, f"{output or new_folder(spark)}/merged_readings")
 
 
 MERGE_FEEDS_SQL = f"""

@@ -7,10 +7,12 @@ from pyspark.sql import Column
 
 @dataclass(frozen=True)
 class Event:
-    """A kind of unsafe driving, and the names of the columns that describe it."""
+    """A kind of unsafe driving: the column `measure` above its limit, or else `below` it."""
 
     name: str
     title: str
+    measure: str
+    below: bool = False
 
     @property
     def flag(self) -> str:
@@ -29,11 +31,11 @@ class Event:
         return f"{self.title}_Rate"
 
 
-OVERSPEED = Event("overspeed", "OverSpeed")
-IDLE = Event("idle", "Idle")
-HIGH_RPM = Event("high_rpm", "HighRPM")
-HARSH_ACCEL = Event("harsh_accel", "Harsh_Accel")
-HARSH_BRAKE = Event("harsh_brake", "Harsh_Brake")
+OVERSPEED = Event("overspeed", "OverSpeed", "gps_speed")
+IDLE = Event("idle", "Idle", "gps_speed", below=True)
+HIGH_RPM = Event("high_rpm", "HighRPM", "rpm")
+HARSH_ACCEL = Event("harsh_accel", "Harsh_Accel", "acceleration")
+HARSH_BRAKE = Event("harsh_brake", "Harsh_Brake", "acceleration", below=True)
 
 EVENTS = (OVERSPEED, IDLE, HIGH_RPM, HARSH_ACCEL, HARSH_BRAKE)
 # The events that one reading shows by itself, without the reading before it.

@@ -29,8 +29,8 @@ def _cores(rows: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of only a few splits among all cores, ahead of costly work on each row."""
-    return scan.repartition(_cores(scan)) if 2 * scan.rdd.getNumPartitions() <= _cores(scan) else scan
+    """Share a table of only a few splits among all cores, ahead of costly work on each row."""
+    return scan.repartition(_cores(scan)) if estimated_bytes(scan) <= _SMALL_TABLE_BYTES else scan
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

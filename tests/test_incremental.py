@@ -100,7 +100,8 @@ def test_an_interrupted_merge_loses_and_doubles_nothing(spark, batch, tmp_path,
 def test_a_backfill_replaces_its_dates_and_no_others(spark, batch, tmp_path):
     path = str(tmp_path)
     backfill.store_safety_daily(valid_readings(batch({-DAY: 50, 5: 50, DAY: 50, 2 * DAY: 50})), path)
-    outside = {name for name in data_files(path) if name.startswith(("Date=2024-03-14", "Date=2024-03-17"))}
+    outside = {name for name in data_files(path) if "Date=2024-03-14" in name or "Date=2024-03-17" in name}
+    assert len(outside) == 2
     readings = valid_readings(batch({-9: 10, -1: 70, 0: 10, 2 * DAY: 99, 3 * DAY: 99}))
     for _ in range(2):
         backfill.backfill_safety_daily(readings, path, date(2024, 3, 15), date(2024, 3, 16))

@@ -17,9 +17,9 @@ from tests.tables import IDS
 
 @pytest.fixture
 def csv_feed(spark, tmp_path):
-    def read(text):
+    def read(text, multiline=False):
         (tmp_path / "feed.csv").write_text(text)
-        return read_text_columns(spark, str(tmp_path / "feed.csv"))
+        return read_text_columns(spark, str(tmp_path / "feed.csv"), multiline)
 
     return read
 
@@ -35,8 +35,9 @@ def csv_feed(spark, tmp_path):
     ],
     ids=["aliases", "other order", "both aliases", "odd names", "bad rows"],
 )
-def test_csv_is_read_by_header_names(csv_feed, text):
-    assert rows_of(valid_readings(csv_feed(text))) == [("007", at(0), 0.0, -1.0)]
+@pytest.mark.parametrize("multiline", [False, True])
+def test_csv_is_read_by_header_names(csv_feed, text, multiline):
+    assert rows_of(valid_readings(csv_feed(text, multiline))) == [("007", at(0), 0.0, -1.0)]
 
 
 def test_required_names_match_exactly(csv_feed):
@@ -90,12 +91,12 @@ def test_every_value_survives_a_csv_round_trip(spark, table, tmp_path):
 
 
 def test_stored_readings_are_by_date_and_already_clean(spark, table, tmp_path):
-    path = str(tmp_path / "readings")
+    path = str(tmp_path)
     ingest.store_readings(table([("stale", at(-90_000), 1.0, 1.0)]), path)
     feed = table([("A", at(-0.5), 1.0, 1.0), ("A", at(0), 1.0, 1.0), ("A", None, 1.0, 1.0)])
     stored = ingest.store_readings(feed, path)
     assert (stored.loaded_rows, stored.cleaned_rows) == (3, 2)
-    assert {folder.name for folder in tmp_path.glob("readings/Date=*")} == {"Date=2024-03-14", "Date=2024-03-15"}
+    assert {folder.name for folder in tmp_path.glob("clean_readings/Date=*")} == {"Date=2024-03-14", "Date=2024-03-15"}
     assert_same_table(ingest.store_readings(stored.table, str(tmp_path / "again")).table, stored.table)
 
 
@@ -118,6 +119,6 @@ def test_malformed_counter_messages_are_quarantined(table, tmp_path):
 def test_upload_ingest_lists_files_and_counts_rows(spark, awkward_tables, tmp_path):
     result = ingest.ingest_uploads(load_table(spark, awkward_tables, "csv_uploads"), str(tmp_path))
     assert (result.loaded_rows, result.cleaned_rows) == (7, 4)
-    refused = spark.read.parquet(str(tmp_path / "uploads")).where("Status <> 'accepted'")
+    refused = spark.read.parquet(str(tmp_path / "upload_status")).where("Status <> 'accepted'")
     statuses = dict(rows_of(refused, "upload_id", "Status"))
     assert statuses == {0: "empty", 1: "empty", 2: "rejected", 4: "rejected", 5: "no_time"}

@@ -52,7 +52,7 @@ def test_filters_reach_the_scan(spark, sample_tables):
 
 def test_text_is_parsed_once(spark, sample_tables):
     plan = final_plan(valid_readings(load_table(spark, sample_tables, "device_export")))
-    assert plan.count("MM/dd/yyyy") == 1
+    assert plan.count("as timestamp_ntz") == 1
 
 
 def test_a_fleet_is_cut_to_its_riskiest_before_the_shuffle(spark, sample_tables):
