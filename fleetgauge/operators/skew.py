@@ -13,35 +13,37 @@ from fleetgauge.sources.tables import estimated_bytes
 MAX_GROUP_ROWS = "spark.fleetgauge.maxGroupRows"
 
 MAX_CROWDED_KEYS = 1000
-_SAMPLED_ROWS_PER_GROUP = 50
+_SAMPLED_ROWS_PER_GROUP = 100
 _STORED_BYTES_PER_ROW = 16
 _STREAM_SHARES = 16
 
 
 def max_group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, "2000000"))
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, "1000000"))
 
 
-def crowded_keys(rows: DataFrame, key: Column, *within: Column) -> list:
-    """The values of `key` with too many rows for one task in some group of `key` and `within`.
+def crowded_keys(rows: DataFrame, key: Column, *divisions: Column) -> dict:
+    """The values of `key` that have too many rows for one task; the `MAX_CROWDED_KEYS` worst at most.
 
-    Returns the `MAX_CROWDED_KEYS` most crowded at most. They are found in a thin sample, and an input
-    that is small enough for one task as a whole is not read at all.
+    `divisions` are ever finer ways to split a key's rows. Each key maps to the index of the finest one that
+    still leaves too large a part. Keys are found in a thin sample, and a small input is not read at all.
     """
     max_rows = max_group_rows(rows)
     if estimated_bytes(rows) <= max_rows * _STORED_BYTES_PER_ROW:
-        return []
+        return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / max_rows)
+    parts = F.posexplode(F.array(*divisions or [F.lit(0)])).alias("division", "part")
     crowded = (
         rows.sample(fraction=fraction, seed=0)
-        .groupBy(key.alias("key"), *within)
+        .select(key.alias("key"), parts)
+        .groupBy("key", "division", "part")
         .count()
         .where(F.col("count") > max_rows * fraction)
         .groupBy("key")
-        .agg(F.max("count").alias("largest"))
+        .agg(F.max("division").alias("division"), F.max("count").alias("largest"))
         .orderBy(F.desc("largest"), "key")
     )
-    return [row.key for row in crowded.take(MAX_CROWDED_KEYS)]
+    return {row.key: row.division for row in crowded.take(MAX_CROWDED_KEYS)}
 
 
 def _shares(facts: DataFrame, keys: list[str]) -> Column | None:
@@ -52,7 +54,7 @@ def _shares(facts: DataFrame, keys: list[str]) -> Column | None:
     key = F.xxhash64(*keys)
     crowded = crowded_keys(facts, key)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key.isin(crowded), partitions).otherwise(1) if crowded else None
+    return F.when(key.isin(*crowded), partitions).otherwise(1) if crowded else None
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

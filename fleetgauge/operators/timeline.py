@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import SECONDS_PER_HOUR, period_number
-from fleetgauge.operators.skew import MAX_CROWDED_KEYS, crowded_keys, max_group_rows
-from fleetgauge.sources.workspace import checkpoint
+from fleetgauge.operators.skew import crowded_keys, max_group_rows
+from fleetgauge.sources.workspace import checkpoint, staged
 
 Order = Sequence[Column | str]
 
@@ -29,27 +29,26 @@ def with_slices(rows: DataFrame, order: Order = READING_ORDER, seconds: int = SE
     second instead; where even a second is, as under a stuck clock, that is cut into ranges of `order`.
     """
     vehicle, time = F.col("VehicleID"), order[0]
-    period = period_number(time, seconds)
-    busy = crowded_keys(rows, vehicle, period)
+    period, second = period_number(time, seconds), F.unix_seconds(time)
+    busy = crowded_keys(rows, vehicle, period, second)
     if not busy:
         return rows.withColumn(SLICE, period)
-    sliced = rows.withColumn(SLICE, F.when(vehicle.isin(busy), F.unix_seconds(time)).otherwise(period))
-    stuck = crowded_keys(sliced, vehicle, F.col(SLICE))
+    sliced = rows.withColumn(SLICE, F.when(vehicle.isin(*busy), second).otherwise(period))
+    stuck = [key for key, within_a_second in busy.items() if within_a_second]
     if not stuck:
         return sliced
-    needs_ranges = vehicle.isin(stuck) if len(stuck) < MAX_CROWDED_KEYS else F.lit(True)
-    return sliced.where(~needs_ranges).unionByName(_cut_into_ranges(sliced.where(needs_ranges), order))
+    return sliced.where(~vehicle.isin(stuck)).unionByName(_cut_into_ranges(sliced.where(vehicle.isin(stuck)), order))
 
 
 def _cut_into_ranges(sliced: DataFrame, order: Order) -> DataFrame:
     """Subdivide slices by range partitioning, which can part even identical rows.
 
-    Row numbers and range borders can differ between runs of one plan, so a checkpoint fixes each.
+    Row numbers and range borders can differ between runs of one plan, so each is stored before it is used.
     """
-    numbered = checkpoint(sliced.withColumn("_row", F.monotonically_increasing_id()))
-    parts = min(1 + 2 * numbered.count() // max_group_rows(sliced), _MAX_SLICES_PER_SECOND)
-    ranges = numbered.repartitionByRange(parts, "VehicleID", *order, "_row").drop("_row")
-    return checkpoint(ranges.withColumn(SLICE, F.col(SLICE) * _MAX_SLICES_PER_SECOND + F.spark_partition_id()))
+    with staged(sliced.withColumn("_row", F.monotonically_increasing_id())) as numbered:
+        parts = min(1 + 2 * numbered.count() // max_group_rows(sliced), _MAX_SLICES_PER_SECOND)
+        ranges = numbered.repartitionByRange(parts, "VehicleID", *order, "_row").drop("_row")
+        return checkpoint(ranges.withColumn(SLICE, F.col(SLICE) * _MAX_SLICES_PER_SECOND + F.spark_partition_id()))
 
 
 def within_slice(order: Order = READING_ORDER) -> WindowSpec:

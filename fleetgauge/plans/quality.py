@@ -29,12 +29,11 @@ def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FROZEN_SENSOR_RUNS_SQL = f"""{sql.WITH_READINGS},
 numbered AS (
-    SELECT *, count(*) FILTER (gps_speed <> prev_kmh OR rpm <> prev_rpm)
-        OVER (PARTITION BY VehicleID ORDER BY n) AS run
-    FROM steps)
+    SELECT *, n - row_number() OVER (PARTITION BY VehicleID, gps_speed, rpm ORDER BY n) AS run FROM steps),
+instants AS (SELECT {sql.READING}, run, count(*) AS copies FROM numbered WHERE gps_speed >= 5 GROUP BY ALL)
 SELECT VehicleID, min("timestamp") AS Run_Start, max("timestamp") AS Run_End, gps_speed, rpm,
-    count(DISTINCT "timestamp") AS Distinct_Times, count(*) AS Records
-FROM numbered WHERE gps_speed >= 5 GROUP BY VehicleID, run, gps_speed, rpm HAVING Distinct_Times >= 5"""
+    count(*) AS Distinct_Times, sum(copies)::BIGINT AS Records
+FROM instants GROUP BY VehicleID, run, gps_speed, rpm HAVING Distinct_Times >= 5"""
 
 
 def acceleration_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn1g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.artifact.isolation.enabled": "false",
     }
