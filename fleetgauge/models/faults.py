@@ -61,10 +61,10 @@ def _driving_features(readings: DataFrame, cutoff: date) -> DataFrame:
 def build_examples(
     readings: DataFrame, vehicles: DataFrame, visits: DataFrame, cutoff: date, reasons: Sequence[str]
 ) -> DataFrame:
-    """`FEATURES` for each vehicle that drove in the two weeks before the cutoff, and what came after.
+    """`FEATURES` for each vehicle that is registered or drove before the cutoff, and what came after.
 
-    `Had_Fault` tells whether it had a visit for one of `reasons` within the horizon, and `Fault_Day` how
-    many days after the cutoff the first one was. `readings` need their `received_at`.
+    `Records` counts its recent readings, which need their `received_at`. `Had_Fault` tells whether it had a visit
+    for one of `reasons` within the horizon, and `Fault_Day` how many days after the cutoff the first one was.
     """
     day, reason = F.datediff("visit_date", F.lit(cutoff)), F.col("reason")
     nearby = visits.where(day.between(-_FAULT_HISTORY_DAYS, HORIZON_DAYS - 1))
@@ -75,8 +75,8 @@ def build_examples(
         F.min(F.when((day >= 0) & reason.isin(*reasons), day)).alias("Fault_Day"),
     )
     ages = vehicles.select("VehicleID", (cutoff.year - F.col("model_year").cast("double")).alias("Age"))
-    examples = _driving_features(readings, cutoff).join(ages, "VehicleID", "left").join(workshop, "VehicleID", "left")
-    complete = examples.fillna(0, ["Engine_Faults", "Brake_Faults"])
+    examples = _driving_features(readings, cutoff).join(ages, "VehicleID", "full").join(workshop, "VehicleID", "left")
+    complete = examples.fillna(0, ["Records", "Engine_Faults", "Brake_Faults", *[event.rate for event in EVENTS]])
     return checkpoint(complete.withColumn("Had_Fault", F.col("Fault_Day").isNotNull()))
 
 

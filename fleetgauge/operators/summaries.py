@@ -15,6 +15,8 @@ MEASURES = ("gps_speed", "rpm")
 _SKETCH_BITS = 14
 # Quantiles are off by at most 1/5000 of the rows, in rank.
 _QUANTILE_ACCURACY = 5000
+# One task merges all of a group's partial sketches, so a huge input shares this many among its splits.
+_MAX_PARTIAL_SKETCHES = 20_000
 
 
 def combine_daily_totals(parts: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def active_vehicles(readings: DataFrame) -> DataFrame:
 def quantiles_by(readings: DataFrame, group: str, percents: Sequence[int] = (50, 85, 95, 99)) -> DataFrame:
     """Estimated percentiles of speed and of rpm in each group. Every estimate is a value that occurs."""
     fractions = [percent / 100 for percent in percents]
-    sketched = readings.groupBy(group).agg(
+    sketched = readings.coalesce(_MAX_PARTIAL_SKETCHES).groupBy(group).agg(
         F.count("*").alias("Records"),
         *[F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias(name) for name in MEASURES],
     )

@@ -114,6 +114,11 @@ def cluster_scatter(driving_clusters: DataFrame) -> DataFrame:
     return driving_clusters.withColumns(corner).groupBy("Cluster", *corner).agg(F.count("*").alias("Records"))
 
 
+def daily_figures(daily_summary: DataFrame, safety_daily: DataFrame) -> DataFrame:
+    """The two daily reports side by side."""
+    return daily_summary.join(safety_daily.drop("Records"), ["VehicleID", "Date"], "full")
+
+
 def record_totals(daily_summary: DataFrame, safety_daily: DataFrame, safety_summary: DataFrame) -> DataFrame:
     """Each vehicle's readings according to each of three reports. Reports of one run agree on all of them."""
     days = daily_summary.groupBy("VehicleID").agg(F.count("*").alias("Days"), F.sum("Records").alias("Daily_Records"))

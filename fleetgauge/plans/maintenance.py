@@ -85,15 +85,24 @@ def engine_fault_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Each active vehicle's chance of an engine fault in the two weeks from the cutoff, and the outcome."""
-    predictions = faults.fault_probabilities(*_examples(spark, data_dir, cutoff, [faults.ENGINE_FAULT]))
+    training, examples = _examples(spark, data_dir, cutoff, [faults.ENGINE_FAULT])
+    predictions = faults.fault_probabilities(training.where("Records > 0"), examples.where("Records > 0"))
     _report_quality(predictions, "Fault_Probability", output)
     return predictions.select("VehicleID", "Records", "Fault_Probability", "Had_Fault")
 
 
+ENGINE_FAULT_OUTCOMES_SQL = f"""{sql.WITH_READINGS}
+SELECT VehicleID, count(*) AS Records,
+    EXISTS (FROM workshop_visits w WHERE w.VehicleID = valid.VehicleID AND reason = 'engine_fault'
+        AND visit_date BETWEEN DATE '2024-03-18' AND DATE '2024-03-31') AS Had_Fault
+FROM valid WHERE "Date" BETWEEN DATE '2024-03-04' AND DATE '2024-03-17' AND received_at < TIMESTAMP '2024-03-18'
+GROUP BY VehicleID"""
+
+
 def days_to_next_fault(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """Each active vehicle's likely days from the cutoff to its next engine or brake fault, and the outcome."""
+    """Each vehicle's likely days from the cutoff to its next engine or brake fault, and the outcome."""
     reasons = [faults.ENGINE_FAULT, faults.BRAKE_FAULT]
     estimates = faults.days_to_fault(*_examples(spark, data_dir, cutoff, reasons))
     _report_quality(estimates, "Daily_Hazard", output)

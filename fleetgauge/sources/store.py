@@ -3,6 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ class DocumentStore(ABC):
     def replace(self, report: Report, rows: DataFrame) -> bool:
         """Make `rows` the report's whole collection. Empty rows leave it as it is and return False.
 
-        `_id` comes from the report's key, so a task that runs twice writes the same documents twice.
+        `_id` comes from the report's key, so a task that is run again overwrites its own documents.
         """
         identity = F.md5(F.to_json(F.struct(*report.key))) if report.key else F.uuid()
         # Computed in full first: a failure on the way must not cost the documents that are there.
@@ -86,7 +87,13 @@ class MongoStore(DocumentStore):
 
     uri: str = field(repr=False)
     database: str
+    timeout_ms: int = 5000
     format = "mongodb"
 
     def options(self, collection: str) -> dict[str, str]:
-        return {"connection.uri": self.uri, "database": self.database, "collection": collection}
+        address = urlsplit(self.uri)
+        # The client's own default would hold up the fallback to CSV for half a minute.
+        if "serverselectiontimeoutms" not in address.query.lower():
+            query = f"{address.query}&serverSelectionTimeoutMS={self.timeout_ms}".lstrip("&")
+            address = address._replace(path=address.path or "/", query=query)
+        return {"connection.uri": address.geturl(), "database": self.database, "collection": collection}

@@ -10,6 +10,7 @@ from fleetgauge.functions.times import as_instant
 from fleetgauge.sources import files
 
 _SMALL_TABLE_BYTES = 16 * 2**20
+_MAX_SMALL_TABLE_TASKS = 32
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,13 +25,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def _small_table_tasks(rows: DataFrame) -> int | None:
+    """Among how many tasks to share a table that Spark would leave to one or two; None for a larger table."""
+    if estimated_bytes(rows) > _SMALL_TABLE_BYTES:
+        return None
+    return min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SMALL_TABLE_TASKS)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a table of only a few splits among all cores, ahead of costly work on each row."""
-    return scan.repartition(_cores(scan)) if estimated_bytes(scan) <= _SMALL_TABLE_BYTES else scan
+    """Share a table of only a few splits among more tasks, ahead of costly work on each row."""
+    tasks = _small_table_tasks(scan)
+    return scan.repartition(tasks) if tasks else scan
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -59,10 +64,8 @@ def write_partitioned(rows: DataFrame, path: str, *partition_by: str, keep_other
     Rebalancing gives each partition few, well-sized files, and shares a large partition among many tasks.
     It would leave all partitions of a small table to one task, though, so those are dealt out instead.
     """
-    if estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
-        arranged = rows.repartition(_cores(rows), *partition_by)
-    else:
-        arranged = rows.hint("rebalance", *partition_by)
+    tasks = _small_table_tasks(rows)
+    arranged = rows.repartition(tasks, *partition_by) if tasks else rows.hint("rebalance", *partition_by)
     writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.partitionBy(*partition_by).parquet(path)
 

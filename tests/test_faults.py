@@ -9,7 +9,7 @@ import pytest
 from fleetgauge import schemas
 from fleetgauge.models import faults
 from fleetgauge.plans import maintenance
-from tests.support import assert_same_table, at, rows_of, sample_dir, to_pandas
+from tests.support import assert_same_table, at, rows_of, run_sql, sample_dir, to_pandas
 from tests.tables import write_tables
 
 DAY = 86_400
@@ -41,7 +41,14 @@ def test_fault_days_rank_vehicles_and_foresee_the_workload(spark):
 
 def test_awkward_tables_give_usable_estimates(spark, awkward_tables):
     assert to_pandas(maintenance.engine_fault_prediction(spark, awkward_tables)).Fault_Probability.between(0, 1).all()
-    assert np.isfinite(to_pandas(maintenance.days_to_next_fault(spark, awkward_tables)).Median_Days).all()
+    estimates = to_pandas(maintenance.days_to_next_fault(spark, awkward_tables)).set_index("VehicleID")
+    assert np.isfinite(estimates.Median_Days).all()
+    assert estimates.Records["parked"] == 0
+
+
+def test_examples_and_outcomes_match_sql(spark, awkward_tables):
+    predictions = maintenance.engine_fault_prediction(spark, awkward_tables).drop("Fault_Probability")
+    assert_same_table(predictions, run_sql(maintenance.ENGINE_FAULT_OUTCOMES_SQL, awkward_tables))
 
 
 def test_features_use_nothing_from_after_the_cutoff(table):

@@ -105,6 +105,19 @@ def test_a_failing_store_costs_only_its_collections(spark, table, tmp_path, capl
     assert "secret" not in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("given", "used"),
+    [
+        ("", "/?serverSelectionTimeoutMS=5000"),
+        ("/admin?tls=true", "/admin?tls=true&serverSelectionTimeoutMS=5000"),
+        ("/?serverSelectionTimeoutMS=9", "/?serverSelectionTimeoutMS=9"),
+    ],
+)
+def test_the_database_gets_a_short_timeout_unless_it_has_one(given, used):
+    options = MongoStore(f"mongodb://db.invalid{given}", "fleet").options("daily_summary")
+    assert options["connection.uri"] == f"mongodb://db.invalid{used}"
+
+
 def test_an_upload_replaces_the_collection_unless_it_is_empty(spark, table, tmp_path):
     store = JsonFolderStore(str(tmp_path))
     summary = daily_summary(table([("A", at(-1), 1, 1), ("A", at(0), 1, 1), ("A ", at(0), 0.1, 1e-9)]))
