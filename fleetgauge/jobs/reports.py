@@ -142,6 +142,7 @@ class ReportJob:
         for report in self.collections if self.store else ():
             try:
                 if self.store.replace(report, tables.of(report)):
+                    log.info("Replaced the collection %s", report.name)
                     uploaded.append(report.name)
             except StoreError:
                 log.exception("The upload of %s failed; the CSV reports are complete", report.name)

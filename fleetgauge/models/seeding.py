@@ -30,7 +30,7 @@ class Grid:
         return sum((axis - centres[:, [at]]) ** 2 for at, axis in enumerate(self.cells.T))
 
     def cost(self, centres: np.ndarray) -> float:
-        return float(self.squared_distances(centres).min(axis=0) @ self.weights)
+        return float((self.squared_distances(centres).min(axis=0) * self.weights).sum())
 
 
 def summarise(points: DataFrame, scaling: Scaling) -> Grid:
@@ -58,7 +58,7 @@ def _spread_out(grid: Grid, k: int, random: np.random.Generator) -> np.ndarray:
         odds = nearest * grid.weights
         candidates = random.choice(len(odds), size=3, p=odds / odds.sum())
         outcomes = np.minimum(nearest, grid.squared_distances(grid.cells[candidates]))
-        best = (outcomes @ grid.weights).argmin()
+        best = (outcomes * grid.weights).sum(axis=1).argmin()
         chosen.append(candidates[best])
         nearest = outcomes[best]
     return grid.cells[chosen]

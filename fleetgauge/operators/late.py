@@ -1,7 +1,7 @@
 """Daily event counts that can be corrected when readings arrive late.
 
 A vehicle-day depends on other days through one step only: from the previous reading to the day's first.
-With each day's first and last reading kept beside its counts, that step can be judged again from the
+With each day's first and last reading kept beside its counts, that step can be counted anew from the
 daily rows alone.
 """
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge import schemas
 from fleetgauge.functions.numbers import indicator, totals
-from fleetgauge.functions.safety import acceleration_over, raises, step_acceleration, tally
-from fleetgauge.functions.times import midnight, seconds_between, utc_date
+from fleetgauge.functions.safety import MPS_PER_KMH, acceleration_over, raises, step_acceleration, tally
+from fleetgauge.functions.times import SECONDS_PER_DAY, midnight, seconds_between, utc_date
 from fleetgauge.operators.events import safety_daily
 from fleetgauge.operators.timeline import READING_ORDER, SLICE, slice_totals, with_slices
 from fleetgauge.rules import DEFAULT_LIMITS, HARSH_ACCEL, HARSH_BRAKE, Limits
@@ -46,19 +46,35 @@ def linked_days(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFra
 
 
 def relink(days: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Judge each day's first step again, given all of a vehicle's days. `Relinked` marks those it changes."""
+    """Count each day's first step anew, from the vehicle's day before. `Relinked` marks changed counts."""
     by_date = Window.partitionBy("VehicleID").orderBy("Date")
     seconds = seconds_between(F.lag("Last_At").over(by_date), "First_At")
     step = acceleration_over(seconds, F.lag("Last_Speed").over(by_date), F.col("First_Speed"))
     old, new = F.col("First_Acceleration"), F.col("step")
-    counts = {
-        event.count: F.col(event.count) - indicator(raises(event, limits, old)) + indicator(raises(event, limits, new))
+    accel_change, brake_change = (
+        indicator(raises(event, limits, new)) - indicator(raises(event, limits, old))
         for event in (HARSH_ACCEL, HARSH_BRAKE)
+    )
+    revised = {
+        HARSH_ACCEL.count: F.col(HARSH_ACCEL.count) + accel_change,
+        HARSH_BRAKE.count: F.col(HARSH_BRAKE.count) + brake_change,
+        "First_Acceleration": new,
+        "Relinked": (accel_change != 0) | (brake_change != 0),
     }
-    revised = {**counts, "First_Acceleration": new, "Relinked": ~old.eqNullSafe(new)}
     return days.withColumn("step", step).withColumns(revised).drop("step")
 
 
+def only_adjacent_days_matter(days: DataFrame, readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> bool:
+    """Whether all speeds are too low for a step that spans a whole day to be harsh.
+
+    Only a corrupt speed is not, so Parquet's statistics normally answer this without a row being read.
+    """
+    bound = min(limits.harsh_accel, -limits.harsh_brake) * SECONDS_PER_DAY / MPS_PER_KMH
+    stored = days.where((F.col("First_Speed") > bound) | (F.col("Last_Speed") > bound))
+    arriving = readings.where(F.col("gps_speed") > bound)
+    return stored.select("VehicleID").union(arriving.select("VehicleID")).count() == 0
+
+
 def safety_daily_between(readings: DataFrame, first: date, last: date, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """`safety_daily` for a range of dates. Of all earlier readings, only each vehicle's last is shuffled."""
     time = F.col("timestamp")

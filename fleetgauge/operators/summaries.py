@@ -22,35 +22,24 @@ _MAX_PARTIAL_SKETCHES = 20_000
 def combine_daily_totals(parts: DataFrame) -> DataFrame:
     """Merge rows of `daily_totals` that describe the same vehicle and date."""
     return parts.groupBy("VehicleID", "Date").agg(
-        *totals("Speed_Sum", "RPM_Sum", "Records"),
+        (F.sum("Speed_Sum") / F.sum("Records")).alias("Avg_Speed"),
         F.max("Max_Speed").alias("Max_Speed"),
+        (F.sum("RPM_Sum") / F.sum("Records")).alias("Avg_RPM"),
         F.max("Max_RPM").alias("Max_RPM"),
+        *totals("Records", "Speed_Sum", "RPM_Sum"),
     )
 
 
 def daily_totals(readings: DataFrame) -> DataFrame:
-    """The daily summary with sums in place of means, so that later readings can be added to it."""
+    """The daily summary together with the sums behind its means, so that later readings can be added to it."""
     speed, rpm = F.col("gps_speed"), F.col("rpm")
     parts = {"Speed_Sum": speed, "Max_Speed": speed, "RPM_Sum": rpm, "Max_RPM": rpm, "Records": F.lit(1)}
     return combine_daily_totals(readings.withColumns({"Date": utc_date(), **parts}))
 
 
-def daily_means(day_totals: DataFrame) -> DataFrame:
-    """The daily summary, from `daily_totals`."""
-    return day_totals.select(
-        "VehicleID",
-        "Date",
-        (F.col("Speed_Sum") / F.col("Records")).alias("Avg_Speed"),
-        "Max_Speed",
-        (F.col("RPM_Sum") / F.col("Records")).alias("Avg_RPM"),
-        "Max_RPM",
-        "Records",
-    )
-
-
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Each vehicle's mean and top speed and rpm for each date. Every reading weighs the same."""
-    return daily_means(daily_totals(readings))
+    return daily_totals(readings).drop("Speed_Sum", "RPM_Sum")
 
 
 def correlation_matrix(readings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:

@@ -1,10 +1,10 @@
 """The tables behind a fleet dashboard. Each is built from reports, never from the readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import round_half_even, totals
-from fleetgauge.operators.numbering import short_list_position, with_position
+from fleetgauge.operators.numbering import with_position
 from fleetgauge.operators.summaries import grid_cell
 from fleetgauge.rules import COUNT_COLUMNS, HARSH_ACCEL, HARSH_BRAKE, OVERSPEED
 from fleetgauge.schemas import READING
@@ -37,8 +37,8 @@ def vehicle_list(daily: DataFrame) -> DataFrame:
 
 def speed_trend(daily_summary: DataFrame, vehicle: str | None) -> DataFrame:
     """One vehicle's mean and top speed for each date, numbered from 0 in date order."""
-    days = daily_summary.where(F.col("VehicleID") == vehicle)
-    return days.select("Date", short_list_position("Date").alias("Position"), "Avg_Speed", "Max_Speed")
+    days = daily_summary.where(F.col("VehicleID") == vehicle).select("Date", "Avg_Speed", "Max_Speed")
+    return with_position(days, "Date").select("Date", "Position", "Avg_Speed", "Max_Speed")
 
 
 def first_vehicles(rows: DataFrame, count: int = 3) -> list[str]:
@@ -96,8 +96,7 @@ def risk_distribution(labelled: DataFrame) -> DataFrame:
         F.avg("Safety_Score").alias("Mean_Score"),
         F.max("Safety_Score").alias("Max_Score"),
     )
-    # The window holds one row for each label.
-    percent = round_half_even(100 * F.col("Vehicles") / F.sum("Vehicles").over(Window.partitionBy()), 1)
+    percent = round_half_even(100 * F.col("Vehicles") / labelled.agg(F.count("*")).scalar(), 1)
     shares = labels.select("Risk_Label", "Vehicles", percent.alias("Percent"), "Min_Score", "Mean_Score", "Max_Score")
     return shares.orderBy(F.desc("Vehicles"), "Risk_Label")
 
@@ -105,7 +104,7 @@ def risk_distribution(labelled: DataFrame) -> DataFrame:
 def cluster_preview(driving_clusters: DataFrame, count: int = 200) -> DataFrame:
     """The first readings by vehicle and time, with their cluster, numbered from 0."""
     first = driving_clusters.orderBy(*READING.names).limit(count)
-    return first.select(short_list_position(*READING.names).alias("Position"), *READING.names, "Cluster")
+    return with_position(first, *READING.names).select("Position", *READING.names, "Cluster")
 
 
 def cluster_scatter(driving_clusters: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def sized_checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows` as a Parquet table for the length of a `with` block, for data too large to checkpoint."""
+    """`rows` as a Parquet table for the length of a `with` block: compact, of known size and then gone."""
     spark = rows.sparkSession
     folder = new_folder(spark)
     try:

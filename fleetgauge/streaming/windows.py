@@ -13,6 +13,7 @@ from fleetgauge.schemas import DATE, DOUBLE, LONG, TEXT, TIME
 from fleetgauge.session import configured
 from fleetgauge.sources.incremental import MergeTable
 from fleetgauge.sources.tables import read_or_empty
+from fleetgauge.sources.workspace import cached
 from fleetgauge.streaming.job import StreamJob
 
 # Spark drops a row that lies on the watermark itself; the extra second saves one that is only just on time.
@@ -70,7 +71,8 @@ class EventWindowStream(StreamJob):
         if self._windows.has_applied(batch_id):
             # Spark commits the state of a repeated batch only if all of its rows are consumed.
             changed.write.format("noop").mode("append").save()
-        else:
+            return
+        with cached(changed):
             self._windows.upsert(changed, batch_id, ["Window_Start"])
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables that take batches: late, repeated, out of order and interrupted."""
 
 import random
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -38,8 +39,9 @@ def batch(table):
         (SafetyScoreTable, lambda readings: safety_summary(readings).drop("Records")),
     ],
 )
-def test_any_split_into_batches_gives_the_result_of_all_readings(spark, table, tmp_path, kind, at_once):
-    rows = awkward_readings()
+@pytest.mark.parametrize("absurd_speeds", [False, True])
+def test_any_split_into_batches_gives_the_result_of_all_readings(spark, table, tmp_path, kind, at_once, absurd_speeds):
+    rows = [row for row in awkward_readings() if absurd_speeds or row[0] != "rocket"]
     chance = random.Random(5)
     numbers = [chance.randrange(3) if chance.random() < 0.1 else row[4].day % 3 for row in rows]
     live = kind(spark, str(tmp_path))
@@ -67,6 +69,16 @@ def test_a_late_reading_revises_the_next_day(spark, batch, tmp_path):
     assert brakings == [[0], [0, 1], [1, 0]]
 
 
+def test_a_harsh_step_at_midnight_survives_batches_for_nearby_dates(spark, batch, tmp_path):
+    live = SafetyDailyTable(spark, str(tmp_path))
+    live.apply(batch({-1: 90, 1: 10}), 1)
+    before = data_files(tmp_path / "data")
+    live.apply(batch({-5 * DAY: 10, 1.5 * DAY: 10}), 2)
+    live.apply(batch({-1.5 * DAY: 10}), 3)
+    assert [count for _, count in rows_of(live.read(), "Date", "Harsh_Brake_Count")] == [0, 0, 0, 1, 0]
+    assert before <= data_files(tmp_path / "data")
+
+
 def test_an_older_message_never_replaces_a_newer_one(spark, batch, tmp_path):
     live = RevisedReadingsTable(spark, str(tmp_path))
     live.apply(batch({0: 20, 1: 20, 2: 20}, received=50), "middle")
@@ -75,28 +87,47 @@ def test_an_older_message_never_replaces_a_newer_one(spark, batch, tmp_path):
     assert [speed for _, speed in rows_of(live.read(), "timestamp", "gps_speed")] == [10, 20, 21, 30]
 
 
-@pytest.mark.parametrize("stops_at", ["pending/_batch", "data", "applied/"])
-@pytest.mark.parametrize("next_batches", [(2, 3), (3, 2)])
-def test_an_interrupted_merge_loses_and_doubles_nothing(spark, batch, tmp_path, monkeypatch, stops_at, next_batches):
+@contextmanager
+def interrupted_at(prefix):
+    """Expects the block to be cut short by the first write to a path that starts with `prefix`."""
+
     def failing(write):
         def wrapper(first, path, *rest, **options):
-            if path.startswith(f"{tmp_path}/{stops_at}"):
+            if path.startswith(prefix):
                 raise InterruptedError(path)
             write(first, path, *rest, **options)
 
         return wrapper
 
-    live = DailySummaryTable(spark, str(tmp_path))
-    live.apply(batch({1: 10}), 1)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "write_json", failing(files.write_json))
         patch.setattr(incremental, "write_partitioned", failing(incremental.write_partitioned))
+        yield
+
+
+@pytest.mark.parametrize("stops_at", ["pending/_batch", "data", "applied/"])
+@pytest.mark.parametrize("next_batches", [(2, 3), (3, 2)])
+def test_an_interrupted_merge_loses_and_doubles_nothing(spark, batch, tmp_path, stops_at, next_batches):
+    live = DailySummaryTable(spark, str(tmp_path))
+    live.apply(batch({1: 10}), 1)
+    with interrupted_at(f"{tmp_path}/{stops_at}"):
         live.apply(batch({2: 20}), 2)
     for number in next_batches:
         live.apply(batch({number: 10 * number}), number)
     assert rows_of(live.read(), "Records", "Avg_Speed") == [(3, 20.0)]
 
 
+def test_scores_stay_in_step_with_their_days_after_an_interruption(spark, batch, tmp_path):
+    live = SafetyScoreTable(spark, str(tmp_path))
+    live.apply(batch({0: 70, 4: 10}), 1)
+    with interrupted_at(f"{tmp_path}/daily/pending/_batch"):
+        live.apply(batch({2: 40}), 2)
+    with pytest.raises(ValueError, match="Batch 2 was interrupted"):
+        live.apply(batch({9: 10}), 3)
+    live.apply(batch({2: 40}), 2)
+    assert rows_of(live.read(), "Total_Records", "Harsh_Brake_Count", "Safety_Score") == [(3, 2, 40.0)]
+
+
 def test_a_backfill_replaces_its_dates_and_no_others(spark, batch, tmp_path):
     path = str(tmp_path)
     backfill.store_safety_daily(valid_readings(batch({-DAY: 50, 5: 50, DAY: 50, 2 * DAY: 50})), path)

@@ -44,7 +44,9 @@ def test_timelines_are_scanned_and_shuffled_once_and_by_slice(spark, sample_tabl
     assert "Python" not in plan
 
 
-def test_filters_reach_the_scan(spark, sample_tables):
+def test_filters_reach_the_scan(spark, sample_tables, monkeypatch):
+    # A checkpoint would hide the scan from the final plan.
+    monkeypatch.setattr("fleetgauge.operators.numbering.checkpoint", lambda rows: rows)
     pushed = re.search(r"PushedFilters: \[(.*?)\]", final_plan(QUERIES["vehicle_speed_trend"](spark, sample_tables)))
     assert "EqualTo(VehicleID,VH-000000)" in pushed[1]
     assert "GreaterThanOrEqual(gps_speed,0.0)" in pushed[1]
