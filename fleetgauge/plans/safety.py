@@ -66,9 +66,7 @@ members AS (
     SELECT *, 'overspeed' AS Event, same_trip AND prev_kmh > 80 AS continues FROM steps WHERE gps_speed > 80
     UNION ALL SELECT *, 'idle', same_trip AND prev_kmh < 5 FROM steps WHERE gps_speed < 5
     UNION ALL SELECT *, 'high_rpm', same_trip AND prev_rpm > 4000 FROM steps WHERE rpm > 4000),
-numbered AS (
-    SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY VehicleID, Event ORDER BY n) AS Episode
-    FROM members)
+numbered AS (SELECT *, {sql.run_number("continues", "VehicleID, Event")} AS Episode FROM members)
 SELECT VehicleID, Event, Episode, min("timestamp") AS Episode_Start, max("timestamp") AS Episode_End,
     count(*) AS Records, max(gps_speed) AS Max_Speed, max(rpm) AS Max_RPM
 FROM numbered GROUP BY ALL"""

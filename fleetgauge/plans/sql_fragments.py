@@ -27,6 +27,11 @@ def seconds_between(earlier: str, later: str) -> str:
     return f"(epoch(date_trunc('second', {later})) - epoch(date_trunc('second', {earlier})))"
 
 
+def run_number(continues: str, series: str = "VehicleID") -> str:
+    """Numbers the runs of `steps` from 1; a new one starts wherever `continues` is false."""
+    return f"sum((NOT {continues})::INT) OVER (PARTITION BY {series} ORDER BY n ROWS UNBOUNDED PRECEDING)::BIGINT"
+
+
 def known_or(value: str, default: float | str) -> str:
     """The value, or the default where it is null or NaN."""
     return f"CASE WHEN NOT isnan({value}) THEN {value} ELSE {default} END"

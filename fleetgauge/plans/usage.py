@@ -44,7 +44,7 @@ trips AS (
     SELECT VehicleID, min("timestamp") AS Trip_Start, max("timestamp") AS Trip_End, count(*) AS Records,
         max(gps_speed) AS Max_Speed, {sql.COUNT_EVENTS},
         coalesce(sum((gps_speed + prev_kmh) / 2 * dt / 3600) FILTER (same_trip), 0) AS Distance_Km
-    FROM (SELECT *, count(*) FILTER (NOT same_trip) OVER (PARTITION BY VehicleID ORDER BY n) AS trip FROM steps)
+    FROM (SELECT *, {sql.run_number("same_trip")} AS trip FROM steps)
     GROUP BY VehicleID, trip)
 SELECT VehicleID, Trip_Start, Trip_End, Records, Max_Speed, Distance_Km, {sql.score("Records")} AS Safety_Score
 FROM trips"""
