@@ -18,6 +18,7 @@ from fleetgauge.llm.quality import fit_quality, judge_quality
 from fleetgauge.llm.sharding import assign_shards
 from fleetgauge.llm.substrings import remove_repeated_passages
 from fleetgauge.llm.top_k import quantize, top_k
+from fleetgauge.llm.toxicity import fit_toxicity, score_toxicity
 from fleetgauge.sources.tables import load_table, spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -88,6 +89,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and its nearest example. A third of the labels are `held_out`, to measure accuracy."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(3, 1)
+    scored = score_toxicity(docs, fit_toxicity(docs, load_table(spark, data_dir, "labels").where(~held_out)))
+    nearest = F.get("evidence.doc_id", 0).alias("nearest_example")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", nearest)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language. A fifth of the documents are `held_out` of training, to measure accuracy."""
     docs, held_out = _documents(spark, data_dir), _in_fold(5, 0)
