@@ -73,6 +73,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id"), vectors, k=20)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS "rank", vec_id, score
+FROM scores QUALIFY "rank" <= 20"""
+
+
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document, where documents are linked that share 85% of their 3-word shingles."""
     return near_duplicate_classes(_documents(spark, data_dir), MinHash(shingle_words=3, min_percent=85))
