@@ -1,12 +1,13 @@
 """Predictive maintenance: the chance of an engine fault, and the days until the next fault.
 
 An example describes a vehicle at a cutoff from what was known by then: the readings of the two weeks
-before that had already arrived, the registry, and earlier workshop visits. Models are trained at one
+before that had already arrived, the registry, and all earlier workshop visits. Models are trained at one
 cutoff and applied at a later one, so they are always judged on outcomes that they have not seen.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 from operator import add
@@ -31,23 +32,33 @@ HORIZON_DAYS = 14
 
 FEATURES = (*[event.rate for event in EVENTS], "Mean_RPM", "Age", "Engine_Faults", "Brake_Faults")
 
-# Faults are counted over a fixed span, so that counts at different cutoffs can be compared.
-_FAULT_HISTORY_DAYS = 60
-# A saturated sensor reports far more than any engine turns.
-_MAX_PLAUSIBLE_RPM = 9000.0
-# The ridge penalty weighs as much as this many examples: it steadies small fleets and fades in large ones.
-_PRIOR_EXAMPLES = 20.0
-# No feature counts for more than this many standard deviations.
-_MAX_SCORE = 4.0
 
+@dataclass(frozen=True)
+class FaultSettings:
+    """How features are made and weighed. None of these leaves a row out.
 
-def _driving_features(readings: DataFrame, cutoff: date) -> DataFrame:
+    A past fault counts half as much every `fault_half_life_days`, which keeps counts at different cutoffs
+    comparable. A saturated sensor reports far more than any engine turns, so rpm counts up to `max_rpm`, and no
+    feature counts for more than `max_deviations` standard deviations. The ridge penalty weighs as much as
+    `prior_examples`: it steadies small fleets and fades in large ones.
+    """
+
+    fault_half_life_days: float = 45.0
+    max_rpm: float = 9000.0
+    max_deviations: float = 4.0
+    prior_examples: float = 20.0
+
+
+DEFAULT_SETTINGS = FaultSettings()
+
+
+def _driving_features(readings: DataFrame, cutoff: date, max_rpm: float) -> DataFrame:
     known = readings.where(
         (F.col("timestamp") >= midnight(cutoff - timedelta(HISTORY_DAYS)))
         & (F.col("timestamp") < midnight(cutoff))
         & (F.col("received_at") < midnight(cutoff))
     )
-    tallies = event_tallies(known, more={"rpm_sum": clip(F.col("rpm"), 0.0, _MAX_PLAUSIBLE_RPM)})
+    tallies = event_tallies(known, more={"rpm_sum": clip(F.col("rpm"), 0.0, max_rpm)})
     sums = tallies.groupBy("VehicleID").agg(*totals(*COUNT_COLUMNS, "Records", "rpm_sum"))
     return sums.select(
         "VehicleID",
@@ -59,7 +70,12 @@ def _driving_features(readings: DataFrame, cutoff: date) -> DataFrame:
 
 
 def build_examples(
-    readings: DataFrame, vehicles: DataFrame, visits: DataFrame, cutoff: date, reasons: Sequence[str]
+    readings: DataFrame,
+    vehicles: DataFrame,
+    visits: DataFrame,
+    cutoff: date,
+    reasons: Sequence[str],
+    settings: FaultSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """`FEATURES` for each vehicle that is registered or drove before the cutoff, and what came after.
 
@@ -67,15 +83,16 @@ def build_examples(
     for one of `reasons` within the horizon, and `Fault_Day` how many days after the cutoff the first one was.
     """
     day, reason = F.datediff("visit_date", F.lit(cutoff)), F.col("reason")
-    nearby = visits.where(day.between(-_FAULT_HISTORY_DAYS, HORIZON_DAYS - 1))
-    distinct_visits = nearby.select("VehicleID", "visit_date", "reason").distinct()
+    weight = F.when(day < 0, F.pow(2.0, (day + 1) / settings.fault_half_life_days))
+    distinct_visits = visits.where(day < HORIZON_DAYS).select("VehicleID", "visit_date", "reason").distinct()
     workshop = distinct_visits.groupBy("VehicleID").agg(
-        F.count_if((day < 0) & (reason == ENGINE_FAULT)).alias("Engine_Faults"),
-        F.count_if((day < 0) & (reason == BRAKE_FAULT)).alias("Brake_Faults"),
+        F.sum(F.when(reason == ENGINE_FAULT, weight)).alias("Engine_Faults"),
+        F.sum(F.when(reason == BRAKE_FAULT, weight)).alias("Brake_Faults"),
         F.min(F.when((day >= 0) & reason.isin(*reasons), day)).alias("Fault_Day"),
     )
     ages = vehicles.select("VehicleID", (cutoff.year - F.col("model_year").cast("double")).alias("Age"))
-    examples = _driving_features(readings, cutoff).join(ages, "VehicleID", "full").join(workshop, "VehicleID", "left")
+    driving = _driving_features(readings, cutoff, settings.max_rpm)
+    examples = driving.join(ages, "VehicleID", "full").join(workshop, "VehicleID", "left")
     complete = examples.fillna(0, ["Records", "Engine_Faults", "Brake_Faults", *[event.rate for event in EVENTS]])
     return checkpoint(complete.withColumn("Had_Fault", F.col("Fault_Day").isNotNull()))
 
@@ -85,38 +102,41 @@ def _count_faults(examples: DataFrame) -> tuple[int, int]:
     return tuple(examples.agg(F.count_if("Had_Fault"), F.count_if(~F.col("Had_Fault"))).first())
 
 
-def _fit_linear_predictor(training: DataFrame, family: str, offset: Column) -> Column:
+def _fit_linear_predictor(training: DataFrame, family: str, offset: Column, settings: FaultSettings) -> Column:
     """Fit a generalised linear model of `Had_Fault` and return it as an expression over `FEATURES`.
 
     An unknown feature counts as the training mean. The solver needs only a few passes over the examples.
     """
     scaling = fit_scaling(training, FEATURES)
-    scores = [F.zeroifnull(clip(score, -_MAX_SCORE, _MAX_SCORE)) for score in scaling.scores()]
+    most = settings.max_deviations
+    scores = [F.zeroifnull(clip(score, -most, most)) for score in scaling.scores()]
     rows = training.select(
         array_to_vector(F.array(*scores)).alias("features"),
         F.col("Had_Fault").cast("double").alias("label"),
         offset.alias("offset"),
     )
-    penalty = _PRIOR_EXAMPLES / scaling.rows
+    penalty = settings.prior_examples / scaling.rows
     model = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=penalty, tol=1e-3).fit(rows)
     terms = [score * weight for score, weight in zip(scores, model.coefficients.tolist(), strict=True)]
     return reduce(add, terms, F.lit(model.intercept))
 
 
-def fault_probabilities(training: DataFrame, examples: DataFrame) -> DataFrame:
+def fault_probabilities(
+    training: DataFrame, examples: DataFrame, settings: FaultSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Add `Fault_Probability` to `examples`, from a logistic regression on `training`.
 
     If the training examples all share one outcome, that is the probability; without any it is 0.
     """
     faulty, sound = _count_faults(training)
     if faulty and sound:
-        probability = 1 / (1 + F.exp(-_fit_linear_predictor(training, "binomial", F.lit(0.0))))
+        probability = 1 / (1 + F.exp(-_fit_linear_predictor(training, "binomial", F.lit(0.0), settings)))
     else:
         probability = F.lit(1.0 if faulty else 0.0)
     return examples.withColumn("Fault_Probability", probability)
 
 
-def days_to_fault(training: DataFrame, examples: DataFrame) -> DataFrame:
+def days_to_fault(training: DataFrame, examples: DataFrame, settings: FaultSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add each example's `Daily_Hazard`, and the days by which it has had a fault with a chance of 10%
     (`Book_Within_Days`) and of 50% (`Median_Days`). The days are null if training saw no fault.
 
@@ -124,8 +144,8 @@ def days_to_fault(training: DataFrame, examples: DataFrame) -> DataFrame:
     That makes proper use of the vehicles that were still sound when the horizon ended.
     """
     faulty, _ = _count_faults(training)
-    days_at_risk = F.coalesce(F.col("Fault_Day") + 0.5, F.lit(float(HORIZON_DAYS)))
-    hazard = F.exp(_fit_linear_predictor(training, "poisson", F.log(days_at_risk))) if faulty else F.lit(0.0)
+    exposure = F.log(F.coalesce(F.col("Fault_Day") + 0.5, F.lit(float(HORIZON_DAYS))))
+    hazard = F.exp(_fit_linear_predictor(training, "poisson", exposure, settings)) if faulty else F.lit(0.0)
     chances = {"Book_Within_Days": 0.1, "Median_Days": 0.5}
     return examples.withColumn("Daily_Hazard", hazard).withColumns(
         {name: F.try_divide(F.lit(-math.log1p(-chance)), "Daily_Hazard") for name, chance in chances.items()}
@@ -141,6 +161,7 @@ def ranking_quality(predictions: DataFrame, risk: str) -> dict:
     labelled = predictions.withColumn("label", F.col("Had_Fault").cast("double"))
 
     def roc_auc(column: str) -> float | None:
-        return BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(labelled) if faulty and sound else None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=column, numBins=0)
+        return evaluator.evaluate(labelled) if faulty and sound else None
 
     return {"faulty": faulty, "sound": sound, "roc_auc": roc_auc(risk), "high_rpm_roc_auc": roc_auc(HIGH_RPM.rate)}

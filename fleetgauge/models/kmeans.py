@@ -5,7 +5,6 @@ iteration on all the points then finishes the fit; starting so close, it seldom
 """
 
 import json
-import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -21,7 +20,9 @@ from fleetgauge.models.scaling import Scaling
 from fleetgauge.models.seeding import seed_centres, summarise
 from fleetgauge.sources import files
 
-log = logging.getLogger(__name__)
+
+class NotSettledError(RuntimeError):
+    """A fit has used up its passes while its centres were still moving."""
 
 
 def _with_nearest(
@@ -157,12 +158,13 @@ def fit_kmeans(
     seed: int = 42,
     restarts: int = 20,
     tolerance: float = 0.003,
-    max_passes: int = 50,
+    max_passes: int = 300,
 ) -> list[Fit]:
     """One fit for each of `ks`, all sharing their passes over the points, of which there must be some.
 
     A `k` above the number of distinct points is lowered to that number. A fit is done when no centre lies
-    further than `tolerance` standard deviations from the mean of its cluster.
+    further than `tolerance` standard deviations from the mean of its cluster. One that is not
+    done after `max_passes` raises `NotSettledError`.
     """
     points = points.select(scaling.columns)
     grid = summarise(points, scaling)
@@ -175,10 +177,8 @@ def fit_kmeans(
         fits.update(zip(trying, measure(points, list(trying.values())), strict=True))
         trying = {k: model for k in trying if (model := _improve(points, fits[k], k, tolerance))}
         if not trying:
-            break
-    else:
-        log.warning("k-means had not settled for k in %s after %d passes", sorted(trying), max_passes)
-    return [fits[k] for k in wanted]
+            return [fits[k] for k in wanted]
+    raise NotSettledError(f"k-means had not settled for k in {sorted(trying)} after {max_passes} passes")
 
 
 def iterate_from(points: DataFrame, model: ClusterModel, iterations: int, copies: Column | None = None) -> Fit:

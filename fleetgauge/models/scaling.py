@@ -42,6 +42,15 @@ class Scaling:
             for value, mean, deviation in zip(point, self.means, self.deviations, strict=True)
         )
 
+    def blended(self, new: "Scaling", own_weight: float) -> "Scaling":
+        """The scaling of the rows of both, where these count as `own_weight` rows."""
+        share = new.rows / (new.rows + own_weight)
+        shift = np.subtract(new.means, self.means)
+        variances = (1 - share) * (np.square(self.deviations) + share * shift**2) + share * np.square(new.deviations)
+        lows, highs = np.minimum(self.lows, new.lows), np.maximum(self.highs, new.highs)
+        statistics = (self.means + share * shift, np.sqrt(variances), lows, highs)
+        return Scaling(self.columns, self.rows + new.rows, *(values.tolist() for values in statistics))
+
     def unit(self) -> "Scaling":
         """The scaling of the same columns once they hold standard scores."""
         lows, highs = self.standardise([self.lows, self.highs]).tolist()

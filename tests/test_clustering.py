@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from fleetgauge.models import risk, styles
 from fleetgauge.models.breaks import natural_breaks
-from fleetgauge.models.kmeans import ClusterModel
+from fleetgauge.models.kmeans import ClusterModel, NotSettledError, fit_kmeans
+from fleetgauge.models.scaling import fit_scaling
 from fleetgauge.plans import clustering, dashboard, fleets
 from fleetgauge.plans.safety import SAFETY_SUMMARY_REPORT_SQL
 from fleetgauge.rules import EVENTS
@@ -184,3 +185,16 @@ def test_behaviour_segments(spark, data_dir):
     assert set(segments.Segment) == {0, 1, 2, 3}
     scores = brute_force.standardise(rates)
     assert brute_force.cost(scores, segments.Segment.to_numpy()) <= 1.03 * brute_force.best_of_ten(scores, 4)
+
+
+def test_a_fit_that_has_not_settled_is_not_returned(spark):
+    points = spark.range(20_000).selectExpr("pow(id % 1009, 3) AS gps_speed", "sqrt(id) AS rpm")
+    with pytest.raises(NotSettledError):
+        fit_kmeans(points, fit_scaling(points, FEATURES), [4], restarts=1, tolerance=1e-12, max_passes=1)
+
+
+def test_blended_scalings_are_the_scaling_of_all_rows(table):
+    rows = [("A", at(0), n**2, 900) for n in range(10)]
+    early, late, whole = (fit_scaling(table(part), FEATURES) for part in (rows[:3], rows[3:], rows))
+    blended = early.blended(late, early.rows)
+    assert blended.means + blended.deviations == pytest.approx(whole.means + whole.deviations)
