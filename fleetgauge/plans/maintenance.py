@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.models import engine, faults
-from fleetgauge.operators import events, registry
+from fleetgauge.functions.times import midnight
+from fleetgauge.models import backtest, engine, faults, risk
+from fleetgauge.operators import events, registry, scoring
 from fleetgauge.plans import sql_fragments as sql
 from fleetgauge.plans.inputs import load_readings
 from fleetgauge.sources import files
@@ -107,3 +109,11 @@ def days_to_next_fault(
     estimates = faults.days_to_fault(*_examples(spark, data_dir, cutoff, reasons))
     _report_quality(estimates, "Daily_Hazard", output)
     return estimates.select("VehicleID", "Records", "Daily_Hazard", "Book_Within_Days", "Median_Days", "Fault_Day")
+
+
+def risk_label_backtest(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """How well the scores and risk labels known at the cutoff foretell the repairs of the next two weeks."""
+    known = load_readings(spark, data_dir, "received_at").where(F.col("received_at") < midnight(cutoff))
+    labelled = risk.label_risk(scoring.safety_summary(known.where(F.col("timestamp") < midnight(cutoff))))
+    visits = load_table(spark, data_dir, "workshop_visits")
+    return backtest.backtest_labels(labelled, visits, cutoff, cutoff + timedelta(faults.HORIZON_DAYS - 1))

@@ -4,10 +4,12 @@ import json
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fleetgauge import schemas
 from fleetgauge.models import faults
+from fleetgauge.models.backtest import backtest_labels
 from fleetgauge.plans import maintenance
 from tests.support import assert_same_table, at, rows_of, run_sql, sample_dir, to_pandas
 from tests.tables import write_tables
@@ -25,7 +27,7 @@ def test_predictions_beat_ranking_by_high_revs(spark, tmp_path):
     predictions = to_pandas(maintenance.engine_fault_prediction(spark, sample_dir("sf0.1"), output=str(tmp_path)))
     quality = json.loads((tmp_path / "quality.json").read_text())
     reached = roc_auc(predictions.Fault_Probability, predictions.Had_Fault)
-    assert quality["roc_auc"] == pytest.approx(reached, abs=0.002)
+    assert quality["roc_auc"] == pytest.approx(reached, abs=1e-9)
     assert reached > max(0.65, quality["high_rpm_roc_auc"])
     assert predictions.Fault_Probability.mean() == pytest.approx(predictions.Had_Fault.mean(), abs=0.04)
 
@@ -67,6 +69,14 @@ def test_features_use_nothing_from_after_the_cutoff(table):
     assert_same_table(sound.select(*faults.FEATURES), faulty.select(*faults.FEATURES))
 
 
+def test_an_old_fault_still_counts_but_for_less(table):
+    visits = [(age, str(age), CUTOFF - timedelta(age), "engine_fault", None) for age in (1, 91)]
+    vehicles = [(vehicle, None, None, None) for vehicle in ("1", "91", "sound")]
+    inputs = table([], schemas.READINGS), table(vehicles, schemas.VEHICLES), table(visits, schemas.WORKSHOP_VISITS)
+    examples = faults.build_examples(*inputs, CUTOFF, ["engine_fault"])
+    assert rows_of(examples, "VehicleID", "Engine_Faults") == [("1", 1.0), ("91", 0.25), ("sound", 0.0)]
+
+
 @pytest.mark.parametrize(("faulty", "probability"), [("", 0.0), ("AB", 1.0), ("A", 0.5)])
 def test_vehicles_that_look_alike_get_the_training_rate(spark, tmp_path, faulty, probability):
     readings = [(vehicle, at(day * DAY), 50.0, 900.0, at(day * DAY)) for vehicle in "AB" for day in (-15, 0)]
@@ -74,3 +84,22 @@ def test_vehicles_that_look_alike_get_the_training_rate(spark, tmp_path, faulty,
     data_dir = write_tables(tmp_path, readings=readings, workshop_visits=visits)
     predictions = maintenance.engine_fault_prediction(spark, data_dir)
     assert rows_of(predictions) == [(vehicle, 1, pytest.approx(probability, abs=1e-3), False) for vehicle in "AB"]
+
+
+def test_the_backtest_matches_counting_by_hand(table):
+    chance = np.random.default_rng(1)
+    fleet = pd.DataFrame({"score": chance.integers(0, 9, 200) * 10.0, "hit": chance.random(200) < 0.3})
+    fleet["label"] = np.where(fleet.score < 40, "High Risk", "Low Risk")
+    visits = [(0, str(n), CUTOFF + timedelta(n % 2 * 13), "tyres", None) for n in fleet.index[fleet.hit]] * 2
+    visits += [(0, str(n), day, "bodywork", None) for n in range(9) for day in (None, CUTOFF + timedelta(14))]
+    rows = [(str(n), row.score, row.label) for n, row in fleet.iterrows()]
+    labelled = table(rows, "VehicleID string, Safety_Score double, Risk_Label string")
+    last, reasons = CUTOFF + timedelta(13), ["tyres", "bodywork"]
+    found = backtest_labels(labelled, table(visits, schemas.WORKSHOP_VISITS), CUTOFF, last, reasons)
+    expected = []
+    for label, part in fleet.groupby("label"):
+        span = (part.score.min(), part.score.max(), len(part))
+        rates = (part.hit.mean(), part.hit.mean() / fleet.hit.mean(), roc_auc(-fleet.score, fleet.hit))
+        expected.append((label, "bodywork", *span, 0, 0.0, None, None))
+        expected.append((label, "tyres", *span, part.hit.sum(), *map(pytest.approx, rates)))
+    assert rows_of(found) == expected
