@@ -33,10 +33,12 @@ def csv_header(body: Column) -> Column:
 def is_json_object(body: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object. Never null.
 
-    Spark stops reading after the first value; inside an array, whatever follows it has to parse as well.
+    Spark stops reading after the first value. Inside an array, whatever follows has to parse as well, unless it
+    closes that array; and what closes an array does not parse inside an object.
     """
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<>>", _STRICT_JSON)
-    return F.coalesce(body.rlike(r"(?s)\A\s*+\{.*\}\s*+\z") & (F.size(values) == 1), F.lit(False))
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<>>", _STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}')), "whole boolean", _STRICT_JSON)
+    return F.coalesce(body.rlike(r"(?s)\A\s*+\{.*\}\s*+\z") & (F.size(in_array) == 1) & in_object["whole"], F.lit(False))
 
 
 def json_string(value: Column) -> Column:

@@ -10,8 +10,10 @@ from fleetgauge.operators.cleaning import select_once
 from fleetgauge.operators.scoring import with_scores
 from fleetgauge.rules import COUNT_COLUMNS, DEFAULT_WEIGHTS, Weights
 
-# Read as a string, a number or an object would pass for an id; a variant keeps its JSON type.
-_DOCUMENT = schemas.columns(schemas.EVENT_COUNTS, Total_Records=schemas.LONG, VehicleID=VariantType())
+_COUNTS = schemas.columns(schemas.EVENT_COUNTS, Total_Records=schemas.LONG)
+# Read as a string, a number or an object would pass for an id; a variant keeps its JSON type. It is parsed apart
+# from the counts, because a variant that fails halfway leaves the parser inside its object.
+_ID = schemas.columns(VehicleID=VariantType())
 
 
 def screen_counters(messages: DataFrame) -> DataFrame:
@@ -24,12 +26,13 @@ def screen_counters(messages: DataFrame) -> DataFrame:
         "message_id",
         F.struct("*").alias("Original"),
         is_json_object(F.col("body")).alias("is_object"),
-        F.from_json("body", _DOCUMENT).alias("document"),
+        json_string(F.from_json("body", _ID)["VehicleID"]).alias("id_string"),
+        F.from_json("body", schemas.columns(_COUNTS, VehicleID=schemas.TEXT)).alias("document"),
     )
     document, malformed = F.col("document"), ~F.col("is_object")
     return parsed.select(
         "message_id",
-        json_string(document["VehicleID"]).alias("VehicleID"),
+        F.when(F.col("id_string") == document["VehicleID"], F.col("id_string")).alias("VehicleID"),
         *[document[name].alias(name) for name in (*COUNT_COLUMNS, "Total_Records")],
         F.when(malformed, "Not_An_Object").alias("Reason"),
         F.when(malformed, F.col("Original")).alias("Original"),
