@@ -7,68 +7,60 @@ Nothing in this module changes a result; it only decides how the work is divided
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.sources.tables import estimated_bytes
+from fleetgauge.sources.tables import estimated_bytes, row_bound
+from fleetgauge.sources.workspace import sized_checkpoint
 
 # A session setting: the most rows that one group should bring to a task.
 MAX_GROUP_ROWS = "spark.fleetgauge.maxGroupRows"
 
-MAX_CROWDED_KEYS = 1000
+# The column that says how many times too large a row's group is; null if it is not crowded.
+LOAD = "_load"
+
 _SAMPLED_ROWS_PER_GROUP = 100
-_STORED_BYTES_PER_ROW = 16
-_STREAM_SHARES = 16
+_MAX_BROADCAST_GROUPS = 2_000_000
 
 
 def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, "1000000"))
 
 
-def crowded_keys(rows: DataFrame, key: Column, *divisions: Column) -> dict:
-    """The values of `key` that have too many rows for one task; the `MAX_CROWDED_KEYS` worst at most.
+def crowded_groups(rows: DataFrame, *keys: Column | str) -> DataFrame | None:
+    """All groups of `keys` with too many rows for one task, as a table for `with_load`; None if there is none.
 
-    `divisions` are ever finer ways to split a key's rows. Each key maps to the index of the finest one that
-    still leaves too large a part. Keys are found in a thin sample, and a small input is not read at all.
+    Groups are measured in a thin sample. Only an input that is known to have too few rows is not read.
     """
     max_rows = max_group_rows(rows)
-    if estimated_bytes(rows) <= max_rows * _STORED_BYTES_PER_ROW:
-        return {}
+    if row_bound(rows) <= max_rows:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / max_rows)
-    parts = F.posexplode(F.array(*divisions or [F.lit(0)])).alias("division", "part")
-    crowded = (
-        rows.sample(fraction=fraction, seed=0)
-        .select(key.alias("key"), parts)
-        .groupBy("key", "division", "part")
-        .count()
-        .where(F.col("count") > max_rows * fraction)
-        .groupBy("key")
-        .agg(F.max("division").alias("division"), F.max("count").alias("largest"))
-        .orderBy(F.desc("largest"), "key")
-    )
-    return {row.key: row.division for row in crowded.take(MAX_CROWDED_KEYS)}
-
-
-def _shares(facts: DataFrame, keys: list[str]) -> Column | None:
-    """Into how many shares to deal the facts of each key; None if no key needs more than one."""
-    if facts.isStreaming:
-        # A stream cannot be sampled ahead, so every key is dealt out, if less widely.
-        return F.lit(_STREAM_SHARES)
-    key = F.xxhash64(*keys)
-    crowded = crowded_keys(facts, key)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key.isin(*crowded), partitions).otherwise(1) if crowded else None
+    groups = rows.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_group"))
+    crowded = sized_checkpoint(groups.agg((F.count("*") / fraction / max_rows).alias(LOAD)).where(F.col(LOAD) > 1))
+    count = crowded.count()
+    if not count:
+        return None
+    return F.broadcast(crowded) if count <= _MAX_BROADCAST_GROUPS else crowded
+
+
+def with_load(rows: DataFrame, crowded: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add the column `LOAD` from the `crowded_groups` of the same keys."""
+    return rows.withColumn("_group", F.xxhash64(*keys)).join(crowded, "_group", "left").drop("_group")
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join `facts`, in which any key may be hot, to a `table` that has few rows for each key.
 
     Spark broadcasts a table that is within its size threshold, and then no key matters. Beyond that, the facts
-    of each crowded key are dealt out over all shuffle partitions, each with a copy of that key's rows in `table`.
+    of each crowded key are dealt out over as many tasks as they need, each with a copy of that key's rows in `table`.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     is_small = estimated_bytes(table) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    shares = None if is_small else _shares(facts, keys)
-    if shares is None:
+    crowded = None if is_small else crowded_groups(facts, *keys)
+    if crowded is None:
         return facts.join(table, keys, how)
+    shares = F.coalesce(F.ceil(2 * F.col(LOAD)), F.lit(1))
+    like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
     # Unlike a random salt, this one sends a row to the same place when a lost task is run again.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % shares)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted = with_load(facts.withColumn("_part", F.spark_partition_id()), crowded, *keys)
+    salted = salted.withColumn("_salt", F.col("_part") % shares).drop("_part", LOAD)
+    copies = with_load(table, crowded, *like_facts).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(copies.drop(LOAD), [*keys, "_salt"], how).drop("_salt")

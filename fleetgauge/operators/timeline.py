@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import SECONDS_PER_HOUR, period_number
-from fleetgauge.operators.skew import crowded_keys, max_group_rows
+from fleetgauge.operators.skew import LOAD, crowded_groups, max_group_rows, with_load
 from fleetgauge.sources.workspace import checkpoint, staged
 
 Order = Sequence[Column | str]
@@ -20,24 +20,30 @@ Order = Sequence[Column | str]
 READING_ORDER = ("timestamp", "gps_speed", "rpm")
 SLICE = "_slice"
 _MAX_SLICES_PER_SECOND = 1_000_000
+# A crowded period is cut into parts that are expected to fill this share of a task.
+_PART_LOAD = 0.5
 
 
 def with_slices(rows: DataFrame, order: Order = READING_ORDER, seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Add the column `SLICE`, which never falls along a vehicle's `order`. The order starts with a time.
 
-    A slice is one period of `seconds`. Where that is too much for one task, the vehicle is cut at every
-    second instead; where even a second is, as under a stuck clock, that is cut into ranges of `order`.
+    A slice is one period of `seconds`. A period that is too much for one task is cut into as few equal parts as
+    should do, and a part that still is, as under a stuck clock, into ranges of `order`. All other periods stay
+    whole, so a vehicle has one slice for each period and a few more for each task's worth of its rows.
     """
-    vehicle, time = F.col("VehicleID"), order[0]
-    period, second = period_number(time, seconds), F.unix_seconds(time)
-    busy = crowded_keys(rows, vehicle, period, second)
-    if not busy:
+    period = period_number(order[0], seconds)
+    dense = crowded_groups(rows, "VehicleID", period)
+    if dense is None:
         return rows.withColumn(SLICE, period)
-    sliced = rows.withColumn(SLICE, F.when(vehicle.isin(*busy), second).otherwise(period))
-    stuck = [key for key, within_a_second in busy.items() if within_a_second]
-    if not stuck:
+    second = F.unix_seconds(order[0])
+    part_seconds = F.coalesce(F.ceil(seconds * _PART_LOAD / F.col(LOAD)), F.lit(seconds))
+    part_start = second - F.pmod(second, seconds) % part_seconds
+    sliced = with_load(rows, dense, "VehicleID", period).withColumn(SLICE, part_start * _MAX_SLICES_PER_SECOND).drop(LOAD)
+    bursts = crowded_groups(sliced, "VehicleID", SLICE)
+    if bursts is None:
         return sliced
-    return sliced.where(~vehicle.isin(stuck)).unionByName(_cut_into_ranges(sliced.where(vehicle.isin(stuck)), order))
+    marked, in_burst = with_load(sliced, bursts, "VehicleID", SLICE), F.col(LOAD).isNotNull()
+    return marked.where(~in_burst).drop(LOAD).unionByName(_cut_into_ranges(marked.where(in_burst).drop(LOAD), order))
 
 
 def _cut_into_ranges(sliced: DataFrame, order: Order) -> DataFrame:
@@ -48,7 +54,7 @@ def _cut_into_ranges(sliced: DataFrame, order: Order) -> DataFrame:
     with staged(sliced.withColumn("_row", F.monotonically_increasing_id())) as numbered:
         parts = min(1 + 2 * numbered.count() // max_group_rows(sliced), _MAX_SLICES_PER_SECOND)
         ranges = numbered.repartitionByRange(parts, "VehicleID", *order, "_row").drop("_row")
-        return checkpoint(ranges.withColumn(SLICE, F.col(SLICE) * _MAX_SLICES_PER_SECOND + F.spark_partition_id()))
+        return checkpoint(ranges.withColumn(SLICE, F.col(SLICE) + F.spark_partition_id()))
 
 
 def within_slice(order: Order = READING_ORDER) -> WindowSpec:
@@ -56,7 +62,7 @@ def within_slice(order: Order = READING_ORDER) -> WindowSpec:
 
 
 def across_slices(*tiebreak: str) -> WindowSpec:
-    """A window for tables with a fixed number of rows for each slice, which the calendar bounds."""
+    """A window for tables with a fixed number of rows for each slice, of which `with_slices` makes few."""
     return Window.partitionBy("VehicleID").orderBy(SLICE, *tiebreak)
 
 
@@ -122,19 +128,22 @@ def slice_totals(
 
 
 def with_running_max(rows: DataFrame, values: Mapping[str, Column], order: Order = READING_ORDER) -> DataFrame:
-    """Add, for each of `values`, its greatest non-null value over the vehicle's earlier rows."""
-    sliced = with_slices(rows, order)
-    earlier_rows = within_slice(order).rowsBetween(Window.unboundedPreceding, -1)
+    """Add, for each of `values`, its greatest non-null value over the vehicle's earlier rows.
+
+    The last row of each slice hands its maxima on to later slices. Both uses of the slices read one shuffle, as
+    long as they filter alike and need the same columns; ordering by all columns sees to the latter.
+    """
+    sliced = with_slices(rows, order).where(F.col("VehicleID").isNotNull() & F.col(SLICE).isNotNull())
+    window = within_slice([*order, *(name for name in rows.columns if name not in ("VehicleID", *map(str, order)))])
+    earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = across_slices().rowsBetween(Window.unboundedPreceding, -1)
+    running = {name: F.max(value).over(earlier_rows) for name, value in values.items()}
     carried = {name: f"_carried_{name}" for name in values}
-    inherited = (
-        sliced.groupBy("VehicleID", SLICE)
-        .agg(*[F.max(value).alias(carried[name]) for name, value in values.items()])
-        .withColumns({name: F.max(name).over(earlier_slices) for name in carried.values()})
-    )
+    handed_on = [F.max(F.greatest(name, value)).over(earlier_slices).alias(carried[name]) for name, value in values.items()]
+    closers = sliced.withColumns({**running, "_closes": F.lead(SLICE).over(window).isNull()}).where("_closes")
     return (
-        sliced.withColumns({name: F.max(value).over(earlier_rows) for name, value in values.items()})
-        .join(inherited, ["VehicleID", SLICE], "left")
+        sliced.withColumns(running)
+        .join(closers.select("VehicleID", SLICE, *handed_on), ["VehicleID", SLICE], "left")
         .withColumns({name: F.greatest(name, carried[name]) for name in values})
         .drop(SLICE, *carried.values())
     )

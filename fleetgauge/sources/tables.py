@@ -1,5 +1,6 @@
 """Parquet tables."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from fleetgauge.sources import files
 
 _SMALL_TABLE_BYTES = 16 * 2**20
 _MAX_SMALL_TABLE_TASKS = 32
+_MAX_FOOTERS_READ = 64
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +27,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def row_bound(rows: DataFrame) -> float:
+    """A number of rows that `rows` surely stays within, found without a job; infinite if none is known.
+
+    Bytes bound nothing, as repeated rows compress to almost none. A few Parquet files do state their rows, though.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.maxRows().isDefined():
+        return plan.maxRows().get()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_parquet = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    if not is_parquet or len(paths := rows._jdf.inputFiles()) > _MAX_FOOTERS_READ:
+        return math.inf
+    return sum(files.parquet_rows(rows.sparkSession, path) for path in paths)
+
+
 def _small_table_tasks(rows: DataFrame) -> int | None:
     """Among how many tasks to share a table that Spark would leave to one or two; None for a larger table."""
     if estimated_bytes(rows) > _SMALL_TABLE_BYTES:
@@ -51,6 +69,12 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*literals)))
 
 
+def read_through(rows: DataFrame) -> DataFrame:
+    """Read every value of `rows` without keeping any, so that a source that fails does so now."""
+    rows.write.format("noop").mode("append").save()
+    return rows
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The given columns of a table that may not have been written yet."""
     if not files.exists(spark, path):
