@@ -15,8 +15,10 @@ from fleetgauge.functions.numbers import indicator, totals
 from fleetgauge.functions.safety import MPS_PER_KMH, acceleration_over, raises, step_acceleration, tally
 from fleetgauge.functions.times import SECONDS_PER_DAY, midnight, seconds_between, utc_date
 from fleetgauge.operators.events import safety_daily
+from fleetgauge.operators.skew import lookup
 from fleetgauge.operators.timeline import READING_ORDER, SLICE, slice_totals, with_slices
 from fleetgauge.rules import DEFAULT_LIMITS, HARSH_ACCEL, HARSH_BRAKE, Limits
+from fleetgauge.sources.workspace import sized_checkpoint
 
 LINKED_DAYS = schemas.columns(
     schemas.SAFETY_DAILY,
@@ -64,26 +66,23 @@ def relink(days: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return days.withColumn("step", step).withColumns(revised).drop("step")
 
 
-def only_adjacent_days_matter(days: DataFrame, readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> bool:
-    """Whether all speeds are too low for a step that spans a whole day to be harsh.
-
-    Only a corrupt speed is not, so Parquet's statistics normally answer this without a row being read.
-    """
-    bound = min(limits.harsh_accel, -limits.harsh_brake) * SECONDS_PER_DAY / MPS_PER_KMH
-    stored = days.where((F.col("First_Speed") > bound) | (F.col("Last_Speed") > bound))
-    arriving = readings.where(F.col("gps_speed") > bound)
-    return stored.select("VehicleID").union(arriving.select("VehicleID")).count() == 0
+def absurd_speed(limits: Limits = DEFAULT_LIMITS) -> float:
+    """Up to this speed, which only a corrupt reading exceeds, a step that spans a whole day cannot be harsh."""
+    return min(limits.harsh_accel, -limits.harsh_brake) * SECONDS_PER_DAY / MPS_PER_KMH
 
 
 def safety_daily_between(readings: DataFrame, first: date, last: date, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """`safety_daily` for a range of dates. Of all earlier readings, only each vehicle's last is shuffled."""
-    time = F.col("timestamp")
-    inside = readings.where((time >= midnight(first)) & (time < midnight(last + timedelta(1))))
-    predecessors = (
-        readings.where(time < midnight(first))
-        .groupBy("VehicleID")
-        .agg(F.max(F.struct(*READING_ORDER)).alias("reading"))
-        .select("VehicleID", "reading.*")
-    )
-    days = safety_daily(inside.unionByName(predecessors, allowMissingColumns=True), limits)
-    return days.where(F.col("Date") >= first)
+    """`safety_daily` for a range of dates, from the readings of those dates and the day before.
+
+    Older readings matter only to vehicles with an `absurd_speed`, of which Parquet's statistics normally show,
+    without a row being read, that there are none.
+    """
+    time, eve = F.col("timestamp"), midnight(first - timedelta(1))
+    so_far = readings.where(time < midnight(last + timedelta(1)))
+    needed = so_far.where(time >= eve)
+    suspects = so_far.where(F.col("gps_speed") > absurd_speed(limits)).select("VehicleID")
+    if not suspects.isEmpty():
+        older = lookup(readings.where(time < eve), sized_checkpoint(suspects.distinct()), ["VehicleID"], "left_semi")
+        latest = older.groupBy("VehicleID").agg(F.max(F.struct(*READING_ORDER)).alias("reading"))
+        needed = needed.unionByName(latest.select("VehicleID", "reading.*"), allowMissingColumns=True)
+    return safety_daily(needed, limits).where(F.col("Date") >= first)

@@ -99,8 +99,15 @@ def class_limit_scores(
 def class_limit_alerts(
     readings: DataFrame, vehicles: DataFrame, classes: DataFrame, defaults: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """One row for each reading and each speed or rpm limit of its vehicle's class that it breaks."""
-    limits = class_limits(defaults)
+    """One row for each reading and each speed or rpm limit of its vehicle's class that it breaks.
+
+    Only readings above the lowest limit of any class are joined, and only to their own vehicles' entries.
+    """
+    limits, watched = class_limits(defaults), (OVERSPEED, HIGH_RPM)
+    lowest = [F.least(F.min(limits.of(event)), F.lit(defaults.of(event))).alias(event.name) for event in watched]
+    strictest = Limits(**classes.agg(*lowest).first().asDict())
+    suspects = readings.where(raises(OVERSPEED, strictest) | raises(HIGH_RPM, strictest))
+    entries = vehicles.join(suspects.select("VehicleID").distinct(), "VehicleID", "left_semi")
 
     def breach(event: Event) -> Column:
         return F.struct(
@@ -110,8 +117,8 @@ def class_limit_alerts(
             limits.of(event).alias("Limit_Value"),
         )
 
-    breaches = F.inline(F.array(breach(OVERSPEED), breach(HIGH_RPM)))
-    checked = with_class_details(readings, vehicles, classes).select("VehicleID", "fleet_id", "timestamp", breaches)
+    breaches = F.inline(F.array(*map(breach, watched)))
+    checked = with_class_details(suspects, entries, classes).select("VehicleID", "fleet_id", "timestamp", breaches)
     return checked.where("broken").drop("broken")
 
 

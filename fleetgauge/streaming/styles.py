@@ -28,22 +28,29 @@ class _Memory:
     epoch_seconds: int
 
 
+def _last_arrival(readings: DataFrame) -> int | None:
+    return readings.agg(F.max(F.unix_seconds("received_at"))).first()[0]
+
+
 @dataclass(frozen=True)
 class DriftingStylesTable(LiveTable):
     """Readings labelled by streaming k-means. Batches are numbered 0, 1, 2 and so on, as a stream's are.
 
-    Each batch pulls every centre towards the mean of the readings nearest to it, while the pull of older
-    readings halves every `half_life_days`. Clusters keep their numbers as they move. Until a model rests on
-    `warm_up_readings`, each batch fits a new one, and a batch too small to fit any stays unlabelled.
+    Each batch pulls every centre towards the mean of the readings nearest to it, and the scaling towards its own,
+    while the pull of older readings halves every `half_life_days`. Clusters keep their numbers as they move.
+    The first readings wait, without a label, until there are `k` different ones to place the centres on.
     """
 
     k: int = STYLES
     half_life_days: float = 7.0
-    warm_up_readings: int = 100
 
     @property
     def _labelled(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/data", _LABELLED)
+        return AppendTable(self.spark, self.root, _LABELLED)
+
+    @property
+    def _waiting(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.root}/waiting", schemas.READINGS)
 
     def _memory_path(self, batch_id: int) -> str:
         return f"{self.root}/models/{batch_id}.json"
@@ -52,34 +59,45 @@ class DriftingStylesTable(LiveTable):
         content = files.read_json(self.spark, self._memory_path(batch_id))
         return _Memory(**content | {"model": ClusterModel.from_dict(content["model"])}) if content else None
 
-    def _learn(self, memory: _Memory | None, readings: DataFrame) -> _Memory | None:
-        count, now = readings.agg(F.count("*"), F.max(F.unix_seconds("received_at"))).first()
-        warm = memory and memory.model.scaling.rows >= self.warm_up_readings and len(memory.weights) == self.k
-        if not warm and count >= self.k:
-            fit = fit_kmeans(readings, fit_scaling(readings, FEATURES), [self.k])[0]
-            return _Memory(fit.model, [cluster.size for cluster in fit.clusters], now)
-        if memory is None or not count:
+    def _seed(self, readings: DataFrame) -> _Memory | None:
+        if readings.select(*FEATURES).distinct().limit(self.k).count() < self.k:
+            return None
+        fit = fit_kmeans(readings, fit_scaling(readings, FEATURES), [self.k])[0]
+        return _Memory(fit.model, [cluster.size for cluster in fit.clusters], _last_arrival(readings))
+
+    def _update(self, memory: _Memory, readings: DataFrame) -> _Memory:
+        arrived = fit_scaling(readings, FEATURES)
+        if not arrived.rows:
             return memory
-        fit = measure(readings, [memory.model])[0]
-        now = max(now, memory.epoch_seconds)
+        now = max(_last_arrival(readings), memory.epoch_seconds)
         half_lives = (now - memory.epoch_seconds) / SECONDS_PER_DAY / self.half_life_days
+        faded = np.array(memory.weights) * 0.5**half_lives
+        model = replace(memory.model, scaling=memory.model.scaling.blended(arrived, faded.sum()))
+        fit = measure(readings, [model])[0]
         sizes = np.array([cluster.size for cluster in fit.clusters], dtype=float)
-        weights = np.array(memory.weights) * 0.5**half_lives + sizes
-        pull = np.divide(sizes, weights, out=np.zeros_like(sizes), where=sizes > 0)[:, None]
-        centres = (1 - pull) * memory.model.centres + pull * fit.means
-        return _Memory(replace(memory.model, centres=centres.tolist()), weights.tolist(), now)
+        pull = np.divide(sizes, faded + sizes, out=np.zeros_like(sizes), where=sizes > 0)[:, None]
+        centres = (1 - pull) * model.centres + pull * fit.means
+        return _Memory(replace(model, centres=centres.tolist()), (faded + sizes).tolist(), now)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readings = valid_readings(batch, "received_at")
-        memory = self._learn(self._recall(batch_id - 1), readings)
+        if memory := self._recall(batch_id - 1):
+            memory = self._update(memory, readings)
+        else:
+            self._waiting.add(readings, batch_id)
+            readings = self._waiting.read()
+            memory = self._seed(readings)
         if memory:
             stamps = {"Model_Version": F.lit(batch_id), "Date": utc_date("received_at")}
-            self._labelled.append(apply_styles(readings, memory.model).withColumns(stamps), batch_id)
+            self._labelled.add(apply_styles(readings, memory.model).withColumns(stamps), batch_id)
         files.write_json(self.spark, self._memory_path(batch_id), asdict(memory) if memory else {})
 
     def read(self) -> DataFrame:
-        return self._labelled.read().drop("Date")
+        labelled = self._labelled.read().drop("Date")
+        if self._labelled.last_commit().version:
+            return labelled
+        return labelled.unionByName(self._waiting.read().drop("received_at"), allowMissingColumns=True)
 
     def centre_history(self) -> DataFrame:
-        """Where each centre stood after each batch, and how many of that batch's readings it took."""
+        """Where each centre stood after each batch, and how many readings it took then."""
         return self.read().groupBy("Model_Version", "Cluster", *CENTRE.names).agg(F.count("*").alias("Records"))

@@ -12,7 +12,7 @@ from fleetgauge.rules import DEFAULT_LIMITS, INSTANT_EVENTS, ON_TIME_SECONDS, OV
 from fleetgauge.schemas import DATE, DOUBLE, LONG, TEXT, TIME
 from fleetgauge.session import configured
 from fleetgauge.sources.incremental import MergeTable
-from fleetgauge.sources.tables import read_or_empty
+from fleetgauge.sources.tables import read_or_empty, read_through
 from fleetgauge.sources.workspace import cached
 from fleetgauge.streaming.job import StreamJob
 
@@ -70,13 +70,13 @@ class EventWindowStream(StreamJob):
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         if self._windows.has_applied(batch_id):
             # Spark commits the state of a repeated batch only if all of its rows are consumed.
-            changed.write.format("noop").mode("append").save()
+            read_through(changed)
             return
         with cached(changed):
             self._windows.upsert(changed, batch_id, ["Window_Start"])
 
     def read(self) -> DataFrame:
-        return self._windows.read().drop("Date")
+        return self._windows.stored().drop("Date")
 
 
 class TripStream(StreamJob):

@@ -4,16 +4,25 @@ import random
 from contextlib import contextmanager
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge import schemas
+from fleetgauge.functions.numbers import totals
 from fleetgauge.jobs import backfill
-from fleetgauge.jobs.incremental import DailySummaryTable, RevisedReadingsTable, SafetyDailyTable, SafetyScoreTable
+from fleetgauge.jobs.incremental import (
+    DailySummaryTable,
+    RevisedReadingsTable,
+    SafetyDailyTable,
+    SafetyScoreTable,
+    VehicleStatusTable,
+)
 from fleetgauge.operators.cleaning import valid_readings
 from fleetgauge.operators.events import safety_daily
 from fleetgauge.operators.scoring import safety_summary
 from fleetgauge.operators.summaries import daily_summary
 from fleetgauge.sources import files, incremental
+from fleetgauge.streaming.alerts import HarshAlertTable
 from tests.support import assert_same_table, at, data_files, rows_of
 from tests.tables import awkward_readings
 
@@ -55,9 +64,9 @@ def test_any_split_into_batches_gives_the_result_of_all_readings(spark, table, t
 def test_untouched_dates_keep_their_files(spark, batch, tmp_path, kind):
     live = kind(spark, str(tmp_path))
     live.apply(batch({0: 10, DAY: 10, DAY + 60: 10, 2 * DAY: 10}), 1)
-    before = data_files(tmp_path / "data")
+    before = data_files(tmp_path / "slots")
     live.apply(batch({DAY + 30: 20}), 2)
-    assert {name.split("/")[0] for name in before ^ data_files(tmp_path / "data")} == {"Date=2024-03-16"}
+    assert {name.split("/")[0] for name in before ^ data_files(tmp_path / "slots")} == {"Date=2024-03-16"}
 
 
 def test_a_late_reading_revises_the_next_day(spark, batch, tmp_path):
@@ -72,11 +81,11 @@ def test_a_late_reading_revises_the_next_day(spark, batch, tmp_path):
 def test_a_harsh_step_at_midnight_survives_batches_for_nearby_dates(spark, batch, tmp_path):
     live = SafetyDailyTable(spark, str(tmp_path))
     live.apply(batch({-1: 90, 1: 10}), 1)
-    before = data_files(tmp_path / "data")
+    before = data_files(tmp_path / "slots")
     live.apply(batch({-5 * DAY: 10, 1.5 * DAY: 10}), 2)
     live.apply(batch({-1.5 * DAY: 10}), 3)
     assert [count for _, count in rows_of(live.read(), "Date", "Harsh_Brake_Count")] == [0, 0, 0, 1, 0]
-    assert before <= data_files(tmp_path / "data")
+    assert before <= data_files(tmp_path / "slots")
 
 
 def test_an_older_message_never_replaces_a_newer_one(spark, batch, tmp_path):
@@ -87,6 +96,37 @@ def test_an_older_message_never_replaces_a_newer_one(spark, batch, tmp_path):
     assert [speed for _, speed in rows_of(live.read(), "timestamp", "gps_speed")] == [10, 20, 21, 30]
 
 
+@pytest.mark.parametrize("kind", [RevisedReadingsTable, VehicleStatusTable, SafetyScoreTable, HarshAlertTable])
+def test_a_small_batch_into_a_large_table_writes_few_rows(spark, table, batch, tmp_path, kind):
+    live = kind(spark, str(tmp_path))
+    live.apply(table([(vehicle, at(0), 90, 900, at(0)) for vehicle in ["A", *map(str, range(999))]], schemas.READINGS), 0)
+    before = data_files(tmp_path)
+    live.apply(batch({1: 10}, received=1), 1)
+    assert 1 <= sum(pq.read_metadata(tmp_path / name).num_rows for name in data_files(tmp_path) - before) <= 3
+
+
+@pytest.mark.parametrize("key", [["VehicleID"], ["VehicleID", "Date"]], ids=["undated", "by date"])
+def test_appended_batches_are_compacted(spark, table, tmp_path, key):
+    schema = schemas.columns([schemas.VEHICLE_DAY[name] for name in key], Records=schemas.LONG)
+    sums = incremental.AppendTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy(key).agg(*totals("Records")), 2)
+    in_use = []
+    for number in range(6):
+        sums.add(table([(*("A", date(2024, 3, 15))[: len(key)], 2**number)], schema), number)
+        in_use.append([records for (records,) in rows_of(sums.stored(), "Records")])
+    assert in_use == [[1], [3], [3, 4], [15], [15, 16], [15, 48]]
+
+
+def test_a_half_written_commit_leaves_the_table_as_it_was(spark, batch, tmp_path):
+    live = DailySummaryTable(spark, str(tmp_path))
+    live.apply(batch({1: 10}), 1)
+    live.apply(batch({2: 20}), 2)
+    (tmp_path / ".commit-0.json.crc").unlink()
+    (tmp_path / "commit-0.json").write_text('{"version": 2')
+    assert rows_of(live.read(), "Records", "Avg_Speed") == [(1, 10.0)]
+    live.apply(batch({2: 20}), 2)
+    assert rows_of(live.read(), "Records", "Avg_Speed") == [(2, 15.0)]
+
+
 @contextmanager
 def interrupted_at(prefix):
     """Expects the block to be cut short by the first write to a path that starts with `prefix`."""
@@ -105,7 +145,7 @@ def interrupted_at(prefix):
         yield
 
 
-@pytest.mark.parametrize("stops_at", ["pending/_batch", "data", "applied/"])
+@pytest.mark.parametrize("stops_at", ["slots", "applied/", "commit-"])
 @pytest.mark.parametrize("next_batches", [(2, 3), (3, 2)])
 def test_an_interrupted_merge_loses_and_doubles_nothing(spark, batch, tmp_path, stops_at, next_batches):
     live = DailySummaryTable(spark, str(tmp_path))
@@ -120,7 +160,7 @@ def test_an_interrupted_merge_loses_and_doubles_nothing(spark, batch, tmp_path,
 def test_scores_stay_in_step_with_their_days_after_an_interruption(spark, batch, tmp_path):
     live = SafetyScoreTable(spark, str(tmp_path))
     live.apply(batch({0: 70, 4: 10}), 1)
-    with interrupted_at(f"{tmp_path}/daily/pending/_batch"):
+    with interrupted_at(f"{tmp_path}/daily/commit-"):
         live.apply(batch({2: 40}), 2)
     with pytest.raises(ValueError, match="Batch 2 was interrupted"):
         live.apply(batch({9: 10}), 3)
@@ -139,3 +179,10 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, batch, tmp_path):
     stored = rows_of(backfill.read_safety_daily(spark, path), "Date", "OverSpeed_Count", "Harsh_Brake_Count", "Records")
     assert [(day.day, *counts) for day, *counts in stored] == [(14, 0, 0, 1), (15, 0, 1, 1), (17, 0, 0, 1)]
     assert outside <= data_files(path)
+
+
+@pytest.mark.parametrize("speeds", [{-9 * DAY: 1e9, 0: 10}, {-9 * DAY: 10, 0: 1e9}])
+def test_a_backfill_looks_far_back_for_a_vehicle_with_an_absurd_speed(spark, batch, tmp_path, speeds):
+    backfill.backfill_safety_daily(valid_readings(batch(speeds)), str(tmp_path), date(2024, 3, 15), date(2024, 3, 15))
+    day = backfill.read_safety_daily(spark, str(tmp_path)).first()
+    assert day.Harsh_Accel_Count + day.Harsh_Brake_Count == 1

@@ -1,17 +1,21 @@
 """The properties of plans that decide whether they hold up on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.cleaning import valid_readings
+from fleetgauge.operators.late import safety_daily_between
 from fleetgauge.operators.numbering import with_position
-from fleetgauge.operators.skew import MAX_GROUP_ROWS, lookup
+from fleetgauge.operators.registry import class_limit_alerts
+from fleetgauge.operators.skew import MAX_GROUP_ROWS, crowded_groups, lookup
 from fleetgauge.operators.timeline import SLICE, with_slices
 from fleetgauge.plans.catalog import QUERIES
+from fleetgauge.plans.inputs import load_readings
 from fleetgauge.session import configured
-from fleetgauge.sources.tables import load_table
+from fleetgauge.sources.tables import load_table, row_bound, save_table
 from fleetgauge.sources.workspace import new_folder
 from tests.support import rows_of
 
@@ -44,6 +48,24 @@ def test_timelines_are_scanned_and_shuffled_once_and_by_slice(spark, sample_tabl
     assert "Python" not in plan
 
 
+def test_drivers_are_found_in_one_scan_of_readings_and_shifts(spark, sample_tables):
+    assert final_plan(QUERIES["driver_safety_scores"](spark, sample_tables)).count("FileScan") == 2
+
+
+def test_a_backfill_reads_back_only_to_the_day_before(spark, sample_tables):
+    plan = final_plan(safety_daily_between(load_readings(spark, sample_tables), date(2024, 3, 4), date(2024, 3, 10)))
+    assert plan.count("FileScan") == 1
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(timestamp,2024-03-0[23]", plan)
+
+
+def test_class_alerts_filter_before_the_join_and_copy_no_registry(spark, sample_tables):
+    registry = [load_table(spark, sample_tables, name) for name in ("vehicles", "vehicle_classes")]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(class_limit_alerts(load_readings(spark, sample_tables), *registry))
+    assert re.search(r"PushedFilters: \[[^]]*Or\(GreaterThan\(gps_speed", plan)
+    assert "_salt" not in plan
+
+
 def test_filters_reach_the_scan(spark, sample_tables, monkeypatch):
     # A checkpoint would hide the scan from the final plan.
     monkeypatch.setattr("fleetgauge.operators.numbering.checkpoint", lambda rows: rows)
@@ -79,6 +101,33 @@ def test_no_slice_holds_much_of_a_hot_vehicle(spark, seconds, speed):
     assert max(sizes) <= 2000
 
 
+@pytest.mark.parametrize("burst", ["id / 10", "0"], ids=["dense hour", "stuck second"])
+def test_a_burst_leaves_the_rest_of_its_vehicle_in_hours(spark, burst):
+    seconds = f"if(id < 6000, {burst}, id * 5)"
+    readings = spark.range(ROWS).selectExpr(
+        "'hot' AS VehicleID", f"timestamp_seconds({seconds}) AS timestamp", "double(id % 90) AS gps_speed", "900d AS rpm"
+    )
+    with configured(spark, {MAX_GROUP_ROWS: "2000"}):
+        sizes = [row["count"] for row in with_slices(readings).groupBy(SLICE).count().collect()]
+    assert max(sizes) <= 2000
+    # The windows that join slices up see at most two rows for each.
+    assert len(sizes) <= ROWS * 5 / 3600 + 10
+
+
+def test_a_hot_id_is_split_however_well_it_compresses(spark, tmp_path):
+    same = spark.range(ROWS, numPartitions=1).selectExpr(
+        "'hot' AS VehicleID", "timestamp_seconds(0) AS timestamp", "50d AS gps_speed", "900d AS rpm"
+    )
+    readings = valid_readings(save_table(same, str(tmp_path / "with a space")))
+    assert row_bound(readings) == ROWS
+    with configured(spark, {MAX_GROUP_ROWS: "5000"}):
+        assert with_slices(readings).groupBy(SLICE).count().where("count > 5000").isEmpty()
+
+
+def test_every_crowded_key_is_found(spark, crowded):
+    assert crowded_groups(spark.range(ROWS).selectExpr("id % 1200 AS key"), "key").count() == 1200
+
+
 def test_a_hot_join_key_is_dealt_out_when_the_table_is_too_large_to_broadcast(spark, crowded):
     facts = spark.range(ROWS, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     joined = lookup(facts, spark.range(ROWS).selectExpr("id AS key", "-id AS value"), ["key"])

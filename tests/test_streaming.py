@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge import schemas
-from fleetgauge.jobs.incremental import DailySummaryTable, FirstArrivalsTable, VehicleStatusTable
+from fleetgauge.jobs.incremental import DailySummaryTable, FirstArrivalsTable, SafetyScoreTable, VehicleStatusTable
 from fleetgauge.operators.cleaning import valid_readings
+from fleetgauge.operators.scoring import safety_summary
 from fleetgauge.operators.summaries import daily_summary
 from fleetgauge.sources.csv_files import write_csv
 from fleetgauge.sources.tables import load_table
-from fleetgauge.streaming.alerts import ClassLimitAlertStream, HarshAlertTable
+from fleetgauge.streaming.alerts import ClassLimitAlertTable, HarshAlertTable
 from fleetgauge.streaming.ingest import ExportIngestStream
 from fleetgauge.streaming.job import TableStream
 from fleetgauge.streaming.landing import send_heartbeat
@@ -80,6 +81,11 @@ def test_daily_summary(spark, table, root, landing):
     assert_same_table(streamed, daily_summary(valid_readings(table(FEED, schemas.READINGS))))
 
 
+def test_safety_scores(spark, table, root, landing):
+    streamed = feed(TableStream(SafetyScoreTable(spark, root)), landing)
+    assert_same_table(streamed, safety_summary(valid_readings(table(FEED, schemas.READINGS))).drop("Records"))
+
+
 def test_first_arrivals(spark, root, landing, arrivals):
     first = {row[:4]: row for row in reversed(arrivals)}
     assert rows_of(feed(TableStream(FirstArrivalsTable(spark, root)), landing)) == sorted(first.values())
@@ -167,7 +173,8 @@ def test_class_limit_alerts(spark, request, table, root, landing, large_registry
         [("van", at(0), 61, 4001, at(0)), ("odd", at(0), 80, 4000, at(0))],
         [("new", at(-DAY), 81, 900, at(1))] * 2 + [("van", None, 99, 900, at(1))],
     ]
-    assert rows_of(feed(ClassLimitAlertStream(spark, root, vehicles, classes), landing, batches)) == [
+    job = TableStream(ClassLimitAlertTable(spark, root, vehicles, classes))
+    assert rows_of(feed(job, landing, batches)) == [
         *[("new", None, at(-DAY), "overspeed", 81.0, 80.0)] * 2,
         ("van", 7, at(0), "high_rpm", 4001.0, 4000.0),
         ("van", 7, at(0), "overspeed", 61.0, 60.0),
@@ -197,3 +204,15 @@ def test_styles_follow_the_driving_and_keep_their_numbers(spark, root, landing):
         (2, 1, pytest.approx(44), 30),
         (2, 3, pytest.approx(126), 30),
     ]
+
+
+def test_small_batches_are_all_labelled_and_only_nudge_the_styles(spark, table, root):
+    styles = DriftingStylesTable(spark, root)
+    usual = [15, 45, 75, 105] * 15
+    for number, speeds in enumerate([[15, 45, 75], [105, 15, 45], usual, usual, [0, 1, 2, 3]]):
+        styles.apply(table([("A", at(number), speed, 900, at(number)) for speed in speeds], schemas.READINGS), number)
+        if number == 0:
+            assert rows_of(styles.read(), "gps_speed", "Cluster") == [(15, None), (45, None), (75, None)]
+    assert styles.read().where("Cluster IS NOT NULL").count() == styles.read().count() == 130
+    last = styles.centre_history().where("Model_Version = 4")
+    assert rows_of(last, "Cluster", "Centre_Speed", "Records") == [(0, pytest.approx(13.5, abs=0.01), 4)]
