@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMERAL = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
+_INFINITY = r"(?i)\A *+[+-]?inf(inity)? *+\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -22,6 +23,11 @@ def parse_number(text: Column) -> Column:
     return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
+def parse_unbounded(text: Column) -> Column:
+    """`parse_number` for a quantity that may be infinite."""
+    return F.when(text.rlike(_DECIMAL_NUMERAL) | text.rlike(_INFINITY), text.try_cast("double"))
+
+
 def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None))
 

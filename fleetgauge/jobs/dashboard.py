@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.operators import views
 from fleetgauge.sources.reports import (
@@ -15,8 +16,9 @@ from fleetgauge.sources.reports import (
     Report,
     ReportFolder,
 )
-from fleetgauge.sources.store import DocumentStore, StoreError
+from fleetgauge.sources.store import STANDARD_COLLECTIONS, DocumentStore, StoreError
 from fleetgauge.sources.tables import save_table
+from fleetgauge.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,14 @@ class LoadedReports:
         return self.tables[report.name]
 
 
+def _load_stored(store: DocumentStore, folder: ReportFolder, report: Report) -> DataFrame:
+    rows = store.load(folder.spark, report)
+    if report in STANDARD_COLLECTIONS or not rows.isEmpty():
+        return rows
+    log.warning("The store has no %s; reading that report from CSV", report.name)
+    return folder.load(report)
+
+
 def load_reports(
     spark: SparkSession,
     report_dir: str,
@@ -42,20 +52,31 @@ def load_reports(
 ) -> LoadedReports:
     """Load reports from the store if one is given and works, and otherwise from their CSV files.
 
-    The two sources are never mixed. A missing or unreadable file gives an empty table.
+    A report that is uploaded only on request, and was not, comes from its files in any case. A missing or
+    unreadable file gives an empty table.
     """
+    folder = ReportFolder(spark, report_dir)
     if store is not None:
         try:
-            return LoadedReports("store", {report.name: store.load(spark, report) for report in reports})
+            return LoadedReports("store", {report.name: _load_stored(store, folder, report) for report in reports})
         except StoreError as error:
             log.warning("%s; falling back to the CSV reports", error)
-    folder = ReportFolder(spark, report_dir)
     status = folder.status()
     if status is not None and not status.finished:
         log.warning("The latest run in %s is unfinished; it has written only %s", report_dir, status.written)
     return LoadedReports("csv", {report.name: folder.load(report) for report in reports})
 
 
+def cluster_views(driving_clusters: DataFrame) -> dict[str, DataFrame]:
+    """The two views of a clusters report. If it has only speed and rpm, every `Cluster` is null."""
+    if "Cluster" not in driving_clusters.columns:
+        driving_clusters = driving_clusters.withColumn("Cluster", F.lit(None).cast("int"))
+    return {
+        "cluster_preview": views.cluster_preview(driving_clusters),
+        "cluster_scatter": checkpoint(views.cluster_scatter(driving_clusters)),
+    }
+
+
 def build_views(reports: LoadedReports, vehicle: str | None = None) -> dict[str, DataFrame]:
     """Every view by name. The speed trend is that of `vehicle`, by default the first in the list."""
     daily, summary = reports[DAILY_SUMMARY], reports[SAFETY_SUMMARY]
@@ -65,8 +86,7 @@ def build_views(reports: LoadedReports, vehicle: str | None = None) -> dict[str,
         "overview": views.fleet_overview(daily, summary),
         "vehicle_list": views.vehicle_list(daily),
         "speed_trend": views.speed_trend(daily, vehicle),
-        "cluster_preview": views.cluster_preview(reports[DRIVING_CLUSTERS]),
-        "cluster_scatter": views.cluster_scatter(reports[DRIVING_CLUSTERS]),
+        **cluster_views(reports[DRIVING_CLUSTERS]),
         "safety_ranking": views.safety_ranking(summary),
         "top_risky": views.top_risky(summary),
         "event_counts": views.event_counts(summary),

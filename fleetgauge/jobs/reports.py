@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from fleetgauge.models.risk import label_risk
 from fleetgauge.models.styles import driving_clusters, fit_styles
 from fleetgauge.operators import events, summaries, views
-from fleetgauge.operators.cleaning import is_valid, needs_parsing, typed_readings
+from fleetgauge.operators.cleaning import as_one_feed, is_valid, needs_parsing, typed_readings
 from fleetgauge.operators.scoring import with_scores
 from fleetgauge.rules import DEFAULT_LIMITS, DEFAULT_WEIGHTS, Limits, Weights
-from fleetgauge.sources.csv_files import read_text_columns
+from fleetgauge.sources.csv_files import read_text_tables
 from fleetgauge.sources.reports import (
     CORRELATION,
     DAILY_SUMMARY,
@@ -27,7 +27,7 @@ from fleetgauge.sources.reports import (
     ReportFolder,
     RunStatus,
 )
-from fleetgauge.sources.store import DocumentStore, StoreError
+from fleetgauge.sources.store import STANDARD_COLLECTIONS, DocumentStore, StoreError
 from fleetgauge.sources.tables import spread
 from fleetgauge.sources.workspace import checkpoint, staged
 
@@ -96,15 +96,15 @@ class ReportJob:
     output_dir: str
     store: DocumentStore | None = None
     reports: Sequence[Report] = ALL_REPORTS
-    collections: Sequence[Report] = (DAILY_SUMMARY, SAFETY_SUMMARY)
+    collections: Sequence[Report] = STANDARD_COLLECTIONS
     limits: Limits = DEFAULT_LIMITS
     weights: Weights = DEFAULT_WEIGHTS
     iso_times: bool = True
     on_written: Callable[[Report], None] | None = None
 
     def run_csv(self, spark: SparkSession, input_path: str, multiline: bool = False) -> ReportRun:
-        """Run on a CSV file or folder with a header. Fails if it, or a required column, is missing."""
-        return self.run(read_text_columns(spark, input_path, multiline))
+        """Run on a CSV file or folder, each file by its own header. Fails if it, or a required column, is missing."""
+        return self.run(as_one_feed(read_text_tables(spark, input_path, multiline)))
 
     def run(self, feed: DataFrame) -> ReportRun:
         typed = typed_readings(feed, iso_times=self.iso_times)

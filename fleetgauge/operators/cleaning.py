@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import is_finite, nan_to_null, parse_number
+from fleetgauge.functions.numbers import is_finite, nan_to_null, parse_number, parse_unbounded
 from fleetgauge.functions.times import as_instant, parse_timestamp, utc_date
 from fleetgauge.schemas import READING
 
@@ -41,11 +41,28 @@ def resolve_columns(names: Sequence[str]) -> dict[str, int]:
     return positions
 
 
+def as_one_feed(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of tables whose columns differ in order or alias, under the standard names.
+
+    Acceleration is either supplied or derived for a whole feed, so it is kept only if all tables have it.
+    """
+    renamed = []
+    for table in tables:
+        names = {at: column for column, at in resolve_columns(table.columns).items()}
+        unique = [names.get(at, f"_unused_{at}") for at in range(len(table.columns))]
+        renamed.append(table.toDF(*unique).select(*names.values()))
+    feed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), renamed)
+    patchy = [name for name in feed.columns if any(name not in table.columns for table in renamed)]
+    if patchy:
+        log.warning("Only some files of the feed have %s", " and ".join(patchy))
+    return feed.drop("acceleration") if "acceleration" in patchy else feed
+
+
 def _converted(column: str, source: str, kind: str, iso_times: bool) -> Column:
     """The feed's column `source`, of type `kind`, under the standard name and type."""
     value = F.col(source)
     if column == "acceleration":
-        return nan_to_null(value.try_cast("double")).alias(column)
+        return (parse_unbounded(value) if kind == "string" else nan_to_null(value.try_cast("double"))).alias(column)
     wanted = READING[column].dataType.simpleString()
     if kind == wanted:
         # Even an alias that changes nothing can keep Spark from reusing a shuffle.

@@ -102,9 +102,17 @@ def risk_distribution(labelled: DataFrame) -> DataFrame:
 
 
 def cluster_preview(driving_clusters: DataFrame, count: int = 200) -> DataFrame:
-    """The first readings by vehicle and time, with their cluster, numbered from 0."""
-    first = driving_clusters.orderBy(*READING.names).limit(count)
-    return with_position(first, *READING.names).select("Position", *READING.names, "Cluster")
+    """The first readings with their cluster, numbered from 0.
+
+    They go by vehicle and time. A report without those columns has to come straight from its files, and goes by
+    their names and lines.
+    """
+    shown = order = _present(driving_clusters, tuple(READING.names))
+    if shown != READING.names:
+        as_stored = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+        driving_clusters, order = driving_clusters.withColumn("_stored", as_stored), ["_stored"]
+    first = driving_clusters.orderBy(*order).limit(count)
+    return with_position(first, *order).select("Position", *shown, "Cluster")
 
 
 def cluster_scatter(driving_clusters: DataFrame) -> DataFrame:

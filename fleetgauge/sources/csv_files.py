@@ -1,9 +1,12 @@
 """CSV files with a header, quoted as RFC 4180 describes. Every value survives a round trip unchanged."""
 
 import csv
-from collections import Counter
+import re
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
@@ -21,8 +24,8 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
-# Unicode non-characters. With these as the text for null, a blank field is null but a quoted one is empty.
-_NO_TEXT = "\uffff\ufffe"
+# With a text for null that no file holds, a blank field is null but a quoted one is empty.
+_NO_TEXT = uuid.uuid4().hex
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -42,19 +45,26 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([first.value])) if first else []
 
 
-def read_text_columns(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """A CSV file or folder with every column as text, under the names in its header.
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The paths of the files under `path`, by their first line that is not blank. Only first splits are read."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("line"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    return {header: [re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri)) for uri in uris] for header, uris in sorted(groups)}
 
-    `multiline` allows line breaks inside quoted fields, at the price of one task for each file. A file
-    whose header differs from the others' fails the read. Names that differ only in case, which Spark
-    refuses, are read by position and restored afterwards.
+
+def read_text_tables(spark: SparkSession, path: str, multiline: bool = False) -> list[DataFrame]:
+    """A CSV file or folder as one table for each header that occurs, with every column as text under its name.
+
+    `multiline` allows line breaks inside quoted fields, at the price of one task for each file. Names may be
+    empty, repeated or differ only in case, which Spark would refuse, so they are put on after reading.
     """
-    header = read_header(spark, path)
-    if not header:
+    tables = []
+    for line, paths in _files_by_header(spark, path).items():
+        header = next(csv.reader([line]))
+        schema = schemas.columns(**{f"_c{at}": schemas.TEXT for at in range(len(header))})
+        tables.append(spark.read.schema(schema).options(**DIALECT, multiLine=multiline).csv(paths).toDF(*header))
+    if not tables:
         raise ValueError(f"{path} has no CSV header")
-    uses = Counter(name.lower() for name in header)
-    names = [name if name and uses[name.lower()] == 1 else f"_c{at}" for at, name in enumerate(header)]
-    schema = schemas.columns(**dict.fromkeys(names, schemas.TEXT))
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=multiline, enforceSchema=names != header)
-    rows = reader.csv(path)
-    return rows.toDF(*header, *rows.columns[len(header) :])
+    return tables

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from fleetgauge import schemas
 from fleetgauge.sources import files
 from fleetgauge.sources.csv_files import read_csv, read_header, write_csv
-from fleetgauge.sources.tables import empty_table
+from fleetgauge.sources.tables import empty_table, read_through
 from fleetgauge.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -29,11 +29,15 @@ class Report:
     key: tuple[str, ...] = ()
     essential: tuple[str, ...] = ()
 
+    def snapshot(self, rows: DataFrame) -> DataFrame:
+        """`rows`, safe from a later run. A report without a key has a row for each reading and is not copied."""
+        return checkpoint(rows) if self.key else rows
+
 
 DAILY_SUMMARY = Report("daily_summary", schemas.DAILY_SUMMARY, ("VehicleID", "Date"), ("Avg_Speed", "Max_Speed"))
 SAFETY_DAILY = Report("safety_daily", schemas.SAFETY_DAILY, ("VehicleID", "Date"))
 SAFETY_SUMMARY = Report("safety_summary", schemas.SAFETY_SUMMARY, ("VehicleID",), ("Safety_Score",))
-DRIVING_CLUSTERS = Report("driving_clusters", schemas.DRIVING_CLUSTERS, (), tuple(schemas.DRIVING_CLUSTERS.names))
+DRIVING_CLUSTERS = Report("driving_clusters", schemas.DRIVING_CLUSTERS, (), ("gps_speed", "rpm"))
 CORRELATION = Report("correlation", schemas.CORRELATION, ("var_x", "var_y"))
 SPEED_TRENDS = Report("speed_trends", schemas.SPEED_TRENDS, ("VehicleID", "Date"))
 
@@ -77,18 +81,26 @@ class ReportFolder:
         return read_csv(self.spark, self.path(report), StructType(fields))
 
     def load(self, report: Report) -> DataFrame:
-        """A snapshot of a report with whichever columns it has; empty if it is missing or unreadable."""
+        """A snapshot of a report with whichever columns it has; empty if it is missing or unreadable.
+
+        Only a fault in the report's own files makes it unreadable. Any other failure is raised.
+        """
         path = self.path(report)
         if not files.exists(self.spark, path):
-            log.warning("Report %s is missing", path)
-            return empty_table(self.spark, report.schema)
+            return self._empty(report, "is missing")
         try:
             header = read_header(self.spark, path)
-            if {*report.key, *report.essential} <= set(header):
-                return checkpoint(self.read(report, header))
-            log.warning("Report %s is unreadable: its header is %s", path, header)
+            if not {*report.key, *report.essential} <= set(header) or len(set(map(str.lower, header))) < len(header):
+                return self._empty(report, f"is unreadable: its header is {header}")
+            rows = read_through(self.read(report, header))
         except SPARK_ERRORS as error:
-            log.warning("Report %s is unreadable: %s", path, error)
+            if "[FAILED_READ_FILE" not in str(error):
+                raise
+            return self._empty(report, f"is unreadable: {error}")
+        return report.snapshot(rows)
+
+    def _empty(self, report: Report, why: str) -> DataFrame:
+        log.warning("Report %s %s", self.path(report), why)
         return empty_table(self.spark, report.schema)
 
     @property

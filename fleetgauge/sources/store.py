@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.sources import files
-from fleetgauge.sources.reports import SPARK_ERRORS, Report
-from fleetgauge.sources.tables import empty_table
+from fleetgauge.sources.reports import DAILY_SUMMARY, SAFETY_SUMMARY, SPARK_ERRORS, Report
+from fleetgauge.sources.tables import empty_table, read_through
 from fleetgauge.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+# What every upload includes. A store holds other reports only on request.
+STANDARD_COLLECTIONS = (DAILY_SUMMARY, SAFETY_SUMMARY)
+
 
 class StoreError(RuntimeError):
     """The store could not be reached, read or written."""
@@ -53,9 +56,10 @@ class DocumentStore(ABC):
     def load(self, spark: SparkSession, report: Report) -> DataFrame:
         """A snapshot of a collection. A store that fails does so here, not halfway through a later job."""
         try:
-            return checkpoint(self.read(spark, report))
+            rows = read_through(self.read(spark, report))
         except SPARK_ERRORS as error:
             raise StoreError(f"Could not read {report.name} from {self}") from error
+        return report.snapshot(rows)
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,8 @@ import pytest
 
 from fleetgauge import schemas
 from fleetgauge.jobs import ingest
-from fleetgauge.operators.cleaning import MissingColumnsError, ingest_counts, valid_readings
-from fleetgauge.sources.csv_files import read_csv, read_text_columns, write_csv
-from fleetgauge.sources.reports import SPARK_ERRORS
+from fleetgauge.operators.cleaning import MissingColumnsError, as_one_feed, ingest_counts, valid_readings
+from fleetgauge.sources.csv_files import read_csv, read_text_tables, write_csv
 from fleetgauge.sources.tables import load_table
 from tests.support import assert_same_table, at, rows_of
 from tests.tables import IDS
@@ -19,7 +18,7 @@ from tests.tables import IDS
 def csv_feed(spark, tmp_path):
     def read(text, multiline=False):
         (tmp_path / "feed.csv").write_text(text)
-        return read_text_columns(spark, str(tmp_path / "feed.csv"), multiline)
+        return as_one_feed(read_text_tables(spark, str(tmp_path / "feed.csv"), multiline))
 
     return read
 
@@ -50,11 +49,25 @@ def test_a_feed_without_times_warns_and_has_no_valid_rows(csv_feed, caplog):
     assert "no timeStamp or timestamp column" in caplog.text
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("VehicleID,timestamp,gps_speed,rpm\nA,15-03-2024,1,900")
-    (tmp_path / "b.csv").write_text("VehicleID,timestamp,rpm,gps_speed\nA,15-03-2024,900,1")
-    with pytest.raises(SPARK_ERRORS):
-        valid_readings(read_text_columns(spark, str(tmp_path))).collect()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    contents = [
+        "VehicleID,timestamp,gps_speed,rpm\nA,15-03-2024,50,2000",
+        "\nrpm,gps_speed,timeStamp,deviceID,acceleration\n2000,50,15-03-2024,A,9",
+        "VehicleID,timeStamp,timestamp,gps_speed,rpm\nA,15-03-2024,x,50,2000",
+        "VehicleID,timestamp,timeStamp,rpm,gps_speed\nA,x,15-03-2024,2000,50",
+        "",
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"100% [{number}].csv").write_text(content)
+    feed = as_one_feed(read_text_tables(spark, str(tmp_path)))
+    assert rows_of(valid_readings(feed)) == [("A", at(0), 50.0, 2000.0)] * 4
+
+
+def test_acceleration_text_is_a_numeral_or_an_infinity(csv_feed):
+    texts = ["5d", "0x1p3", "NaN", " -2.5e0 ", "Infinity", "-Infinity"]
+    lines = [f"A,15-03-2024,{speed},900,{text}" for speed, text in enumerate(texts)]
+    readings = valid_readings(csv_feed("\n".join(["VehicleID,timestamp,gps_speed,rpm,acceleration", *lines])))
+    assert [row[-1] for row in rows_of(readings)] == [None, None, None, -2.5, math.inf, -math.inf]
 
 
 @pytest.mark.parametrize(("kind", "time"), [("timestamp_ntz", datetime(2024, 3, 15)), ("date", date(2024, 3, 15))])
@@ -84,6 +97,7 @@ def test_a_row_counts_under_its_first_fault(table):
 
 def test_every_value_survives_a_csv_round_trip(spark, table, tmp_path):
     ids = [*IDS, None, "", '""', "null", "cr\rlf\r\n", "\ttab", "VehicleID", "\ufeffA", "nul\0", "x" * 30_000]
+    ids.append("\uffff\ufffe")
     numbers = [0.1 + 0.2, 1e-320, 1e308, math.nan, math.inf, -math.inf, None]
     rows = table([(vehicle, at(-1e10 + 0.000002), number, -1.0) for vehicle in ids for number in numbers])
     write_csv(rows, str(tmp_path))
@@ -116,6 +130,15 @@ def test_malformed_counter_messages_are_quarantined(table, tmp_path):
     assert rows_of(stored.quarantined()) == [(2, "[]", "Not_An_Object"), (3, None, "Not_An_Object")]
 
 
+def test_a_strange_id_spoils_no_count_and_trailing_json_is_malformed(table, tmp_path):
+    bodies = [
+        '{"VehicleID":{"x":{"a":1,"a":2},"Idle_Count":7,"VehicleID":"inner"},"Total_Records":3}',
+        '{"VehicleID":"A","Idle_Count":1}],[{"x":2}',
+    ]
+    stored = ingest.ingest_counters(table(list(enumerate(bodies)), schemas.COUNTER_DOCS), str(tmp_path))
+    assert rows_of(stored.valid(), "message_id", "VehicleID", "Idle_Count", "Total_Records") == [(0, None, None, 3)]
+
+
 def test_upload_ingest_lists_files_and_counts_rows(spark, awkward_tables, tmp_path):
     result = ingest.ingest_uploads(load_table(spark, awkward_tables, "csv_uploads"), str(tmp_path))
     assert (result.loaded_rows, result.cleaned_rows) == (7, 4)

@@ -5,13 +5,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fleetgauge import Limits
-from fleetgauge.jobs.dashboard import DASHBOARD_REPORTS, load_reports, refresh_dashboard
+from fleetgauge.jobs.dashboard import DASHBOARD_REPORTS, cluster_views, load_reports, refresh_dashboard
 from fleetgauge.jobs.reports import ALL_REPORTS, SUMMARY_REPORTS, ReportJob
 from fleetgauge.operators.summaries import daily_summary
 from fleetgauge.operators.views import record_totals
-from fleetgauge.sources.reports import DAILY_SUMMARY, SAFETY_SUMMARY, SPEED_TRENDS, ReportFolder
+from fleetgauge.sources.reports import DAILY_SUMMARY, DRIVING_CLUSTERS, SAFETY_SUMMARY, SPEED_TRENDS, ReportFolder
 from fleetgauge.sources.store import JsonFolderStore, MongoStore
 from tests.support import assert_same_table, at, csv_lines, data_files, rows_of
 
@@ -171,3 +172,28 @@ def test_the_dashboard_shows_what_an_incomplete_summary_has(spark, tmp_path):
     assert rows_of(views["overview"]) == [(0, 0, 84.0, "84.00")]
     assert rows_of(views["event_counts"]) == [("007", "Idle_Count", 1)]
     assert rows_of(views["risk_distribution"]) == []
+
+
+@pytest.mark.parametrize("from_store", [False, True])
+def test_a_failing_checkpoint_is_raised_and_leaves_the_views_alone(spark, finished, tmp_path, monkeypatch, from_store):
+    def fail(rows):
+        raise PySparkException("The checkpoint folder cannot be written")
+
+    job, _ = finished
+    monkeypatch.setattr("fleetgauge.sources.reports.checkpoint", fail)
+    with pytest.raises(PySparkException, match="cannot be written"):
+        refresh_dashboard(spark, job.output_dir, None, str(tmp_path), job.store if from_store else None)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_clusters_report_is_read_in_place(spark, finished):
+    folder = ReportFolder(spark, finished[0].output_dir)
+    assert len(folder.load(DRIVING_CLUSTERS).inputFiles()) == len(data_files(folder.path(DRIVING_CLUSTERS)))
+
+
+@pytest.mark.parametrize(("label", "value", "cluster"), [("", "", None), (",Cluster", ",2", 2)])
+def test_a_clusters_report_needs_only_speed_and_rpm(spark, tmp_path, label, value, cluster):
+    (tmp_path / "driving_clusters").write_text(f"rpm,gps_speed{label}\n900,44{value}\n800,41{value}\n")
+    views = cluster_views(ReportFolder(spark, str(tmp_path)).load(DRIVING_CLUSTERS))
+    assert rows_of(views["cluster_preview"]) == [(0, 44.0, 900.0, cluster), (1, 41.0, 800.0, cluster)]
+    assert rows_of(views["cluster_scatter"]) == [(cluster, 40.0, 750.0, 2)]
