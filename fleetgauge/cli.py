@@ -5,25 +5,26 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs import incremental
 from fleetgauge.jobs.backfill import backfill_safety_daily
-from fleetgauge.jobs.dashboard import refresh_dashboard
+from fleetgauge.jobs.dashboard import DASHBOARD_REPORTS, refresh_dashboard
 from fleetgauge.jobs.reports import ReportJob
-from fleetgauge.operators.cleaning import valid_readings
-from fleetgauge.plans.catalog import QUERIES
+from fleetgauge.operators.cleaning import as_one_feed, valid_readings
+from fleetgauge.plans.catalog import QUERIES, Query
 from fleetgauge.rules import Limits
 from fleetgauge.session import build_session
-from fleetgauge.sources.csv_files import read_text_columns
-from fleetgauge.sources.store import DocumentStore, JsonFolderStore, MongoStore
+from fleetgauge.sources.csv_files import read_text_tables
+from fleetgauge.sources.store import STANDARD_COLLECTIONS, DocumentStore, JsonFolderStore, MongoStore
 from fleetgauge.sources.tables import load_table
-from fleetgauge.streaming.alerts import ClassLimitAlertStream, HarshAlertTable
+from fleetgauge.streaming.alerts import ClassLimitAlertTable, HarshAlertTable
 from fleetgauge.streaming.ingest import ExportIngestStream
 from fleetgauge.streaming.job import StreamJob, TableStream
+from fleetgauge.streaming.landing import END_OF_STREAM, send_heartbeat
 from fleetgauge.streaming.styles import DriftingStylesTable
 from fleetgauge.streaming.windows import EventWindowStream, TripStream
 
@@ -37,19 +38,23 @@ MERGE_TABLES = {
     "revised-readings": incremental.RevisedReadingsTable,
     "vehicle-status": incremental.VehicleStatusTable,
 }
-STREAM_TABLES = {
+JOBS = {
     **MERGE_TABLES,
     "first-arrivals": incremental.FirstArrivalsTable,
     "harsh-alerts": HarshAlertTable,
+    "class-alerts": ClassLimitAlertTable,
     "driving-styles": DriftingStylesTable,
+    "export-ingest": ExportIngestStream,
+    "event-windows": EventWindowStream,
+    "trips": TripStream,
 }
-STREAM_JOBS = {"export-ingest": ExportIngestStream, "event-windows": EventWindowStream, "trips": TripStream}
-CLASS_ALERTS = "class-alerts"
+
+_PARAMETER_TYPES = {date: date.fromisoformat, int: int}
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "csv":
-        return read_text_columns(spark, args.input, args.multiline)
+        return as_one_feed(read_text_tables(spark, args.input, args.multiline))
     return spark.read.format(args.format).load(args.input)
 
 
@@ -64,20 +69,42 @@ def _limits(args: argparse.Namespace) -> Limits:
     return Limits(**{limit.name: getattr(args, limit.name) for limit in fields(Limits)})
 
 
-def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
-    if args.job in STREAM_TABLES:
-        return TableStream(STREAM_TABLES[args.job](spark, args.output))
-    if args.job in STREAM_JOBS:
-        return STREAM_JOBS[args.job](spark, args.output)
-    if args.registry is None:
-        raise ValueError(f"{CLASS_ALERTS} needs --registry")
-    vehicles, classes = (load_table(spark, args.registry, name) for name in ("vehicles", "vehicle_classes"))
-    return ClassLimitAlertStream(spark, args.output, vehicles, classes)
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _job(spark: SparkSession, args: argparse.Namespace) -> incremental.LiveTable | StreamJob:
+    """The job in the folder `args.output`, with the limits and the registry if it takes them."""
+    kind, options = JOBS[args.job], {}
+    parameters = inspect.signature(kind).parameters
+    if "limits" in parameters:
+        options["limits"] = _limits(args)
+    if "vehicles" in parameters:
+        if args.registry is None:
+            raise ValueError(f"{args.job} needs --registry")
+        options["vehicles"] = load_table(spark, args.registry, "vehicles")
+        options["classes"] = load_table(spark, args.registry, "vehicle_classes")
+    return kind(spark, args.output, **options)
+
+
+def _parameters(function: Query) -> list[inspect.Parameter]:
+    """What a query takes besides the session and the folder of tables."""
+    return list(inspect.signature(function).parameters.values())[2:]
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(truncate=False)
 
 
 def report(args: argparse.Namespace) -> None:
     """Clean a feed of readings and write all reports."""
-    ReportJob(args.output, _store(args), limits=_limits(args)).run(_feed(build_session(), args))
+    collections = DASHBOARD_REPORTS if args.upload_all else STANDARD_COLLECTIONS
+    job = ReportJob(args.output, _store(args), collections=collections, limits=_limits(args))
+    job.run(_feed(build_session(), args))
 
 
 def dashboard(args: argparse.Namespace) -> None:
@@ -94,22 +121,32 @@ def backfill(args: argparse.Namespace) -> None:
 def merge(args: argparse.Namespace) -> None:
     """Merge one batch of readings into a table, exactly once."""
     spark = build_session()
-    MERGE_TABLES[args.table](spark, args.output).apply(spark.read.parquet(args.input), args.batch_id)
+    _job(spark, args).apply(spark.read.parquet(args.input), args.batch_id)
 
 
 def stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in a folder."""
-    job = _stream_job(build_session(), args)
+    if args.heartbeat and JOBS[args.job] is not TripStream:
+        raise ValueError("Only trips take --finish or --landed-until")
+    spark = build_session()
+    job = _job(spark, args)
+    job = job if isinstance(job, StreamJob) else TableStream(job)
+    if args.heartbeat:
+        # All that has landed must be in before the clock moves on, or it would count as late.
+        job.catch_up(job.source(args.landing, args.files_per_batch))
+        send_heartbeat(spark, args.landing, args.heartbeat)
     job.start(job.source(args.landing, args.files_per_batch), args.every).awaitTermination()
 
 
+def read(args: argparse.Namespace) -> None:
+    """Show or export the result of a merge or a stream as it stands."""
+    _deliver(_job(build_session(), args).read(), args.result)
+
+
 def query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = QUERIES[args.name](build_session(), args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    options = {parameter.name: getattr(args, parameter.name) for parameter in _parameters(args.function)}
+    _deliver(args.function(build_session(), args.tables, **options), args.result)
 
 
 def queries(args: argparse.Namespace) -> None:
@@ -122,6 +159,10 @@ def _add_feed_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("input", help="file or folder of readings")
     parser.add_argument("--format", choices=["csv", "parquet", "orc"], default="csv")
     parser.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    _add_limit_options(parser)
+
+
+def _add_limit_options(parser: argparse.ArgumentParser) -> None:
     for limit in fields(Limits):
         option = f"--{limit.name.replace('_', '-')}"
         parser.add_argument(option, type=float, default=limit.default, metavar="LIMIT", help="default: %(default)s")
@@ -132,17 +173,38 @@ def _add_store_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--database", default="fleetgauge", help="the MongoDB database")
 
 
+def _add_result_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", dest="result", help="a new folder for the result as Parquet; default: show some rows")
+
+
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """One subcommand for each query, with an option for each of its parameters."""
+    names = parser.add_subparsers(required=True, metavar="NAME", help="see the command 'queries'")
+    for name, function in QUERIES.items():
+        command = names.add_parser(name, description=inspect.getdoc(function))
+        command.set_defaults(function=function)
+        command.add_argument("tables", help="folder of input tables, each as NAME.parquet")
+        _add_result_option(command)
+        for parameter in _parameters(function):
+            if parameter.name == "output":
+                command.add_argument("--files", dest="output", help="folder for the reports and other files it writes")
+            else:
+                option, kind = f"--{parameter.name.replace('_', '-')}", _PARAMETER_TYPES.get(parameter.annotation, str)
+                command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+
+
 def build_parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="fleetgauge", description=__doc__)
     commands = root.add_subparsers(required=True, metavar="COMMAND")
     parsers = {}
-    for command in (report, dashboard, backfill, merge, stream, query, queries):
+    for command in (report, dashboard, backfill, merge, stream, read, query, queries):
         parsers[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         parsers[command].set_defaults(run=command)
 
     _add_feed_options(parsers[report])
     parsers[report].add_argument("output", help="folder for the reports")
     _add_store_options(parsers[report])
+    parsers[report].add_argument("--upload-all", action="store_true", help="upload all four reports of the dashboard")
 
     parsers[dashboard].add_argument("reports", help="folder that the report job wrote")
     parsers[dashboard].add_argument("output", help="folder for the views")
@@ -154,21 +216,29 @@ def build_parser() -> argparse.ArgumentParser:
     parsers[backfill].add_argument("first", type=date.fromisoformat, help="first date to replace")
     parsers[backfill].add_argument("last", type=date.fromisoformat, help="last date to replace")
 
-    parsers[merge].add_argument("table", choices=MERGE_TABLES)
+    parsers[merge].add_argument("job", choices=MERGE_TABLES)
     parsers[merge].add_argument("input", help="the batch, as Parquet")
     parsers[merge].add_argument("output", help="folder of the table")
     parsers[merge].add_argument("--batch-id", required=True, help="a batch whose id is known is skipped")
+    _add_limit_options(parsers[merge])
 
-    parsers[stream].add_argument("job", choices=[*STREAM_TABLES, *STREAM_JOBS, CLASS_ALERTS])
+    parsers[stream].add_argument("job", choices=JOBS)
     parsers[stream].add_argument("landing", help="folder in which files land")
     parsers[stream].add_argument("output", help="folder for the result and the checkpoint")
     parsers[stream].add_argument("--every", help="keep running, such as every '1 minute'; default: catch up and stop")
     parsers[stream].add_argument("--files-per-batch", type=int)
-    parsers[stream].add_argument("--registry", help="folder with the tables vehicles and vehicle_classes")
-
-    parsers[query].add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
-    parsers[query].add_argument("tables", help="folder of input tables, each as NAME.parquet")
-    parsers[query].add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")
+    clock = parsers[stream].add_mutually_exclusive_group()
+    clock.add_argument("--landed-until", dest="heartbeat", type=_instant, help="end the trips that were over by then")
+    clock.add_argument("--finish", dest="heartbeat", action="store_const", const=END_OF_STREAM, help="end all, for good")
+
+    parsers[read].add_argument("job", choices=JOBS)
+    parsers[read].add_argument("output", metavar="folder", help="the folder that the job wrote")
+    _add_result_option(parsers[read])
+    for command in (stream, read):
+        parsers[command].add_argument("--registry", help="folder with the tables vehicles and vehicle_classes")
+        _add_limit_options(parsers[command])
+
+    _add_queries(parsers[query])
     return root
 
 

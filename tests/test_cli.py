@@ -2,11 +2,12 @@
 
 import pytest
 
+from fleetgauge import schemas
 from fleetgauge.cli import main
 from fleetgauge.jobs.backfill import read_safety_daily
 from fleetgauge.jobs.incremental import DailySummaryTable
 from fleetgauge.plans.usage import DAILY_SUMMARY_REPORT_SQL
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, at, rows_of, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -23,6 +24,13 @@ def test_report_then_dashboard(spark, feed, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/views/overview")) == [(1, 2, 70.0, "70.00")]
 
 
+def test_a_store_with_only_the_standard_collections_still_fills_every_view(spark, sample_tables, tmp_path):
+    store = ["--store", f"{tmp_path}/store"]
+    assert main(["report", f"{sample_tables}/readings.parquet", f"{tmp_path}/reports", "--format=parquet", *store]) == 0
+    assert main(["dashboard", f"{tmp_path}/reports", f"{tmp_path}/views", *store]) == 0
+    assert [spark.read.parquet(str(view)).isEmpty() for view in (tmp_path / "views").iterdir()] == [False] * 10
+
+
 @pytest.mark.parametrize("content", [None, "", "VehicleID,timestamp,gps_speed\n"])
 def test_unusable_input_fails_before_anything_is_written(tmp_path, content):
     if content is not None:
@@ -51,3 +59,21 @@ def test_queries_are_listed_and_run(sample_tables, capsys):
     assert "The ten vehicles that drive least safely." in capsys.readouterr().out
     assert main(["query", "vehicle_list", sample_tables]) == 0
     assert "VH-000000" in capsys.readouterr().out
+
+
+def test_a_query_takes_its_parameters(spark, sample_tables, tmp_path):
+    result = f"{tmp_path}/result"
+    assert main(["query", "registry_reconciliation", sample_tables, "--silent-before=2030-01-01", "--output", result]) == 0
+    assert spark.read.parquet(result).where("Status = 'active'").isEmpty()
+    assert main(["query", "daily_summary_report", sample_tables, "--files", f"{tmp_path}/files"]) == 0
+    assert (tmp_path / "files" / "daily_summary").is_dir()
+
+
+def test_merges_and_streams_take_limits_and_trips_can_be_finished(spark, table, tmp_path):
+    landing = f"{tmp_path}/landing"
+    table([("A", at(0), 60, 900, at(0))], schemas.READINGS).write.parquet(landing)
+    assert main(["merge", "vehicle-status", landing, f"{tmp_path}/status", "--batch-id=1", "--overspeed=50"]) == 0
+    assert main(["read", "vehicle-status", f"{tmp_path}/status", "--output", f"{tmp_path}/export"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/export"), "State") == [("overspeed",)]
+    assert main(["stream", "trips", landing, f"{tmp_path}/trips", "--overspeed=50", "--finish"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/trips/data"), "Records", "OverSpeed_Count") == [(1, 1)]
