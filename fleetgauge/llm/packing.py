@@ -19,7 +19,7 @@ from fleetgauge.llm.text import binaries_of, text_batches
 from fleetgauge.llm.tokens import Encoder
 
 ID_BYTES = 4
-_ENCODED_BYTES_AT_ONCE = 4 * 2**20
+_ENCODED_BYTES_AT_ONCE = 8 * 2**20
 _TOKENIZED = "doc_id long, part int, part_offset long, doc_tokens long, ids binary"
 
 
@@ -45,7 +45,8 @@ def _tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             )
             before += len(ids)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, _TOKENIZED)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(tokenize, _TOKENIZED)
 
 
 def _with_global_offset(tokenized: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
     its `sequence_id` and `offset` there. Documents follow each other in the order of the input, which is never
     shuffled, and every sequence but the last is full. Only the driver needs to reach `tokenizer_file`.
 
-    A null or empty text is `end_id` alone. Each row is packed, also if its id is null or repeated.
+    A null or empty text is `end_id` alone, and bytes that are not UTF-8 become replacement characters. Each row is
+    packed, also if its id is null or repeated.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")

@@ -1,73 +1,95 @@
 """Token ids for batches of texts, from a `tokenizers` file."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from fleetgauge.llm.arrays import offsets_of
-from fleetgauge.llm.text import binaries_of, bytes_of, text_slices
+from fleetgauge.llm.arrays import offsets_of, row_sums
+from fleetgauge.llm.text import binaries_of, bytes_of, lists_of, text_slices
 
-_MAX_REMEMBERED_WORDS = 1_000_000
 _IDS = pa.list_(pa.uint32())
 
-# The first UTF-8 bytes of all white space beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# How a byte-level tokenizer splits a text before it merges bytes, and the bytes that its file writes as themselves.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# The UTF-8 bytes of printable ASCII and of U+00C0 to U+04FF, which all regular expression engines class alike.
+_ORDINARY_BYTES = [*range(0x21, 0x7F), *range(0x80, 0xC0), *range(0xC3, 0xD4)]
+_MAX_ORDINARY_WORD_BYTES = 256
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The bytes that, after a space, begin a word whose ids do not depend on what precedes the space.
 
-    That is known only of a plain byte-level tokenizer; for any other the result is None.
-    """
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if not is_plain or tokenizer.normalizer or any(" " in token.content or token.rstrip for token in added):
+def _byte_ranks(tokenizer: Tokenizer, definition: str) -> dict[bytes, int] | None:
+    """The id of each token of a plain byte-level tokenizer whose ids follow its merges; None for any other."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    if not (isinstance(tokenizer.model, BPE) and isinstance(splitter, ByteLevel) and splitter.use_regex):
+        return None
+    reaches_over_spaces = any(" " in token.content or token.rstrip for token in added.values())
+    if tokenizer.normalizer or splitter.add_prefix_space or reaches_over_spaces:
         return None
-    openers = np.arange(256) > ord(" ")
-    openers[_WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
-    return openers
+    model = json.loads(definition)["model"]
+    merged = [model["vocab"].get("".join(pair).replace(" ", "")) for pair in model["merges"]]
+    tokens = {token: rank for token, rank in model["vocab"].items() if rank not in added}
+    if merged != list(range(256, len(tokens))):
+        return None
+    stand_ins = dict(enumerate(sorted(set(range(256)).difference(_VISIBLE_BYTES)), 256))
+    return {token.translate(stand_ins).encode("latin-1"): rank for token, rank in tokens.items()}
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, without special tokens, but merges each frequent word only once."""
+    """Gives exactly the tokenizer's ids, without special tokens.
+
+    A plain byte-level tokenizer treats each word after a space on its own. Each distinct word of a batch is then
+    encoded once, and ordinary words by `tiktoken`, which makes the same merges several times as fast.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._openers = _word_openers(self._tokenizer)
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], _IDS)
+        ranks = _byte_ranks(self._tokenizer, definition)
+        self._merger = ranks and tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = ranks and np.array([len(token) for token in sorted(ranks, key=ranks.get)])
+        special = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._is_ordinary = np.isin(np.arange(256), np.setdiff1d(_ORDINARY_BYTES, special))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets. A null text has none."""
         data, offsets = bytes_of(texts)
-        if self._openers is None:
-            cuts, ids = offsets, self._tokenize(binaries_of(offsets, data))
-        else:
+        if self._merger:
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
             is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[: len(data[1:])] = (data[:-1] == ord(" ")) & self._openers[data[1:]]
+            is_cut[spaces] = self._is_ordinary[data[spaces + 1]]
             is_cut[offsets] = True
             cuts = np.flatnonzero(is_cut)
             words = binaries_of(cuts, data).dictionary_encode()
-            ids = self._recall(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, offsets)]
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._word_ids, self._tokenize(words.take(new))])
-        if len(ids) <= _MAX_REMEMBERED_WORDS:
-            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), ids
-        return ids.take(places)
-
-    def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
+            ids = self._encode_words(words.dictionary).take(words.indices)
+        else:
+            cuts, ids = offsets, self._encode_any(binaries_of(offsets, data))
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = bytes_of(words)
+        odd_bytes = row_sums(~self._is_ordinary[data] & (data != ord(" ")) & (data != ord("\n")), offsets)
+        is_odd = (odd_bytes > 0) | (data[offsets[:-1]] != ord(" ")) | (np.diff(offsets) > _MAX_ORDINARY_WORD_BYTES)
+        ordinary, odd = self._encode_ordinary(words.filter(~is_odd)), self._encode_any(words.filter(is_odd))
+        places = np.where(is_odd, len(ordinary) + np.cumsum(is_odd), np.cumsum(~is_odd)) - 1
+        return pa.concat_arrays([ordinary, odd]).take(places)
+
+    def _encode_ordinary(self, words: pa.Array) -> pa.ListArray:
+        """All words in one call; the lengths of the tokens tell where each word ends."""
+        data, offsets = bytes_of(words)
+        ids = self._merger.encode_to_numpy(data.tobytes().decode())
+        return lists_of(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+    def _encode_any(self, pieces: pa.Array) -> pa.ListArray:
         ids = [pa.array([], _IDS)]
         for part in text_slices(pieces):
-            strings = [piece.decode(errors="replace") for piece in pieces[part].to_pylist()]
+            strings = pieces[part].cast(pa.string()).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(ids)
