@@ -48,8 +48,9 @@ def near_duplicate_classes(docs: DataFrame, scheme: MinHash = MinHash(), sizes:
         copies = linkable.join(originals, "set_digest").where("node != component").select("node", "component")
 
         weight = (F.col("n_shingles") + _SIGNATURE_WEIGHT).alias("weight")
-        candidates = distinct.select("node", "version", "signature", weight)
-        members = candidates.join(_families(distinct, scheme, sizes, stage), "node").join(texts, ["node", "version"])
+        families = _families(distinct, scheme, sizes, stage)
+        candidates = distinct.select("node", "version", "signature", weight).join(families, "node")
+        members = candidates.join(texts, ["node", "version"]).dropDuplicates(["node", "version"])
         components = link_within_groups(members, scheme.confirmed_pairs, stage, sizes, known=copies)
         return keep(
             sketches.join(components, "node", "left").select(

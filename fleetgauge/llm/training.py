@@ -19,8 +19,9 @@ def _least_shingles(texts: pa.Array) -> pa.Array:
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """At most `max_examples` rows of `doc_id`, `text` and `label`, drawn by a hash of the id.
 
-    Labels other than 0 and 1 are ignored, as are null ids and texts; an id with both labels counts as 1. Of texts
-    with the same least shingle only one is taken, so that a much-copied text does not pass for many witnesses.
+    Labels other than 0 and 1 are ignored, as are null ids and texts; an id with both labels counts as 1, and one
+    with several texts gives the least. Of texts with the same least shingle only one is taken, so that a much-copied
+    text does not pass for many witnesses.
     """
     valid = labels.where(F.col(label).cast("double").isin(0, 1) & F.col("doc_id").isNotNull())
     by_id = valid.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
@@ -29,7 +30,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     examples = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
     marked = examples.withColumn("kind", text_udf(_least_shingles, "long")("text"))
     first = F.min(F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    return marked.groupBy("kind", "label").agg(first.alias("first")).select("first.*", "label").dropDuplicates(["doc_id"])
+    distinct = marked.groupBy("kind", "label").agg(first.alias("first")).select("first.*", "label")
+    return distinct.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
 
 
 @dataclass(frozen=True)
