@@ -81,8 +81,8 @@ def _last_keys(draws: DataFrame, sources: DataFrame, stage: Stage) -> DataFrame:
     ranged = attach(draws, sources.select("source", "documents", "budget"), source=source)
     ranges = stage(_crossing(ranged, key_range))
     inside = attach(ranged, ranges, source=source).where(key_range == F.col("step"))
-    takes_last = F.col("budget") * 2 >= F.col("step_size")
-    return _crossing(inside, F.col("key")).select(source, F.col("step").alias("last_key"), takes_last.alias("takes_last"))
+    takes_last = (F.col("budget") * 2 >= F.col("step_size")).alias("takes_last")
+    return _crossing(inside, F.col("key")).select(source, F.col("step").alias("last_key"), takes_last)
 
 
 def plan_mix(

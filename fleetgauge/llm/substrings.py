@@ -141,7 +141,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     resumes = np.minimum(np.append(words.starts, len(words.data))[ends], text_ends[rows])
     cuts = ranges(words.starts[begins], resumes - words.starts[begins])
     dropped = np.sort(np.concatenate([text_begins - 1, text_ends, cuts]))
-    left = binaries_of(words.byte_offsets - np.searchsorted(dropped, words.byte_offsets), np.delete(words.data, dropped))
+    left_offsets = words.byte_offsets - np.searchsorted(dropped, words.byte_offsets)
+    left = binaries_of(left_offsets, np.delete(words.data, dropped))
     removed = struct_of(start=begins - words.offsets[rows], end=ends - words.offsets[rows])
     return struct_of(
         text=pc.if_else(texts.is_null(), None, left.cast(pa.binary()).view(pa.string())),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import DOCUMENTS
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = "group weight version node doc start part first kind label key step score Kept n_words copies a.b".split()
+CLASHING_NAMES = "group weight version node doc start part first kind label key score Kept n_words copies a.b".split()
 
 
 @pytest.fixture

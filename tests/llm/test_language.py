@@ -28,7 +28,8 @@ def test_only_languages_with_letters_are_learned(model):
 
 def test_the_set_of_languages_and_their_proportions_are_recovered(corpus, model):
     chance = random.Random(12)
-    recipes = [{"de": 8}, {"en": 30_000}, {"ru": 300, "en": 100}, {"en": 500, "de": 250, "ru": 100}, {"en": 9000, "ru": 40}]
+    recipes = [{"de": 8}, {"en": 30_000}, {"ru": 300, "en": 100}]
+    recipes += [{"en": 500, "de": 250, "ru": 100}, {"en": 9000, "ru": 40}]
     parts = [{lang: " ".join(prose(chance, size, lang)) for lang, size in recipe.items()} for recipe in recipes]
     for row, part in zip(identified(corpus, model, [list(part.values()) for part in parts]), parts, strict=True):
         shares = [(lang, pytest.approx(len(text) / len(row.text), abs=0.02)) for lang, text in part.items()]

@@ -55,7 +55,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(corpus):
 
 def test_better_documents_are_drawn_more_often(spark, table):
     quality = F.lit([1.0, 4.0, None, math.nan, -1.0])[F.col("id") % 5]
-    docs = spark.range(500_000).select(F.col("id").alias("doc_id"), F.lit("copy").alias("text"), quality.alias("quality"))
+    docs = spark.range(500_000).withColumns({"doc_id": F.col("id"), "text": F.lit("copy"), "quality": quality})
     docs = docs.withColumns({"size": F.lit(1), "source": F.expr("if(doc_id < 10, 'unweighted', 'web')")})
     planned = plan_mix(docs, table([("web", 1.0)], WEIGHTS), budget_ratio=0.05)
     drawn = dict(rows_of(planned.groupBy((F.col("doc_id") % 5).alias("kind")).agg(F.sum("copies").alias("drawn"))))

@@ -66,7 +66,8 @@ def test_spellings_of_a_url_become_one(table):
         "": None,
         None: None,
     }
-    assert dict(table([(url,) for url in cases], "url string").select("url", canonical_url(F.col("url"))).collect()) == cases
+    urls = table([(url,) for url in cases], "url string")
+    assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == cases
 
 
 def test_validators_decide_the_outcome(table):
@@ -82,7 +83,8 @@ def test_validators_decide_the_outcome(table):
         ([MONDAY], ['ETag: "1"'], "unvalidated"),
         ([], [], "unvalidated"),
     ]
-    archives = [response("old", f"{URL}{n}", 0, *old) + revisit(n, f"{URL}{n}", 1, *new) for n, (old, new, _) in enumerate(cases)]
+    archives = [response("old", f"{URL}{n}", 0, *stored) for n, (stored, _, _) in enumerate(cases)]
+    archives += [revisit(n, f"{URL}{n}", 1, *update) for n, (_, update, _) in enumerate(cases)]
     found = rows_of(resolve_revisits(parsed(table, archives)), "record_id", "outcome", "payload")
     assert found == [(str(n), case[2], b"old" if case[2] == "resolved" else None) for n, case in enumerate(cases)]
 

@@ -29,7 +29,8 @@ def test_unusable_sizes_are_refused(shards, slots):
 
 def test_every_row_is_written_to_the_owner_of_its_slot(spark, corpus, tmp_path):
     rows = documents(ODD_TEXTS + ["text"] * 2000) * 2 + [(None,) * 5] * 2
-    write_shards(assign_shards(corpus(rows).withColumnRenamed("key", "shard"), [2, 3, 5, 7], slots=503), f"{tmp_path}/out")
+    assigned = assign_shards(corpus(rows).withColumnRenamed("key", "shard"), [2, 3, 5, 7], slots=503)
+    write_shards(assigned, f"{tmp_path}/out")
     stored, owners = spark.read.parquet(f"{tmp_path}/out").collect(), lookup_table([7, 5, 3, 2], 503)
     assert Counter(tuple(row[:5]) for row in stored) == Counter(rows)
     assert all(row.shard == owners[row.slot] for row in stored)

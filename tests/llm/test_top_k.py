@@ -53,4 +53,5 @@ def test_quantisation_rounds_down_and_skips_unusable_vectors(table):
 
 
 def test_the_query_matches_sql(spark, sample_tables):
-    assert_same_table(queries.nearest_vectors(spark, sample_tables), run_sql(queries.NEAREST_VECTORS_SQL, sample_tables))
+    expected = run_sql(queries.NEAREST_VECTORS_SQL, sample_tables)
+    assert_same_table(queries.nearest_vectors(spark, sample_tables), expected)
