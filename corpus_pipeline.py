@@ -3,16 +3,21 @@
 Each stage takes the documents that its predecessor kept, and all but the last return the same columns.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.frames import scratch
 from fleetgauge.llm.mixing import apply_mix
 from fleetgauge.llm.near_duplicates import drop_near_duplicates
-from fleetgauge.llm.packing import pack_documents
-from fleetgauge.llm.queries import default_tokenizer, planned_mix
+from fleetgauge.llm.packing import assemble_sequences, pack_documents
+from fleetgauge.llm.queries import SHARDS, default_tokenizer, planned_mix
+from fleetgauge.llm.sharding import assign_shards, write_shards
 from fleetgauge.llm.substrings import remove_repeated_passages
 from fleetgauge.llm.toxicity import fit_toxicity, score_toxicity
+from fleetgauge.session import build_session
 from fleetgauge.sources.tables import load_table
 
 _USED = ("doc_id", "text", "source", "n_chars")
@@ -74,3 +79,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = stage(function(spark, docs, sf_dir))
         # Packing stores its token ids, so its result does not read the tables that are removed here.
         return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its sequences as shards of Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="default: %(default)s")
+    args = parser.parse_args(argv)
+    sequences = assemble_sequences(run(build_session(), args.tables))
+    write_shards(assign_shards(sequences, range(args.shards), key="sequence_id"), args.output)
+
+
+if __name__ == "__main__":
+    main()
