@@ -17,7 +17,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, table, tmp_pat
     texts += [texts[50], edited(chance, texts[51], 1), own_words + texts[52][:60], texts[53][:70], None, ""]
     docs = corpus([*documents(texts), (None,) * 5])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    table([(n, int(n < 30)) for n in range(10, 100)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = table([(n, int(n < 30)) for n in range(10, 100)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     inputs = {}
 
     def recorded(name, function):
@@ -47,7 +48,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, table, tmp_pat
     assert sorted(packed) == sorted(row.text for row in inputs["packing"])
 
 
-def test_an_empty_corpus(spark, corpus, table, tmp_path):
+def test_an_empty_corpus_gives_no_shards(corpus, table, tmp_path):
     corpus([]).write.parquet(f"{tmp_path}/documents.parquet")
     table([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/shards"])
+    assert [path.name for path in (tmp_path / "shards").glob("[!.]*")] == ["_SUCCESS"]
