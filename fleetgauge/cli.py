@@ -174,7 +174,7 @@ def _add_store_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_result_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", dest="result", help="a new folder for the result as Parquet; default: show some rows")
+    parser.add_argument("--output", dest="result", help="a new Parquet folder for the result; default: show some rows")
 
 
 def _add_queries(parser: argparse.ArgumentParser) -> None:
@@ -229,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     parsers[stream].add_argument("--files-per-batch", type=int)
     clock = parsers[stream].add_mutually_exclusive_group()
     clock.add_argument("--landed-until", dest="heartbeat", type=_instant, help="end the trips that were over by then")
-    clock.add_argument("--finish", dest="heartbeat", action="store_const", const=END_OF_STREAM, help="end all, for good")
+    clock.add_argument("--finish", dest="heartbeat", action="store_const", const=END_OF_STREAM, help="end all for good")
 
     parsers[read].add_argument("job", choices=JOBS)
     parsers[read].add_argument("output", metavar="folder", help="the folder that the job wrote")

@@ -38,7 +38,8 @@ def is_json_object(body: Column) -> Column:
     """
     in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<>>", _STRICT_JSON)
     in_object = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}')), "whole boolean", _STRICT_JSON)
-    return F.coalesce(body.rlike(r"(?s)\A\s*+\{.*\}\s*+\z") & (F.size(in_array) == 1) & in_object["whole"], F.lit(False))
+    in_braces = body.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+    return F.coalesce(in_braces & (F.size(in_array) == 1) & in_object["whole"], F.lit(False))
 
 
 def json_string(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.sources.tables import estimated_bytes, row_bound
-from fleetgauge.sources.workspace import sized_checkpoint
+from fleetgauge.sources.workspace import cached, sized_checkpoint
 
 # A session setting: the most rows that one group should bring to a task.
 MAX_GROUP_ROWS = "spark.fleetgauge.maxGroupRows"
@@ -34,10 +34,11 @@ def crowded_groups(rows: DataFrame, *keys: Column | str) -> DataFrame | None:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / max_rows)
     groups = rows.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_group"))
-    crowded = sized_checkpoint(groups.agg((F.count("*") / fraction / max_rows).alias(LOAD)).where(F.col(LOAD) > 1))
-    count = crowded.count()
-    if not count:
-        return None
+    with cached(groups.agg((F.count("*") / fraction / max_rows).alias(LOAD)).where(F.col(LOAD) > 1)) as found:
+        count = found.count()
+        if not count:
+            return None
+        crowded = sized_checkpoint(found)
     return F.broadcast(crowded) if count <= _MAX_BROADCAST_GROUPS else crowded
 
 

@@ -37,8 +37,8 @@ def with_slices(rows: DataFrame, order: Order = READING_ORDER, seconds: int = SE
         return rows.withColumn(SLICE, period)
     second = F.unix_seconds(order[0])
     part_seconds = F.coalesce(F.ceil(seconds * _PART_LOAD / F.col(LOAD)), F.lit(seconds))
-    part_start = second - F.pmod(second, seconds) % part_seconds
-    sliced = with_load(rows, dense, "VehicleID", period).withColumn(SLICE, part_start * _MAX_SLICES_PER_SECOND).drop(LOAD)
+    part = (second - F.pmod(second, seconds) % part_seconds) * _MAX_SLICES_PER_SECOND
+    sliced = with_load(rows, dense, "VehicleID", period).withColumn(SLICE, part).drop(LOAD)
     bursts = crowded_groups(sliced, "VehicleID", SLICE)
     if bursts is None:
         return sliced
@@ -139,7 +139,7 @@ def with_running_max(rows: DataFrame, values: Mapping[str, Column], order: Order
     earlier_slices = across_slices().rowsBetween(Window.unboundedPreceding, -1)
     running = {name: F.max(value).over(earlier_rows) for name, value in values.items()}
     carried = {name: f"_carried_{name}" for name in values}
-    handed_on = [F.max(F.greatest(name, value)).over(earlier_slices).alias(carried[name]) for name, value in values.items()]
+    handed_on = [F.max(F.greatest(name, values[name])).over(earlier_slices).alias(carried[name]) for name in values]
     closers = sliced.withColumns({**running, "_closes": F.lead(SLICE).over(window).isNull()}).where("_closes")
     return (
         sliced.withColumns(running)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,15 +33,19 @@ def row_bound(rows: DataFrame) -> float:
 
     Bytes bound nothing, as repeated rows compress to almost none. A few Parquet files do state their rows, though.
     """
-    plan = rows._jdf.queryExecution().analyzed()
-    if plan.maxRows().isDefined():
-        return plan.maxRows().get()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    is_parquet = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-    if not is_parquet or len(paths := rows._jdf.inputFiles()) > _MAX_FOOTERS_READ:
-        return math.inf
-    return sum(files.parquet_rows(rows.sparkSession, path) for path in paths)
+
+    def bound(plan: JavaObject) -> float:
+        kind = plan.nodeName()
+        if kind in ("Project", "Filter", "Union"):
+            children = plan.children()
+            return sum(bound(children.apply(at)) for at in range(children.size()))
+        if kind == "LogicalRelation" and plan.relation().toString() == "parquet":
+            paths = plan.relation().inputFiles()
+            is_few = len(paths) <= _MAX_FOOTERS_READ
+            return sum(files.parquet_rows(rows.sparkSession, path) for path in paths) if is_few else math.inf
+        return plan.maxRows().get() if plan.maxRows().isDefined() else math.inf
+
+    return bound(rows._jdf.queryExecution().analyzed())
 
 
 def _small_table_tasks(rows: DataFrame) -> int | None:

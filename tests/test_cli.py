@@ -62,8 +62,8 @@ def test_queries_are_listed_and_run(sample_tables, capsys):
 
 
 def test_a_query_takes_its_parameters(spark, sample_tables, tmp_path):
-    result = f"{tmp_path}/result"
-    assert main(["query", "registry_reconciliation", sample_tables, "--silent-before=2030-01-01", "--output", result]) == 0
+    result, cutoff = f"{tmp_path}/result", "--silent-before=2030-01-01"
+    assert main(["query", "registry_reconciliation", sample_tables, cutoff, "--output", result]) == 0
     assert spark.read.parquet(result).where("Status = 'active'").isEmpty()
     assert main(["query", "daily_summary_report", sample_tables, "--files", f"{tmp_path}/files"]) == 0
     assert (tmp_path / "files" / "daily_summary").is_dir()

@@ -99,7 +99,8 @@ def test_an_older_message_never_replaces_a_newer_one(spark, batch, tmp_path):
 @pytest.mark.parametrize("kind", [RevisedReadingsTable, VehicleStatusTable, SafetyScoreTable, HarshAlertTable])
 def test_a_small_batch_into_a_large_table_writes_few_rows(spark, table, batch, tmp_path, kind):
     live = kind(spark, str(tmp_path))
-    live.apply(table([(vehicle, at(0), 90, 900, at(0)) for vehicle in ["A", *map(str, range(999))]], schemas.READINGS), 0)
+    fleet = ["A", *map(str, range(999))]
+    live.apply(table([(vehicle, at(0), 90, 900, at(0)) for vehicle in fleet], schemas.READINGS), 0)
     before = data_files(tmp_path)
     live.apply(batch({1: 10}, received=1), 1)
     assert 1 <= sum(pq.read_metadata(tmp_path / name).num_rows for name in data_files(tmp_path) - before) <= 3
@@ -107,8 +108,11 @@ def test_a_small_batch_into_a_large_table_writes_few_rows(spark, table, batch, t
 
 @pytest.mark.parametrize("key", [["VehicleID"], ["VehicleID", "Date"]], ids=["undated", "by date"])
 def test_appended_batches_are_compacted(spark, table, tmp_path, key):
+    def summed(rows):
+        return rows.groupBy(key).agg(*totals("Records"))
+
     schema = schemas.columns([schemas.VEHICLE_DAY[name] for name in key], Records=schemas.LONG)
-    sums = incremental.AppendTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy(key).agg(*totals("Records")), 2)
+    sums = incremental.AppendTable(spark, str(tmp_path), schema, summed, fan_in=2)
     in_use = []
     for number in range(6):
         sums.add(table([(*("A", date(2024, 3, 15))[: len(key)], 2**number)], schema), number)

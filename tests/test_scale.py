@@ -105,7 +105,7 @@ def test_no_slice_holds_much_of_a_hot_vehicle(spark, seconds, speed):
 def test_a_burst_leaves_the_rest_of_its_vehicle_in_hours(spark, burst):
     seconds = f"if(id < 6000, {burst}, id * 5)"
     readings = spark.range(ROWS).selectExpr(
-        "'hot' AS VehicleID", f"timestamp_seconds({seconds}) AS timestamp", "double(id % 90) AS gps_speed", "900d AS rpm"
+        "'hot' AS VehicleID", f"timestamp_seconds({seconds}) AS timestamp", "id % 90d AS gps_speed", "900d AS rpm"
     )
     with configured(spark, {MAX_GROUP_ROWS: "2000"}):
         sizes = [row["count"] for row in with_slices(readings).groupBy(SLICE).count().collect()]
