@@ -72,7 +72,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     placed = _with_global_offset(keep(_tokenize(docs, tokenizer_file, end_id)))
-    reached = F.expr(f"sequence(first div {sequence_length}, (first + doc_tokens - 1) div {sequence_length})")
+    # Measuring the ids here makes Spark load them once for a document, and not once for each of its pieces.
+    last = f"first + octet_length(ids) div {ID_BYTES} - 1"
+    reached = F.expr(f"sequence(first div {sequence_length}, ({last}) div {sequence_length})")
     first, window = F.col("first"), F.col("sequence_id") * sequence_length
     begin = F.greatest(first, window)
     length = F.least(first + F.col("doc_tokens"), window + sequence_length) - begin
