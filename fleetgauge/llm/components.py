@@ -64,7 +64,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _shortcut(links: DataFrame, stage: Stage) -> DataFrame:
-    """One round of the alternating star algorithm (Kiveris et al., 2014), which gathers no node's neighbours."""
+    """One step of the alternating star algorithm (Kiveris et al., 2014), which gathers no node's neighbours."""
     least = stage(links.groupBy("node").agg(F.min("component").alias("least")))
     siblings = links.join(least, "node").where("component != least").select("component", "least")
     lowered = least.union(siblings).toDF("node", "component")
@@ -75,7 +75,7 @@ def _shortcut(links: DataFrame, stage: Stage) -> DataFrame:
 def connected_components(links: DataFrame, stage: Stage, max_links: int = TaskSizes.links) -> DataFrame:
     """`LINKS` from each node to the least one that it can reach, for all nodes but those least ones.
 
-    Tasks contract the links that they hold, and rounds of shortcuts join what lies in different tasks.
+    Tasks contract the links that they hold, and repeated shortcuts join what lies in different tasks.
     """
     while True:
         links = stage(links.select("node", "component"))

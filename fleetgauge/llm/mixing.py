@@ -44,7 +44,7 @@ def cyclic_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, budget_ratio: float, max_epochs: int) -> DataFrame:
-    """Share the budget by weight. Each round caps the sources above their limit and reshares what they leave."""
+    """Share the budget by weight. Each pass caps the sources above their limit and reshares what they leave."""
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
     words_per_weight = 0.0
     while True:

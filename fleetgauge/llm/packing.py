@@ -50,7 +50,7 @@ def _tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
 
 def _with_global_offset(tokenized: DataFrame) -> DataFrame:
-    """Second pass: add `first`, the number of ids before a document's. The driver sums one total per partition."""
+    """Second pass: add `first`, the number of ids before a document's. It collects one total per partition."""
     totals = dict(tokenized.groupBy("part").sum("doc_tokens").collect())
     parts = sorted(totals)
     before = list(accumulate((totals[part] for part in parts), initial=0))[:-1]
@@ -64,7 +64,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
 
     A piece has its document's `doc_id` and `doc_tokens`, its `start` in that document, its `length` and `ids`, and
     its `sequence_id` and `offset` there. Documents follow each other in the order of the input, which is never
-    shuffled, and every sequence but the last is full. Only the driver needs to reach `tokenizer_file`.
+    shuffled, and every sequence but the last is full. Executors need not reach `tokenizer_file`.
 
     A null or empty text is `end_id` alone, and bytes that are not UTF-8 become replacement characters. Each row is
     packed, also if its id is null or repeated.

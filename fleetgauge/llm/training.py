@@ -23,8 +23,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     with several texts gives the least. Of texts with the same least shingle only one is taken, so that a much-copied
     text does not pass for many witnesses.
     """
-    valid = labels.where(F.col(label).cast("double").isin(0, 1) & F.col("doc_id").isNotNull())
-    by_id = valid.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+    value = F.col(label).try_cast("double")
+    by_id = labels.where(value.isin(0, 1)).groupBy("doc_id").agg(F.max(value).cast("int").alias("label"))
     present = by_id.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
