@@ -1,7 +1,9 @@
 """Preparing text corpora for language-model training: filtering, deduplication, mixing, packing and search.
 
 Operators on documents need the columns `doc_id` (an integer) and `text`. Where they return their input with more
-columns, other columns pass through untouched, and one that has the name of a result is replaced by it.
+columns, other columns pass through untouched, and one that has the name of a result is replaced by it. Where they
+return a table of their own, other columns are ignored. Texts of any length are read whole, and an empty table gives
+an empty result.
 """
 
 import sys

@@ -147,8 +147,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     A further language must add `penalty` times the logarithm of the text's length to the log-likelihood. The score
     is the main language's proportion, times the chance that it is this language and none that was left out.
 
-    Each row is judged on its text alone, and ties go to the first language by name. A text that is null or has no
-    letter is `UNDETERMINED`, with no languages and a score of 0; so is every text if the model knows no language.
+    Each row, repeated or not, is judged on its whole text alone, and ties go to the first language by name. A text
+    that is null or has no letter is `UNDETERMINED`, with no languages and a score of 0; so is every text if the
+    model knows no language. Other columns pass through unless a result has their name, and no rows give no rows.
     """
     is_known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_PREDICTION}>")

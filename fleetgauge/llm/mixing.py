@@ -97,7 +97,8 @@ def plan_mix(
 
     A null source is a source like any other, and one without a positive weight gets nothing. A document without a
     positive size gets no copies. A null, NaN or non-positive quality counts as `MIN_QUALITY`. Rows with the same
-    id, text and quality draw the same key and are taken or left together, like one document.
+    id, text and quality draw the same key and are taken or left together, like one document. Other columns pass
+    through unless a result has their name, and no rows give no rows.
     """
     source, size = F.col("source"), F.greatest(F.col("size").cast("long"), F.lit(0))
     with scratch(docs.sparkSession) as stage:

@@ -35,7 +35,8 @@ def near_duplicate_classes(docs: DataFrame, scheme: MinHash = MinHash(), sizes:
     least of its class.
 
     A null or wordless text has no shingles and is linked with nothing. So is a row with a null id, which has a null
-    `component_id` and is kept. Rows that share an id are one document, which has the links of all its texts.
+    `component_id` and is kept. Rows that share an id are one document, which has the links of all its texts. Long
+    texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.xxhash64("text").alias("version"), "text")
     with scratch(docs.sparkSession) as stage:

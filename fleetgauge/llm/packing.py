@@ -67,7 +67,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
     shuffled, and every sequence but the last is full. Executors need not reach `tokenizer_file`.
 
     A null or empty text is `end_id` alone, and bytes that are not UTF-8 become replacement characters. Each row is
-    packed, also if its id is null or repeated.
+    packed, also if its id is null or repeated, and a long text spans as many sequences as it needs. Other columns
+    are ignored, and no rows give no pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")

@@ -162,7 +162,8 @@ def judge_quality(docs: DataFrame, model: QualityModel, thresholds: Thresholds =
     `n_repeat_words` counts words in runs of `REPEAT_WINDOW` that the text has more than once. `base_failed` says
     that a text is too short or too repetitive, and `kept` that it is neither and reaches the least quality.
 
-    Each row is judged on its text alone. A null or empty text has counts of 0, so it is too short.
+    Each row, repeated or not, is judged on its whole text alone. A null or empty text has counts of 0, so it is too
+    short. Other columns pass through unless a result has their name, and no rows give no rows.
     """
     weights, calibration = docs.sparkSession.sparkContext.broadcast(model.weights), model.calibration
 

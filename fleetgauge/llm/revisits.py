@@ -111,7 +111,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - `no_original`: there is none, or the revisit has no usable URL or date.
 
     Unless resolved, `headers` and `payload` are null. Repeated revisits each get a row, and repeated responses
-    count once. Other columns of `records` are ignored.
+    count once. Payloads of any size, empty ones too, come back unchanged. Other columns of `records` are ignored,
+    and no records give no rows.
     """
     kind, status = F.col("warc_type"), F.col("status")
     is_unchanged = F.col("profile").endswith(NOT_MODIFIED_PROFILE) | (status == 304)

@@ -47,6 +47,7 @@ def assign_shards(rows: DataFrame, shards: Iterable[int], key: str = "doc_id", s
 
     The table, of at most `MAX_SLOTS` rows, is broadcast. Keep `slots` the same when the shards change, and at
     least a hundred times their number. Rows with equal keys share a shard, and so do all with a null key.
+    No other column is read; any called `slot` or `shard` is replaced. No rows give no rows.
     """
     owners = F.from_json(F.lit(json.dumps(lookup_table(shards, slots))), "array<int>")
     table = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))

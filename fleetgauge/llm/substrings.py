@@ -161,7 +161,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, max_group_suf
     suffixes at a time, which has no effect on the result.
 
     A null text stays null and has no words. Repeats within one document stay. Rows with the same id are each
-    judged on their own text and take nothing from each other; a null id comes after all others.
+    judged on their own text and take nothing from each other; a null id comes after all others. Long texts are
+    searched whole, other columns pass through unless a result has their name, and no rows give no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

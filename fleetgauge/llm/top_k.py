@@ -136,7 +136,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, tiling: Tiling
 
     A shorter vector is padded with zeros. A row takes no part if its id, its vector or a component is null, or if
     its squared norm reaches `MAX_SQUARED_NORM`. Repeated candidates each count; a repeated query is answered once,
-    and different vectors under one `query_id` are ranked separately.
+    and different vectors under one `query_id` are ranked separately. Other columns are ignored, and if either side
+    is empty so is the result.
     """
     if k < 1 or tiling.bins < 2:
         raise ValueError("k must be at least 1, and a histogram needs at least 2 bins")

@@ -195,8 +195,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add each text's chance of being toxic as `score`, `predicted` (1 from `threshold` up, else 0) and `evidence`.
 
-    The evidence lists the examples that voted, nearest first and ties to the smaller id. Each row is judged on its
-    text alone, without a shuffle. A null or empty text scores like any other that has no listed term.
+    The evidence lists the examples that voted, nearest first and ties to the smaller id. Each row, repeated or not,
+    is judged on its whole text alone, without a shuffle. A null or empty text scores like any other that has no
+    listed term. Other columns pass through unless a result has their name, and no rows give no rows.
     """
     scored = with_fields(docs, text_udf(model.judge, _VERDICT)("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

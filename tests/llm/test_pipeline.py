@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, table, tmp_pat
     texts = [prose(chance, 150) + INSULTS * (n < 30) for n in range(120)]
     own_words = prose(chance, 100)
     texts += [texts[50], edited(chance, texts[51], 1), own_words + texts[52][:60], texts[53][:70], None, ""]
-    docs = corpus([*documents(texts), (None,) * 5])
+    rows = documents([*texts, "long" * 50_000])
+    docs = corpus([*rows, rows[60], (None,) * 5, (None, "only a text", None, None, None)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = table([(n, int(n < 30)) for n in range(10, 100)], "doc_id long, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
@@ -35,6 +36,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, table, tmp_pat
     ids = {name: {row.doc_id for row in rows} for name, rows in inputs.items()}
     assert ids["toxicity"] - ids["near_duplicates"] == set(range(30))
     assert ids["near_duplicates"] - ids["substring_dedup"] == {120, 121}
+    assert [row.doc_id for row in inputs["substring_dedup"]].count(60) == 1
     assert ids["substring_dedup"] - ids["mixing"] == {123}
     shortened = next(row for row in inputs["mixing"] if row.doc_id == 122)
     assert (shortened.text.split(), shortened.n_chars) == (own_words, len(shortened.text))
