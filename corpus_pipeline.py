@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that its predecessor kept, and all but the last return the same columns.
+Each stage takes the documents that its predecessor kept, and all but the last return the same columns. Columns that
+no stage uses pass through whatever their names, texts of any length are read whole, and no rows give no rows.
 """
 
 import argparse
@@ -34,30 +35,45 @@ def _like(docs: DataFrame, result: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote toxic."""
+    """Drop the documents that their nearest labelled examples vote toxic.
+
+    Each row is judged on its text alone; a null or empty one counts as a text without toxic terms.
+    """
     model = fit_toxicity(docs, load_table(spark, sf_dir, "labels"))
     return _like(docs, score_toxicity(_shielded(docs), model).where("predicted = 0"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each class of documents that share 80% of their 5-word shingles."""
+    """Keep the first of each class of documents that share 80% of their 5-word shingles.
+
+    Rows without words or without an id belong to no class and stay. Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 or more words that an earlier document has. A document made only of those goes."""
+    """Cut the passages of 50 or more words that an earlier document has. A document made only of those goes.
+
+    Null and empty texts stay as they are. Rows of one id take nothing from each other, and a null id comes last.
+    """
     cut = remove_repeated_passages(_shielded(docs)).where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
     return _like(docs, cut.withColumn("n_chars", n_chars))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words, and shuffle them."""
+    """Repeat or leave out documents until each source has its share of the words, and shuffle them.
+
+    Repeats keep their id. A null source is a source of its own, and documents without words are left out.
+    """
     return _like(docs, apply_mix(planned_mix(_shielded(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, in pieces that fill sequences of 1,024."""
+    """The token ids of all documents, in pieces that fill sequences of 1,024.
+
+    Every row is packed, repeated or not; a null or empty text gives only the end marker.
+    """
     return pack_documents(docs, default_tokenizer())
 
 
