@@ -5,6 +5,7 @@ scores within the range known to hold its kth best; the summed histogram narrows
 a range is one value wide, a last pass lets through the scores that reach it. No other score leaves its task.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -128,6 +129,15 @@ def _narrow(ranges: DataFrame, counts: DataFrame, bin_width: int) -> DataFrame:
     return chosen.withColumns(moved).select(ranges.columns)
 
 
+def _bin_widths(width: int, bins: int) -> list[int]:
+    """The width of a bin in each pass, for a first range of `width` scores.
+
+    Each divides the one before. A last bin that overhung its range would count scores above the range again.
+    """
+    powers = (bins**exponent for exponent in itertools.count())
+    return list(itertools.takewhile(lambda power: power < width, powers))[::-1]
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, tiling: Tiling = Tiling()) -> DataFrame:
     """Each query's `k` candidates of highest inner product, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
@@ -152,8 +162,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, tiling: Tiling
         bound = math.ceil(math.sqrt(query_squares * candidate_squares) * 1.001)
         start = {"version": F.xxhash64("vector"), "low": F.lit(-bound).cast("long"), "wanted": F.lit(k).cast("long")}
         ranges, width = asked.withColumns(start), 2 * bound + 1
-        while width > 1:
-            bin_width = -(-width // tiling.bins)
+        for bin_width in _bin_widths(width, tiling.bins):
             count = partial(_count_scores, width=width, bin_width=bin_width)
             ranges = stage(_narrow(ranges, _over_tiles(ranges, offered, grid, count, _COUNTS), bin_width))
             width = bin_width

@@ -37,6 +37,12 @@ def test_results_match_brute_force_across_tiles(table, largest, bins):
     assert found == brute_force(asked, offered, 7)
 
 
+def test_scores_just_above_a_narrowed_range_count_once(table):
+    offered = [(n, [n, 1]) for n in range(30)]
+    asked = [(100 + shift, [1, shift]) for shift in range(-60, 60)]
+    assert search(table, asked, offered, 10, Tiling(bins=7)) == brute_force(asked, offered, 10)
+
+
 def test_with_fewer_than_k_candidates_all_are_returned(table):
     rows = [(1, [3]), (2, [-2]), (3, [0])]
     assert search(table, rows, rows, 20) == brute_force(rows, rows, 20)
