@@ -26,20 +26,48 @@ PROTECTED_HEADERS = (
 
 _URL = r"(?s)^(?:([^:/?#]+)://(?:[^/?#]*@)?([^/?#]*))?([^?#]*)(?:\?([^#]*))?"
 _TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|gclid|fbclid)(?:=|$)"
+# The escapes of letters, digits and `-._~`, which mean the same as those characters (RFC 3986).
+_NEEDLESS_ESCAPE = "^(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)$"
 _MICROS_PER_HOUR = 3_600_000_000
 _INSTANT = ["canonical_url", "captured_at"]
 
 
+def _plain_escapes(text: Column) -> Column:
+    """The text with needless percent-escapes decoded, and all others in upper case."""
+
+    def spell(piece: Column, place: Column) -> Column:
+        code = F.upper(F.left(piece, F.lit(2)))
+        escape = F.when(code.rlike(_NEEDLESS_ESCAPE), F.unhex(code).cast("string")).otherwise(F.lpad(code, 3, "%"))
+        return F.when(place == 0, piece).otherwise(F.concat(escape, F.substr(piece, F.lit(3))))
+
+    return F.array_join(F.transform(F.split(text, "%(?=[0-9A-Fa-f]{2})"), spell), "")
+
+
+def _without_dots(path: Column) -> Column:
+    """An absolute or empty path with its `.` and `..` segments followed. It cannot rise above the root."""
+
+    def follow(walked: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(walked, r"/[^/]*+\z", "")
+        return F.when(segment == ".", walked).when(segment == "..", parent).otherwise(F.concat_ws("/", walked, segment))
+
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/([^/]*)"))
+    return F.aggregate(segments, F.lit(""), follow)
+
+
 def canonical_url(url: Column) -> Column:
     """The URL with scheme and host in lower case, `/` for an empty path and its parameters in order.
 
-    Credentials, a default port, tracking parameters and the fragment are left out. Null for a URL without a host.
+    Credentials, a default port, tracking parameters and the fragment are left out, dot segments are followed, and
+    percent-escapes get one spelling. Null for a URL without a host.
     """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, part) for part in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), "^(http:.*):80$|^(https:.*):443$", "$1$2")
+    has_escapes = url.contains("%")
+    path = F.when(has_escapes | url.contains("/."), _without_dots(_plain_escapes(path))).otherwise(path)
+    query = F.when(has_escapes, _plain_escapes(query)).otherwise(query)
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
     sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    location = F.concat(origin, F.when(path == "", "/").otherwise(path))
+    location = F.concat(origin, F.lit("/"), F.substr(path, F.lit(2)))
     return F.when(host != "", F.concat_ws("?", location, sorted_query))
 
 

@@ -2,6 +2,8 @@
 
 import gzip
 import random
+from itertools import product
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
@@ -62,6 +64,10 @@ def test_spellings_of_a_url_become_one(table):
         " https://example.com:443/A?b=2&utm_source=x&&a=1#c?d ": "https://example.com/A?a=1&b=2",
         "http://example.com:443/?gclid=1": "http://example.com:443/",
         "http://[::1]:8080/a/": "http://[::1]:8080/a/",
+        "http://example.com/%7e%41%2fb%c3%a9?z=%2d&%61=%3d": f"{URL}~A%2Fb%C3%A9?a=%3D&z=-",
+        "http://example.com/100%/%zz/%2541%": f"{URL}100%/%zz/%2541%",
+        "http://example.com/a/%2E%2e/.b?next=/../": f"{URL}.b?next=/../",
+        "http://example.com?%20": f"{URL}?%20",
         "dns:example.com": None,
         "": None,
         None: None,
@@ -70,6 +76,13 @@ def test_spellings_of_a_url_become_one(table):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == cases
 
 
+def test_dot_segments_lead_where_a_browser_would_go(table):
+    paths = ["/".join(steps) for size in range(5) for steps in product(["a", "...", ".", ".."], repeat=size)]
+    urls = table([(URL + path,) for path in paths], "url string")
+    found = dict(urls.select("url", canonical_url(F.col("url"))).collect())
+    assert found == {URL + path: urljoin(URL, path) for path in paths}
+
+
 def test_validators_decide_the_outcome(table):
     cases = [
         (['ETag: "1"'], ['etag: "1"'], "resolved"),
