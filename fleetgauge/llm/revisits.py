@@ -156,9 +156,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         is_full.alias("is_full"),
         (kind.isin("revisit", "response") & is_unchanged).alias("is_revisit"),
     )
-    captures = keep(marked.where("is_full OR is_revisit"))
     original = ["canonical_url", "original_at", "version"]
     with scratch(records.sparkSession) as stage:
+        captures = stage(marked.where("is_full OR is_revisit"))
         latest = stage(_latest_earlier(captures))
         revisits = captures.where("is_revisit").select("record_id", "url", *_INSTANT, F.col("headers").alias("update"))
         paired = keep(revisits.join(latest, _INSTANT, "left"))
