@@ -4,13 +4,15 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.models.risk import label_risk
-from fleetgauge.models.styles import driving_clusters, fit_styles
+from fleetgauge.models.scaling import Scaling, column_statistics, scaling_from
+from fleetgauge.models.styles import FEATURES, driving_clusters, fit_styles
 from fleetgauge.operators import events, summaries, views
 from fleetgauge.operators.cleaning import as_one_feed, is_valid, needs_parsing, typed_readings
 from fleetgauge.operators.scoring import with_scores
@@ -28,7 +30,7 @@ from fleetgauge.sources.reports import (
     RunStatus,
 )
 from fleetgauge.sources.store import STANDARD_COLLECTIONS, DocumentStore, StoreError
-from fleetgauge.sources.tables import spread
+from fleetgauge.sources.tables import small_table, spread
 from fleetgauge.sources.workspace import checkpoint, staged
 
 log = logging.getLogger(__name__)
@@ -48,11 +50,32 @@ class ReportRun:
     failed_uploads: list[str]
 
 
+@dataclass(frozen=True)
+class FeedProfile:
+    """The number and checksum of all of a feed's rows, and the statistics of its valid readings."""
+
+    loaded_rows: int
+    checksum: Decimal | None
+    scaling: Scaling
+    correlations: list[Row]
+
+
+def profile_feed(typed: DataFrame) -> FeedProfile:
+    """Everything that the reports need to know of the feed as a whole, from one pass over its typed rows."""
+    row_hash = F.hash(*typed.columns).cast("decimal(10, 0)").alias("row_hash")
+    values = typed.select(row_hash, *[F.when(is_valid(), F.col(name)).alias(name) for name in FEATURES])
+    counts = (F.count("*"), F.count(FEATURES[0]), F.sum("row_hash"))
+    measures = (column_statistics(FEATURES), summaries.correlation_cells(FEATURES))
+    loaded, valid, checksum, statistics, cells = values.agg(*counts, *measures).first()
+    return FeedProfile(loaded, checksum, scaling_from(statistics, FEATURES, valid), cells if valid else [])
+
+
 @dataclass
 class _ReportTables:
     """The content of each report, under the report's name; computed at most once, and only if needed."""
 
     readings: DataFrame
+    profile: FeedProfile
     limits: Limits
     weights: Weights
 
@@ -73,11 +96,11 @@ class _ReportTables:
 
     @cached_property
     def driving_clusters(self) -> DataFrame:
-        return driving_clusters(spread(self.readings), fit_styles(self.readings))
+        return driving_clusters(spread(self.readings), fit_styles(self.readings, scaling=self.profile.scaling))
 
     @cached_property
     def correlation(self) -> DataFrame:
-        return summaries.correlation_matrix(self.readings)
+        return small_table(self.readings.sparkSession, self.profile.correlations, CORRELATION.schema)
 
     @cached_property
     def speed_trends(self) -> DataFrame:
@@ -110,12 +133,12 @@ class ReportJob:
         typed = typed_readings(feed, iso_times=self.iso_times)
         # The reports read the feed several times, but text is parsed only once.
         with staged(typed) if needs_parsing(feed) else nullcontext(typed) as rows:
-            checksum = F.sum(F.hash(*rows.columns).cast("decimal(10, 0)"))
-            loaded, cleaned, digest = rows.agg(F.count("*"), F.count_if(is_valid()), checksum).first()
+            profile = profile_feed(rows)
+            loaded, cleaned = profile.loaded_rows, profile.scaling.rows
             log.info("Loaded %d rows, of which %d are valid readings", loaded, cleaned)
-            tables = _ReportTables(rows.where(is_valid()), self.limits, self.weights)
-            folder = ReportFolder(feed.sparkSession, self.output_dir)
-            written = self._write(folder, tables, f"{loaded} rows, checksum {digest}, {self.limits}, {self.weights}")
+            tables = _ReportTables(rows.where(is_valid()), profile, self.limits, self.weights)
+            fingerprint = f"{loaded} rows, checksum {profile.checksum}, {self.limits}, {self.weights}"
+            written = self._write(ReportFolder(feed.sparkSession, self.output_dir), tables, fingerprint)
             uploaded, failed = self._upload(tables)
         return ReportRun(loaded, cleaned, written, uploaded, failed)
 

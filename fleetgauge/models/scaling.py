@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _STABLE_DIGITS = 9
@@ -57,14 +57,20 @@ class Scaling:
         return Scaling(self.columns, self.rows, [0.0] * len(lows), [1.0] * len(lows), lows, highs)
 
 
+def column_statistics(columns: Sequence[str]) -> Column:
+    """Aggregate: what `scaling_from` needs to know of the columns' non-null values."""
+    measures = {"means": F.avg, "deviations": F.stddev_pop, "lows": F.min, "highs": F.max}
+    return F.struct(*[F.array(*map(measure, columns)).alias(name) for name, measure in measures.items()])
+
+
+def scaling_from(statistics: Row, columns: Sequence[str], rows: int) -> Scaling:
+    constant = [low == high for low, high in zip(statistics.lows, statistics.highs, strict=True)]
+    means = np.where(constant, statistics.lows, statistics.means).tolist()
+    deviations = np.where(constant, 0.0, statistics.deviations).tolist()
+    return Scaling(list(columns), rows, means, deviations, statistics.lows, statistics.highs)
+
+
 def fit_scaling(points: DataFrame, columns: Sequence[str]) -> Scaling:
     """Measure the columns in one pass. MLlib's scaler would use the sample deviation instead."""
-    statistics = {"means": F.avg, "deviations": F.stddev_pop, "lows": F.min, "highs": F.max}
-    row = points.agg(
-        F.count("*").alias("rows"),
-        *[F.array(*map(measure, columns)).alias(name) for name, measure in statistics.items()],
-    ).first()
-    constant = [low == high for low, high in zip(row.lows, row.highs, strict=True)]
-    means = np.where(constant, row.lows, row.means).tolist()
-    deviations = np.where(constant, 0.0, row.deviations).tolist()
-    return Scaling(list(columns), row.rows, means, deviations, row.lows, row.highs)
+    statistics, rows = points.agg(column_statistics(columns), F.count("*")).first()
+    return scaling_from(statistics, columns, rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge import schemas
 from fleetgauge.models.kmeans import ClusterModel, fit_kmeans, iterate_from
-from fleetgauge.models.scaling import fit_scaling
+from fleetgauge.models.scaling import Scaling, fit_scaling
 from fleetgauge.rules import EVENTS
 from fleetgauge.sources.tables import small_table
 from fleetgauge.sources.workspace import cached, checkpoint
@@ -29,9 +29,12 @@ def standardise_features(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"z_speed": z_speed, "z_rpm": z_rpm})
 
 
-def fit_styles(readings: DataFrame, k: int = STYLES) -> ClusterModel:
-    """`k` styles, numbered by rising speed. With fewer than `k` readings the model has no centres."""
-    scaling = fit_scaling(readings, FEATURES)
+def fit_styles(readings: DataFrame, k: int = STYLES, scaling: Scaling | None = None) -> ClusterModel:
+    """`k` styles, numbered by rising speed. With fewer than `k` readings the model has no centres.
+
+    A caller that already has the readings' `scaling` saves one pass over them.
+    """
+    scaling = scaling or fit_scaling(readings, FEATURES)
     return fit_kmeans(readings, scaling, [k])[0].model if scaling.rows >= k else ClusterModel(scaling, [])
 
 

@@ -42,8 +42,8 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     return daily_totals(readings).drop("Speed_Sum", "RPM_Sum")
 
 
-def correlation_matrix(readings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """Pearson's `corr` for each ordered pair of columns: null if one is constant, no rows without readings."""
+def correlation_cells(columns: Sequence[str] = MEASURES) -> Column:
+    """Aggregate: the rows of `correlation_matrix`, as an array."""
     cells = [
         F.struct(
             F.lit(x).alias("var_x"),
@@ -53,7 +53,12 @@ def correlation_matrix(readings: DataFrame, columns: Sequence[str] = MEASURES) -
         for x in columns
         for y in columns
     ]
-    matrix = readings.agg(F.count("*").alias("rows"), F.array(*cells).alias("cells"))
+    return F.array(*cells)
+
+
+def correlation_matrix(readings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Pearson's `corr` for each ordered pair of columns: null if one is constant, no rows without readings."""
+    matrix = readings.agg(F.count("*").alias("rows"), correlation_cells(columns).alias("cells"))
     return matrix.where(F.col("rows") > 0).select(F.inline("cells"))
 
 

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from fleetgauge import Limits
 from fleetgauge.jobs.dashboard import DASHBOARD_REPORTS, cluster_views, load_reports, refresh_dashboard
-from fleetgauge.jobs.reports import ALL_REPORTS, SUMMARY_REPORTS, ReportJob
-from fleetgauge.operators.summaries import daily_summary
+from fleetgauge.jobs.reports import ALL_REPORTS, SUMMARY_REPORTS, ReportJob, profile_feed
+from fleetgauge.models.scaling import fit_scaling
+from fleetgauge.operators.summaries import correlation_matrix, daily_summary
 from fleetgauge.operators.views import record_totals
 from fleetgauge.sources.reports import DAILY_SUMMARY, DRIVING_CLUSTERS, SAFETY_SUMMARY, SPEED_TRENDS, ReportFolder
 from fleetgauge.sources.store import JsonFolderStore, MongoStore
@@ -54,6 +55,15 @@ def test_the_job_writes_every_report_in_order(spark, finished):
     ]
 
 
+def test_the_profile_counts_all_rows_but_measures_only_valid_ones(table):
+    valid = [("A", at(0), 10.0, 900.0), ("A", at(1), 30.0, 2100.0)]
+    profile = profile_feed(table([*valid, ("A", at(2), -1.0, 5000.0), (None, at(3), 200.0, 0.0)]))
+    assert (profile.loaded_rows, profile.scaling) == (4, fit_scaling(table(valid), ["gps_speed", "rpm"]))
+    assert profile.correlations == correlation_matrix(table(valid)).collect()
+    assert profile.checksum != profile_feed(table(valid)).checksum
+    assert profile_feed(table([(None, at(3), 200.0, 0.0)])).correlations == []
+
+
 def test_vehicles_that_share_a_trend_key_keep_their_own_output(finished):
     trends = sorted(Path(finished[0].output_dir).glob("speed_trends/Trend=*"))
     assert [csv_lines(folder)[1:] for folder in trends] == [
