@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -23,7 +23,6 @@ from fleetgauge.functions.times import midnight
 from fleetgauge.models.scaling import fit_scaling
 from fleetgauge.operators.events import event_tallies
 from fleetgauge.rules import COUNT_COLUMNS, EVENTS, HIGH_RPM
-from fleetgauge.sources.workspace import checkpoint
 
 ENGINE_FAULT = "engine_fault"
 BRAKE_FAULT = "brake_fault"
@@ -52,16 +51,22 @@ class FaultSettings:
 DEFAULT_SETTINGS = FaultSettings()
 
 
-def _driving_features(readings: DataFrame, cutoff: date, max_rpm: float) -> DataFrame:
-    known = readings.where(
-        (F.col("timestamp") >= midnight(cutoff - timedelta(HISTORY_DAYS)))
-        & (F.col("timestamp") < midnight(cutoff))
+def _driving_features(readings: DataFrame, cutoffs: Sequence[date], max_rpm: float) -> DataFrame:
+    time = F.col("timestamp")
+    is_known = {
+        cutoff: (time >= midnight(cutoff - timedelta(HISTORY_DAYS)))
+        & (time < midnight(cutoff))
         & (F.col("received_at") < midnight(cutoff))
-    )
-    tallies = event_tallies(known, more={"rpm_sum": clip(F.col("rpm"), 0.0, max_rpm)})
+        for cutoff in cutoffs
+    }
+    known_at = F.explode(F.array(*[F.when(condition, cutoff) for cutoff, condition in is_known.items()]))
+    known = readings.where(reduce(or_, is_known.values())).withColumn("Cutoff", known_at).dropna(subset="Cutoff")
+    # A vehicle has a timeline for each cutoff, so that no step starts from a reading that the cutoff does not know.
+    timelines = known.withColumn("VehicleID", F.struct("VehicleID", "Cutoff")).drop("Cutoff")
+    tallies = event_tallies(timelines, more={"rpm_sum": clip(F.col("rpm"), 0.0, max_rpm)})
     sums = tallies.groupBy("VehicleID").agg(*totals(*COUNT_COLUMNS, "Records", "rpm_sum"))
     return sums.select(
-        "VehicleID",
+        "VehicleID.*",
         "Records",
         # Most rates are near 0 and a few near 1; the root evens that out.
         *[F.sqrt(F.col(event.count) / F.col("Records")).alias(event.rate) for event in EVENTS],
@@ -73,28 +78,31 @@ def build_examples(
     readings: DataFrame,
     vehicles: DataFrame,
     visits: DataFrame,
-    cutoff: date,
+    cutoffs: Sequence[date],
     reasons: Sequence[str],
     settings: FaultSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """`FEATURES` for each vehicle that is registered or drove before the cutoff, and what came after.
+    """`FEATURES` for each `Cutoff` and each vehicle that is registered or drove before it, and what came after.
 
     `Records` counts its recent readings, which need their `received_at`. `Had_Fault` tells whether it had a visit
     for one of `reasons` within the horizon, and `Fault_Day` how many days after the cutoff the first one was.
+    Each input is read once, however many cutoffs there are.
     """
-    day, reason = F.datediff("visit_date", F.lit(cutoff)), F.col("reason")
+    key, each_cutoff = ["VehicleID", "Cutoff"], F.explode(F.lit(sorted(set(cutoffs))))
+    day, reason = F.datediff("visit_date", "Cutoff"), F.col("reason")
     weight = F.when(day < 0, F.pow(2.0, (day + 1) / settings.fault_half_life_days))
-    distinct_visits = visits.where(day < HORIZON_DAYS).select("VehicleID", "visit_date", "reason").distinct()
-    workshop = distinct_visits.groupBy("VehicleID").agg(
+    distinct_visits = visits.select("VehicleID", "visit_date", "reason").distinct().withColumn("Cutoff", each_cutoff)
+    workshop = distinct_visits.where(day < HORIZON_DAYS).groupBy(key).agg(
         F.sum(F.when(reason == ENGINE_FAULT, weight)).alias("Engine_Faults"),
         F.sum(F.when(reason == BRAKE_FAULT, weight)).alias("Brake_Faults"),
         F.min(F.when((day >= 0) & reason.isin(*reasons), day)).alias("Fault_Day"),
     )
-    ages = vehicles.select("VehicleID", (cutoff.year - F.col("model_year").cast("double")).alias("Age"))
-    driving = _driving_features(readings, cutoff, settings.max_rpm)
-    examples = driving.join(ages, "VehicleID", "full").join(workshop, "VehicleID", "left")
+    age = (F.year("Cutoff") - F.col("model_year").cast("double")).alias("Age")
+    ages = vehicles.withColumn("Cutoff", each_cutoff).select(*key, age)
+    driving = _driving_features(readings, cutoffs, settings.max_rpm)
+    examples = driving.join(ages, key, "full").join(workshop, key, "left")
     complete = examples.fillna(0, ["Records", "Engine_Faults", "Brake_Faults", *[event.rate for event in EVENTS]])
-    return checkpoint(complete.withColumn("Had_Fault", F.col("Fault_Day").isNotNull()))
+    return complete.withColumn("Had_Fault", F.col("Fault_Day").isNotNull())
 
 
 def _count_faults(examples: DataFrame) -> tuple[int, int]:

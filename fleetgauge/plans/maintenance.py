@@ -14,7 +14,7 @@ from fleetgauge.plans import sql_fragments as sql
 from fleetgauge.plans.inputs import load_readings
 from fleetgauge.sources import files
 from fleetgauge.sources.tables import load_table
-from fleetgauge.sources.workspace import new_folder
+from fleetgauge.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,8 @@ def _examples(spark: SparkSession, data_dir: str, cutoff: date, reasons: Sequenc
     readings = load_readings(spark, data_dir, "received_at")
     vehicles, visits = (load_table(spark, data_dir, name) for name in ("vehicles", "workshop_visits"))
     cutoffs = (cutoff - timedelta(faults.HORIZON_DAYS), cutoff)
-    return [faults.build_examples(readings, vehicles, visits, day, reasons) for day in cutoffs]
+    examples = checkpoint(faults.build_examples(readings, vehicles, visits, cutoffs, reasons))
+    return [examples.where(F.col("Cutoff") == day) for day in cutoffs]
 
 
 def _report_quality(predictions: DataFrame, risk: str, output: str | None) -> None:

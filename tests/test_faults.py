@@ -11,6 +11,7 @@ from fleetgauge import schemas
 from fleetgauge.models import faults
 from fleetgauge.models.backtest import backtest_labels
 from fleetgauge.plans import maintenance
+from fleetgauge.sources.tables import load_table
 from tests.support import assert_same_table, at, rows_of, run_sql, sample_dir, to_pandas
 from tests.tables import write_tables
 
@@ -61,7 +62,7 @@ def test_features_use_nothing_from_after_the_cutoff(table):
     def examples(readings, later_days):
         visits = earlier + [(3, "A", CUTOFF + timedelta(day), "engine_fault", None) for day in later_days]
         inputs = table(readings, schemas.READINGS), table([], schemas.VEHICLES), table(visits, schemas.WORKSHOP_VISITS)
-        return faults.build_examples(*inputs, CUTOFF, ["engine_fault"])
+        return faults.build_examples(*inputs, [CUTOFF], ["engine_fault"])
 
     sound, faulty = examples(known, [14]), examples(known + unknown, [0, 13])
     assert rows_of(sound, "Records", "Engine_Faults", "Had_Fault") == [(2, 1, False)]
@@ -69,11 +70,25 @@ def test_features_use_nothing_from_after_the_cutoff(table):
     assert_same_table(sound.select(*faults.FEATURES), faulty.select(*faults.FEATURES))
 
 
+def test_cutoffs_share_one_scan_but_not_their_readings(spark, tmp_path):
+    times = [(-20 * DAY, 0), (-14 * DAY - 1, 0), (-14 * DAY, 0), (-9 * DAY, 5 * DAY), (-9 * DAY + 1, 0), (-DAY, 0)]
+    readings = [("A", at(time), 90.0 * (n % 2), 900.0, at(time + delay)) for n, (time, delay) in enumerate(times)]
+    visits = [(1, "A", CUTOFF - timedelta(3), "engine_fault", None)]
+    data_dir = write_tables(tmp_path, readings=readings, workshop_visits=visits)
+    inputs = [load_table(spark, data_dir, name) for name in ("readings", "vehicles", "workshop_visits")]
+    cutoffs = [CUTOFF - timedelta(7), CUTOFF]
+    together = faults.build_examples(*inputs, cutoffs, ["engine_fault"])
+    assert together._jdf.queryExecution().optimizedPlan().collectLeaves().size() == len(inputs)
+    assert rows_of(together, "Cutoff", "Records", "Fault_Day") == [(cutoffs[0], 4, 4), (cutoffs[1], 4, None)]
+    earlier, later = (faults.build_examples(*inputs, [cutoff], ["engine_fault"]) for cutoff in cutoffs)
+    assert_same_table(together, earlier.union(later))
+
+
 def test_an_old_fault_still_counts_but_for_less(table):
     visits = [(age, str(age), CUTOFF - timedelta(age), "engine_fault", None) for age in (1, 91)]
     vehicles = [(vehicle, None, None, None) for vehicle in ("1", "91", "sound")]
     inputs = table([], schemas.READINGS), table(vehicles, schemas.VEHICLES), table(visits, schemas.WORKSHOP_VISITS)
-    examples = faults.build_examples(*inputs, CUTOFF, ["engine_fault"])
+    examples = faults.build_examples(*inputs, [CUTOFF], ["engine_fault"])
     assert rows_of(examples, "VehicleID", "Engine_Faults") == [("1", 1.0), ("91", 0.25), ("sound", 0.0)]
 
 
