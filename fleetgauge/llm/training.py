@@ -16,6 +16,16 @@ def _least_shingles(texts: pa.Array) -> pa.Array:
     return pa.array(np.array([shingles[:1].sum() for shingles in sets]).view(np.int64))
 
 
+def _least_hashes(rows: DataFrame, size: int) -> DataFrame:
+    """The `size` rows whose `doc_id` has the least hash.
+
+    A plain limit would send that many from every partition to one task. Hashes are uniform, so a filter that lets
+    twice as many through in all leaves the same rows to choose.
+    """
+    order, share = F.xxhash64("doc_id"), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(order <= (share - 0.5) * 2.0**64).orderBy(order, "doc_id").limit(size)
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """At most `max_examples` rows of `doc_id`, `text` and `label`, drawn by a hash of the id.
 
@@ -25,8 +35,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     """
     value = F.col(label).try_cast("double")
     by_id = labels.where(value.isin(0, 1)).groupBy("doc_id").agg(F.max(value).cast("int").alias("label"))
-    present = by_id.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = _least_hashes(by_id.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples)
     examples = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
     marked = examples.withColumn("kind", text_udf(_least_shingles, "long")("text"))
     first = F.min(F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text"))
