@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -23,8 +24,9 @@ class MinHash:
     """Which texts are near copies, and how they are sketched.
 
     Texts are near copies if the Jaccard similarity of their sets of `shingle_words`-word shingles is at least
-    `min_percent` percent. Of each of `permutations` minima, a signature keeps the lowest `bits` bits. The bands and
-    the cut on the estimate are each chosen to miss a pair at the very threshold with a chance of at most `miss`.
+    `min_percent` percent. Of each of `permutations` minima, a signature keeps the lowest `bits` bits. A pair at the
+    very threshold shares at least `min_shared_bands` bands and passes the cut on the estimate; each of the two
+    fails with a chance of at most `miss`.
     """
 
     shingle_words: int = 5
@@ -32,22 +34,34 @@ class MinHash:
     permutations: int = 192
     bits: int = 2
     miss: float = 1e-6
+    min_shared_bands: int = 4
 
     def __post_init__(self) -> None:
         if self.bits not in (1, 2, 4, 8) or self.permutations * self.bits % 64:
             raise ValueError("bits must be 1, 2, 4 or 8, and a signature must fill whole 64-bit words")
-        if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("shingle_words must be at least 1, and min_percent between 1 and 100")
-        if self._band_miss(1) > self.miss:
+        if min(self.shingle_words, self.min_shared_bands) < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError("shingle_words and min_shared_bands must be at least 1, and min_percent from 1 to 100")
+        if self._assured_bands(1) < self.min_shared_bands:
             raise ValueError("So low a threshold needs more permutations")
 
-    def _band_miss(self, rows: int) -> float:
-        return (1 - (self.min_percent / 100) ** rows) ** (self.permutations // rows)
+    def _assured(self, trials: int, rate: float) -> int:
+        """The most successes that independent trials reach but for a chance of `miss`: a low binomial quantile."""
+        chances = (math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(trials + 1))
+        return sum(total <= self.miss for total in accumulate(chances))
 
-    @property
+    def _assured_bands(self, rows: int) -> int:
+        return self._assured(self.permutations // rows, (self.min_percent / 100) ** rows)
+
+    @cached_property
     def band_rows(self) -> int:
         """The most minima that a band can have, and so the fewest false candidates."""
-        return max(rows for rows in range(1, self.permutations + 1) if self._band_miss(rows) <= self.miss)
+        sizes = range(1, self.permutations + 1)
+        return max(rows for rows in sizes if self._assured_bands(rows) >= self.min_shared_bands)
+
+    @property
+    def shared_bands(self) -> int:
+        """How many bands near copies can be counted on to share."""
+        return self._assured_bands(self.band_rows)
 
     def _corrected(self, agreements: np.ndarray | int) -> np.ndarray | float:
         """Similarity from a count of equal fields, less those that different minima give by chance."""
@@ -56,10 +70,9 @@ class MinHash:
 
     @property
     def min_estimate(self) -> float:
-        """The estimate below which a pair is not worth confirming: a low quantile of a binomial distribution."""
-        trials, rate = self.permutations, 1 - (1 - self.min_percent / 100) * (1 - 2.0**-self.bits)
-        chances = (math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(trials + 1))
-        return self._corrected(sum(total <= self.miss for total in accumulate(chances)))
+        """The estimate below which a pair is not worth confirming."""
+        agreement = 1 - (1 - self.min_percent / 100) * (1 - 2.0**-self.bits)
+        return self._corrected(self._assured(self.permutations, agreement))
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarity of each pair of packed signatures, by counting the fields in which any bit differs."""

@@ -5,7 +5,7 @@
 3. Within each family, likely pairs are confirmed on their texts, so a text travels once and not once per band.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.components import TaskSizes, link_within_groups
@@ -17,12 +17,24 @@ from fleetgauge.llm.text import text_udf
 _SIGNATURE_WEIGHT = 16
 
 
-def _families(distinct: DataFrame, scheme: MinHash, sizes: TaskSizes, stage: Stage) -> DataFrame:
-    """The `group` of each `node` that has a likely near copy."""
+def _buckets(distinct: DataFrame, scheme: MinHash, stage: Stage) -> DataFrame:
+    """Each `group` in which a document must look for its near copies.
+
+    Boilerplate crowds a few buckets with documents that are otherwise unlike. Near copies share several buckets,
+    though, and need only meet in the least crowded of them (prefix filtering; Chaudhuri et al., ICDE 2006). If they
+    share n, that one is not among the n - 1 most crowded of either document, so every document can skip as many.
+    """
     banded = distinct.select(F.explode("bands").alias("group"), "node", "version")
     shared = stage(banded.groupBy("group").count().where("count > 1"))
+    crowded_first = Window.partitionBy("node", "version").orderBy(F.desc("count"), "group")
+    ranked = banded.join(shared, "group").withColumn("rank", F.row_number().over(crowded_first))
+    return ranked.where(F.col("rank") >= scheme.shared_bands).select(banded.columns)
+
+
+def _families(distinct: DataFrame, scheme: MinHash, sizes: TaskSizes, stage: Stage) -> DataFrame:
+    """The `group` of each `node` that has a likely near copy."""
     signatures = distinct.select("node", "version", "signature", F.lit(_SIGNATURE_WEIGHT).alias("weight"))
-    members = banded.join(shared, "group", "left_semi").join(signatures, ["node", "version"])
+    members = _buckets(distinct, scheme, stage).join(signatures, ["node", "version"])
     links = link_within_groups(members, scheme.likely_pairs, stage, sizes)
     heads = links.select("component").distinct()
     return links.union(heads.select("component", "component")).toDF("node", "group")

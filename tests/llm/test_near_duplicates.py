@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fleetgauge.llm.components import LINKS, TaskSizes, connected_components
+from fleetgauge.llm import near_duplicates
+from fleetgauge.llm.components import LINKS, TaskSizes, connected_components, link_within_groups
 from fleetgauge.llm.frames import scratch
 from fleetgauge.llm.minhash import MinHash
 from fleetgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -54,6 +55,21 @@ def test_the_threshold_is_exact_and_one_row_of_each_class_stays(corpus):
     assert rows_of(kept, "doc_id") == [(0,), (2,), (3,), (4,), (5,)]
 
 
+def test_boilerplate_crowds_no_bucket_and_hides_no_pair_at_the_threshold(corpus, monkeypatch):
+    boilerplate, largest = [f"common{n}" for n in range(45)], []
+    texts = [boilerplate + [f"own{doc}-{n}" for n in range(55)] for doc in range(2000)]
+
+    def measured(members, *args, **options):
+        largest.append(max(row["count"] for row in members.groupBy("group").count().collect()))
+        return link_within_groups(members, *args, **options)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", measured)
+    docs = corpus(documents(texts + [words[:80] for words in texts[:200]]))
+    copies = near_duplicate_classes(docs, MinHash(shingle_words=1)).where("NOT kept")
+    assert rows_of(copies, "doc_id", "component_id") == [(2000 + n, n) for n in range(200)]
+    assert max(largest) < 60
+
+
 def test_an_empty_table(corpus):
     assert near_duplicate_classes(corpus([])).collect() == []
 
