@@ -10,7 +10,7 @@ from fleetgauge.functions.safety import raises, tally
 from fleetgauge.functions.times import midnight
 from fleetgauge.operators.events import acceleration_of, vehicle_totals
 from fleetgauge.operators.scoring import with_scores
-from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.skew import fits_broadcast, lookup
 from fleetgauge.operators.timeline import slice_totals, with_slices
 from fleetgauge.operators.views import RISKIEST_FIRST
 from fleetgauge.rules import (
@@ -101,13 +101,16 @@ def class_limit_alerts(
 ) -> DataFrame:
     """One row for each reading and each speed or rpm limit of its vehicle's class that it breaks.
 
-    Only readings above the lowest limit of any class are joined, and only to their own vehicles' entries.
+    Only readings above the lowest limit of any class are joined. A registry that is too large to broadcast is
+    first cut to their vehicles, which costs a second scan of the readings.
     """
     limits, watched = class_limits(defaults), (OVERSPEED, HIGH_RPM)
     lowest = [F.least(F.min(limits.of(event)), F.lit(defaults.of(event))).alias(event.name) for event in watched]
     strictest = Limits(**classes.agg(*lowest).first().asDict())
     suspects = readings.where(raises(OVERSPEED, strictest) | raises(HIGH_RPM, strictest))
-    entries = vehicles.join(suspects.select("VehicleID").distinct(), "VehicleID", "left_semi")
+    entries = vehicles.select("VehicleID", "fleet_id", "class_id")
+    if not fits_broadcast(entries):
+        entries = entries.join(suspects.select("VehicleID").distinct(), "VehicleID", "left_semi")
 
     def breach(event: Event) -> Column:
         return F.struct(

@@ -47,6 +47,11 @@ def with_load(rows: DataFrame, crowded: DataFrame, *keys: Column | str) -> DataF
     return rows.withColumn("_group", F.xxhash64(*keys)).join(crowded, "_group", "left").drop("_group")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the size up to which Spark broadcasts it in a join."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join `facts`, in which any key may be hot, to a `table` that has few rows for each key.
 
@@ -54,8 +59,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left
     of each crowded key are dealt out over as many tasks as they need, each with a copy of that key's rows in `table`.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    is_small = estimated_bytes(table) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    crowded = None if is_small else crowded_groups(facts, *keys)
+    crowded = None if fits_broadcast(table) else crowded_groups(facts, *keys)
     if crowded is None:
         return facts.join(table, keys, how)
     shares = F.coalesce(F.ceil(2 * F.col(LOAD)), F.lit(1))

@@ -66,6 +66,13 @@ def test_class_alerts_filter_before_the_join_and_copy_no_registry(spark, sample_
     assert "_salt" not in plan
 
 
+def test_class_alerts_need_one_scan_and_no_shuffle_with_a_small_registry(spark, sample_tables):
+    registry = [load_table(spark, sample_tables, name) for name in ("vehicles", "vehicle_classes")]
+    plan = final_plan(class_limit_alerts(load_readings(spark, sample_tables), *registry))
+    assert plan.count("readings.parquet") == 1
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_filters_reach_the_scan(spark, sample_tables, monkeypatch):
     # A checkpoint would hide the scan from the final plan.
     monkeypatch.setattr("fleetgauge.operators.numbering.checkpoint", lambda rows: rows)
