@@ -5,8 +5,8 @@ prefix is made just long enough for its suffixes to fit a task (Mansour et al.,
 
 The tree is sparse without being lossy. Each window of `min_words` words is represented by one suffix that starts
 in its first half, chosen by the window's content alone (a minimizer), so equal windows meet in the same subtree.
-The first words of that suffix, which lie wholly inside the window, are its *stem*. Hashes only route suffixes:
-every repeat is established on the words themselves.
+The first words of that suffix, which lie wholly inside the window, are its *stem*. Hashes route suffixes, and a
+subtree compares the words themselves. Only the shares of a subtree that no prefix can split compare digests.
 """
 
 from collections.abc import Iterator

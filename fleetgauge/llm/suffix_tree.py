@@ -1,12 +1,12 @@
 """One subtree of a corpus's sparse suffix tree, and the repeats below it."""
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from fleetgauge.llm.arrays import ranges
-from fleetgauge.llm.text import Words, lists_of
+from fleetgauge.llm.text import Words, bytes_of
 
 FINDINGS = "doc long, version long, start long, end long, label binary"
 
@@ -38,9 +38,12 @@ def _tree_from(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, dep
 
 
 def _labels(words: Words, starts: np.ndarray, width: int) -> pa.Array:
-    """The `width` words from each start, joined by spaces."""
-    values = words.values().take(ranges(starts, np.full(len(starts), width))).cast(pa.binary())
-    return pc.binary_join(lists_of(np.arange(len(starts) + 1) * width, values), b" ")
+    """For the `width` words from each start, however they are spaced, 128 bits of their SHA-256."""
+    if not len(starts):
+        return pa.array([], pa.binary())
+    data, offsets = bytes_of(words.values(), b" ")
+    bounds = zip(offsets[starts].tolist(), offsets[starts + width].tolist())
+    return pa.array([hashlib.sha256(data[begin:end]).digest()[:16] for begin, end in bounds], pa.binary())
 
 
 def find_repeats(suffixes: pa.Table, min_words: int) -> pa.Table:
@@ -52,7 +55,7 @@ def find_repeats(suffixes: pa.Table, min_words: int) -> pa.Table:
     do. The union of a suffix's repeated windows is its part of the maximal repeat around it.
 
     A suffix marked `partial` has more of its subtree in other tasks. Its windows that are first here are therefore
-    returned too, with their words as `label`, to be compared with the firsts of those tasks.
+    returned too, with a digest of their words as `label`, to be compared with the firsts of those tasks.
     """
     suffixes = suffixes.sort_by("doc")
     doc, start, lead, partial = (suffixes[name].to_numpy() for name in ("doc", "start", "lead", "partial"))

@@ -64,6 +64,14 @@ def test_no_subtree_holds_much_of_a_passage_that_all_documents_share(corpus, mon
     assert largest.value.args[0] < 150
 
 
+def test_shares_of_a_subtree_agree_on_a_passage_however_it_is_spaced(corpus):
+    chance = random.Random(2)
+    passage = prose(chance, 50)
+    spaced = ["".join(word + chance.choice([" ", "  ", "\n", "\t "]) for word in passage) for _ in range(200)]
+    cut = remove_repeated_passages(corpus(documents([f"own{n} {text}" for n, text in enumerate(spaced)])), 50, 10)
+    assert rows_of(cut, "doc_id", "n_removed") == [(n, 50 * (n > 0)) for n in range(200)]
+
+
 def test_an_empty_table(corpus):
     assert remove_repeated_passages(corpus([])).collect() == []
 
