@@ -13,7 +13,7 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
-# One query for each way of working along a timeline or joining to a hot key.
+# One query for each way of working along a timeline, or of joining or grouping by a hot key.
 SKEW_SENSITIVE = [
     "acceleration_source_agreement",
     "class_limit_scores",
@@ -22,6 +22,7 @@ SKEW_SENSITIVE = [
     "event_episodes",
     "frozen_sensor_runs",
     "harsh_brake_context",
+    "merge_feeds",
     "rpm_anomalies",
     "sensor_health",
     "trip_summary",

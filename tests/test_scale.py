@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.cleaning import valid_readings
+from fleetgauge.operators.cleaning import merge_feeds, valid_readings
 from fleetgauge.operators.late import safety_daily_between
 from fleetgauge.operators.numbering import with_position
 from fleetgauge.operators.registry import class_limit_alerts
@@ -143,6 +143,35 @@ def test_a_hot_join_key_is_dealt_out_when_the_table_is_too_large_to_broadcast(sp
     assert max(rows for _, rows in shares) < ROWS / 4
 
 
+def feed_of(spark, rows, seconds="id", speed="50d"):
+    return spark.range(rows, numPartitions=2).selectExpr(
+        "'hot' AS VehicleID", f"timestamp_seconds({seconds}) AS timestamp", f"{speed} AS gps_speed", "900d AS rpm"
+    )
+
+
+@pytest.mark.parametrize("rows", [ROWS // 10, ROWS])
+def test_a_task_merges_no_more_readings_as_the_feeds_grow(spark, rows):
+    with configured(spark, {MAX_GROUP_ROWS: "2000"}):
+        merged = merge_feeds({"a": feed_of(spark, rows, speed="0d"), "b": feed_of(spark, rows, speed="double('-0')")})
+        after_shuffle, before_shuffle = final_plan(merged).split("Exchange hashpartitioning")
+        sizes = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert "Aggregate" in after_shuffle
+    assert "Aggregate" not in before_shuffle
+    assert max(sizes) <= 2000
+    assert rows_of(merged.groupBy("a", "b").count()) == [(1, 1, rows)]
+
+
+def test_the_copies_of_a_stuck_reading_are_counted_before_the_shuffle(spark):
+    feed = feed_of(spark, ROWS, seconds="if(id % 3 = 0, 0, id)")
+    with configured(spark, {MAX_GROUP_ROWS: "2000"}):
+        merged = merge_feeds({"a": feed, "b": feed})
+        plan = final_plan(merged)
+    ordinary, stuck = plan.split("Exchange hashpartitioning")[1:]
+    assert "Aggregate" not in ordinary[: ordinary.index("isnull(_load")]
+    assert "Aggregate" in stuck[: stuck.index("Join")]
+    assert rows_of(merged.groupBy("a", "b").count()) == [(1, 1, ROWS * 2 // 3), (ROWS // 3, ROWS // 3, 1)]
+
+
 def test_positions_run_on_across_partitions(spark, crowded):
     numbered = with_position(spark.range(ROWS).selectExpr(f"id * 7 % {ROWS} AS value"), "value")
     assert numbered.rdd.getNumPartitions() > 1
