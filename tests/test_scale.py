@@ -172,6 +172,16 @@ def test_the_copies_of_a_stuck_reading_are_counted_before_the_shuffle(spark):
     assert rows_of(merged.groupBy("a", "b").count()) == [(1, 1, ROWS * 2 // 3), (ROWS // 3, ROWS // 3, 1)]
 
 
+def test_a_stuck_reading_stays_one_row_whatever_the_sign_of_its_zero(spark):
+    stuck = feed_of(spark, ROWS, seconds="if(id % 3 = 0, 0, id)", speed="0d")
+    with configured(spark, {MAX_GROUP_ROWS: "2000"}):
+        merged = merge_feeds({"a": stuck, "b": feed_of(spark, ROWS, speed="double('-0')")})
+        sizes = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
+    copies = rows_of(merged.groupBy("a", "b").count())
+    assert copies == [(0, 1, ROWS // 3 - 1), (1, 1, ROWS * 2 // 3), (ROWS // 3, 1, 1)]
+    assert max(sizes) <= 2000
+
+
 def test_positions_run_on_across_partitions(spark, crowded):
     numbered = with_position(spark.range(ROWS).selectExpr(f"id * 7 % {ROWS} AS value"), "value")
     assert numbered.rdd.getNumPartitions() > 1
