Read stored readings once per batch in stream_safety_scores

Symptom: Each batch of stream_safety_scores scanned the stored readings three times and joined them to its vehicle-days twice, its own rows included.
Evidence: On 6.0 million readings it read 63.4 million rows and shuffled 648 MB in 111 stages; two of the three scans only sampled for crowded keys.
Fix: Pick the rows to recount once: the batch's own files skip the join, the daily counts tell whether a vehicle-day can be crowded enough to need sampling, and replaced days are fetched by their key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 944 -> 854 s, shuffle 5.04 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.50 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4976 -> 3664 s, shuffle 42.25 -> 31.84 GB, spill 21.40 -> 13.45 GB, read 36.44 -> 27.47 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 918 -> 742 s, shuffle 5.13 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 3.49 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -5,6 +5,7 @@ With each day's first and last reading kept beside its counts, that step can be
 daily rows alone.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -30,11 +31,14 @@ LINKED_DAYS = schemas.columns(
 )
 
 
-def linked_days(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Daily event counts from derived acceleration, with each vehicle-day's first and last reading."""
+def linked_days(readings: DataFrame, limits: Limits = DEFAULT_LIMITS, group_bound: float = math.inf) -> DataFrame:
+    """Daily event counts from derived acceleration, with each vehicle-day's first and last reading.
+
+    No vehicle-day has more readings than `group_bound`.
+    """
     sums = tally(limits, step_acceleration())
     return (
-        slice_totals(with_slices(readings), sums)
+        slice_totals(with_slices(readings, group_bound=group_bound), sums)
         .groupBy("VehicleID", utc_date().alias("Date"))
         .agg(
             *totals(*sums),

@@ -36,12 +36,13 @@ def thin_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=_sampled_fraction(rows), seed=0)
 
 
-def crowded_groups(rows: DataFrame, *keys: Column | str) -> DataFrame | None:
+def crowded_groups(rows: DataFrame, *keys: Column | str, group_bound: float = math.inf) -> DataFrame | None:
     """All groups of `keys` with too many rows for one task, as a table for `with_load`; None if there is none.
 
-    Groups are measured in a thin sample. Only an input that is known to have too few rows is not read.
+    Groups are measured in a thin sample. Only an input that is known to have too few rows is not read: in all,
+    or in each group, if the caller has counted that none has more than `group_bound`.
     """
-    if row_bound(rows) <= max_group_rows(rows):
+    if min(row_bound(rows), group_bound) <= max_group_rows(rows):
         return None
     return _crowded_in_sample(thin_sample(rows), *keys)
 
@@ -91,14 +92,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left", group_bound: float = math.inf
+) -> DataFrame:
     """Join `facts`, in which any key may be hot, to a `table` that has few rows for each key.
 
     Spark broadcasts a table that is within its size threshold, and then no key matters. Beyond that, the facts
     of each crowded key are dealt out over as many tasks as they need, each with a copy of that key's rows in `table`.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. No key has more facts than `group_bound`.
     """
-    crowded = None if fits_broadcast(table) else crowded_groups(facts, *keys)
+    crowded = None if fits_broadcast(table) else crowded_groups(facts, *keys, group_bound=group_bound)
     if crowded is None:
         return facts.join(table, keys, how)
     shares = F.coalesce(F.ceil(2 * F.col(LOAD)), F.lit(1))

@@ -5,6 +5,7 @@ into slices instead. Rows are ordered within their slice, and a second window, o
 each slice, carries whatever has to cross from one slice to the next.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,15 +25,18 @@ _MAX_SLICES_PER_SECOND = 1_000_000
 _PART_LOAD = 0.5
 
 
-def with_slices(rows: DataFrame, order: Order = READING_ORDER, seconds: int = SECONDS_PER_HOUR) -> DataFrame:
+def with_slices(
+    rows: DataFrame, order: Order = READING_ORDER, seconds: int = SECONDS_PER_HOUR, group_bound: float = math.inf
+) -> DataFrame:
     """Add the column `SLICE`, which never falls along a vehicle's `order`. The order starts with a time.
 
     A slice is one period of `seconds`. A period that is too much for one task is cut into as few equal parts as
     should do, and a part that still is, as under a stuck clock, into ranges of `order`. All other periods stay
     whole, so a vehicle has one slice for each period and a few more for each task's worth of its rows.
+    No vehicle has more rows in one period than `group_bound`.
     """
     period = period_number(order[0], seconds)
-    dense = crowded_groups(rows, "VehicleID", period)
+    dense = crowded_groups(rows, "VehicleID", period, group_bound=group_bound)
     if dense is None:
         return rows.withColumn(SLICE, period)
     second = F.unix_seconds(order[0])

@@ -17,10 +17,12 @@ from fleetgauge.jobs.incremental import (
     SafetyScoreTable,
     VehicleStatusTable,
 )
+from fleetgauge.operators import skew
 from fleetgauge.operators.cleaning import valid_readings
 from fleetgauge.operators.events import safety_daily
 from fleetgauge.operators.scoring import safety_summary
 from fleetgauge.operators.summaries import daily_summary
+from fleetgauge.session import configured
 from fleetgauge.sources import files, incremental
 from fleetgauge.streaming.alerts import HarshAlertTable
 from tests.support import assert_same_table, at, data_files, rows_of
@@ -40,6 +42,20 @@ def batch(table):
     return build
 
 
+@pytest.fixture
+def samples(spark, monkeypatch):
+    """The inputs that get sampled for crowded keys, where a group may have 20 rows and nothing is broadcast."""
+    sampled, draw = [], skew.thin_sample
+
+    def recording(rows):
+        sampled.append(rows)
+        return draw(rows)
+
+    monkeypatch.setattr(skew, "thin_sample", recording)
+    with configured(spark, {skew.MAX_GROUP_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield sampled
+
+
 @pytest.mark.parametrize(
     ("kind", "at_once"),
     [
@@ -172,6 +188,54 @@ def test_scores_stay_in_step_with_their_days_after_an_interruption(spark, batch,
     assert rows_of(live.read(), "Total_Records", "Harsh_Brake_Count", "Safety_Score") == [(3, 2, 40.0)]
 
 
+def test_a_recount_joins_only_earlier_readings_and_samples_none(spark, table, tmp_path, monkeypatch, samples):
+    joined = []
+
+    def counting(facts, *rest):
+        joined.append(facts.count())
+        return skew.lookup(facts, *rest)
+
+    monkeypatch.setattr("fleetgauge.jobs.incremental.lookup", counting)
+    live = SafetyScoreTable(spark, str(tmp_path))
+    for second, speed in enumerate([70, 10]):
+        rows = [(vehicle, at(second), speed, 900, at(second)) for vehicle in [None, "", *map(str, range(15))]]
+        live.apply(table([*rows, *rows, ("0", None, speed, 900, at(second))], schemas.READINGS), second)
+    assert (joined, samples) == ([0, 30], [])
+    assert rows_of(live.read(), "Total_Records", "Harsh_Brake_Count") == [(4, 1)] * 15
+
+
+def test_a_day_that_grows_crowded_over_batches_is_still_sampled(spark, batch, tmp_path, samples):
+    live = SafetyScoreTable(spark, str(tmp_path))
+    live.apply(batch(dict.fromkeys(range(0, 30, 2), 70)), 1)
+    assert not samples
+    live.apply(batch(dict.fromkeys(range(1, 30, 2), 10)), 2)
+    assert samples
+    assert rows_of(live.read(), "Total_Records", "Harsh_Brake_Count", "Harsh_Accel_Count") == [(30, 15, 14)]
+
+
+def test_only_the_latest_uncompacted_batch_is_told_apart(spark, table, tmp_path):
+    day = date(2024, 3, 15)
+    days = incremental.AppendTable(spark, str(tmp_path), schemas.VEHICLE_DAY, fan_in=2)
+
+    def apart(name):
+        return ["".join(vehicle for vehicle, _ in rows_of(part)) for part in days.stored_apart(name, [day])]
+
+    for name, expected in {"A": ["A", ""], "B": ["", "AB"], "C": ["C", "AB"]}.items():
+        days.add(table([(name, day)], schemas.VEHICLE_DAY), name)
+        assert apart(name) == expected
+    assert apart("A") == ["", "ABC"]
+
+
+def test_an_interrupted_recount_can_be_finished_after_another_batch(spark, table, batch, tmp_path):
+    live = SafetyDailyTable(spark, str(tmp_path))
+    live.apply(table([("B", at(0), 70, 900, at(0))], schemas.READINGS), 1)
+    with interrupted_at(f"{tmp_path}/commit-"):
+        live.apply(batch({0: 10}), 2)
+    live.apply(table([("B", at(1), 10, 900, at(1))], schemas.READINGS), 3)
+    live.apply(batch({0: 10}), 2)
+    assert rows_of(live.read(), "VehicleID", "Records", "Harsh_Brake_Count") == [("A", 1, 0), ("B", 2, 1)]
+
+
 def test_a_backfill_replaces_its_dates_and_no_others(spark, batch, tmp_path):
     path = str(tmp_path)
     backfill.store_safety_daily(valid_readings(batch({-DAY: 50, 5: 50, DAY: 50, 2 * DAY: 50})), path)
