@@ -236,6 +236,34 @@ def test_an_interrupted_recount_can_be_finished_after_another_batch(spark, table
     assert rows_of(live.read(), "VehicleID", "Records", "Harsh_Brake_Count") == [("A", 1, 0), ("B", 2, 1)]
 
 
+def test_a_merge_reads_its_batch_twice_and_a_redelivered_one_never(spark, table, batch, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(chunks):
+        for chunk in chunks:
+            rows_read.add(chunk.num_rows)
+            yield chunk
+
+    invalid = [(None, at(0), 10, 900, at(0)), ("A", None, 10, 900, at(0)), ("A", at(DAY), None, 900, at(0))]
+    feed = batch({-1: 70, 1: 10}).union(batch({1: 10})).union(table(invalid, schemas.READINGS))
+    live = SafetyDailyTable(spark, str(tmp_path))
+    for _ in range(2):
+        live.apply(feed.mapInArrow(counting, feed.schema), 1)
+    live.apply(table(invalid, schemas.READINGS), 2)
+    assert rows_read.value == 2 * feed.count()
+    assert rows_of(live.read(), "Records", "Harsh_Brake_Count") == [(1, 0), (2, 1)]
+
+
+def test_a_date_that_gets_no_rows_neither_loses_nor_revives_any(spark, table, tmp_path):
+    day, blank_day = date(2024, 3, 15), date(2024, 3, 16)
+    days = incremental.AppendTable(spark, str(tmp_path), schemas.VEHICLE_DAY, fan_in=2)
+    for names in ("A", "AB", "ABC"):
+        days.add(table([(names[-1], day)], schemas.VEHICLE_DAY), names, [day, blank_day])
+        for turn in range(2):
+            days.add(table([], schemas.VEHICLE_DAY), f"{names}/{turn}", [day, blank_day])
+            assert rows_of(days.read()) == [(name, day) for name in names]
+
+
 def test_a_backfill_replaces_its_dates_and_no_others(spark, batch, tmp_path):
     path = str(tmp_path)
     backfill.store_safety_daily(valid_readings(batch({-DAY: 50, 5: 50, DAY: 50, 2 * DAY: 50})), path)
