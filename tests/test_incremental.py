@@ -12,6 +12,7 @@ from fleetgauge.functions.numbers import totals
 from fleetgauge.jobs import backfill
 from fleetgauge.jobs.incremental import (
     DailySummaryTable,
+    FirstArrivalsTable,
     RevisedReadingsTable,
     SafetyDailyTable,
     SafetyScoreTable,
@@ -24,6 +25,7 @@ from fleetgauge.operators.scoring import safety_summary
 from fleetgauge.operators.summaries import daily_summary
 from fleetgauge.session import configured
 from fleetgauge.sources import files, incremental
+from fleetgauge.sources.workspace import cached
 from fleetgauge.streaming.alerts import HarshAlertTable
 from tests.support import assert_same_table, at, data_files, rows_of
 from tests.tables import awkward_readings
@@ -264,6 +266,50 @@ def test_a_date_that_gets_no_rows_neither_loses_nor_revives_any(spark, table, tm
             assert rows_of(days.read()) == [(name, day) for name in names]
 
 
+def test_first_arrivals_are_stored_without_a_sample_or_a_cached_copy(spark, table, tmp_path, monkeypatch, samples):
+    held = []
+
+    def recording(rows):
+        held.extend(rows.columns)
+        return cached(rows)
+
+    monkeypatch.setattr("fleetgauge.jobs.incremental.cached", recording)
+    live, fleet = FirstArrivalsTable(spark, str(tmp_path)), sorted(map(str, range(30)))
+    for number, speeds in enumerate([[0.0, 0.0, None], [-0.0, 10.0, 10.0, float("nan")], [], [10.0]]):
+        rows = [(vehicle, at(0), speed, 900, at(number)) for vehicle in [None, "", *fleet] for speed in speeds]
+        live.apply(table(rows, schemas.READINGS), number)
+    assert rows_of(live.read()) == [(vehicle, at(0), 10 * n, 900, at(n)) for vehicle in fleet for n in range(2)]
+    assert not samples
+    assert "timestamp" not in held
+
+
+def test_copies_alone_leave_their_date_as_it_is(spark, batch, tmp_path):
+    live = FirstArrivalsTable(spark, str(tmp_path))
+    live.apply(batch({0: 10}), 1)
+    before = data_files(tmp_path / "slots")
+    live.apply(batch({0: 10, DAY: 10}, received=DAY), 2)
+    assert {name.split("/")[0] for name in before ^ data_files(tmp_path / "slots")} == {"Date=2024-03-16"}
+    assert rows_of(live.read(), "timestamp", "First_Received") == [(at(0), at(0)), (at(DAY), at(DAY))]
+
+
+def test_an_hour_that_grows_crowded_over_batches_is_still_sampled(spark, batch, tmp_path, samples):
+    live = FirstArrivalsTable(spark, str(tmp_path))
+    for number, seconds in enumerate([range(15), range(15, 30), range(29, 31)]):
+        assert not samples
+        live.apply(batch(dict.fromkeys(seconds, 10)), number)
+    assert samples
+    assert live.read().count() == 31
+
+
+def test_first_arrivals_with_no_note_of_their_busiest_hour_are_sampled(spark, batch, tmp_path, samples):
+    live, record = FirstArrivalsTable(spark, str(tmp_path)), f"{tmp_path}/commit-1.json"
+    live.apply(batch(dict.fromkeys(range(30), 10)), 1)
+    files.write_json(spark, record, files.read_json(spark, record) | {"notes": {}})
+    live.apply(batch({29: 10, 30: 10}), 2)
+    assert samples
+    assert live.read().count() == 31
+
+
 def test_a_backfill_replaces_its_dates_and_no_others(spark, batch, tmp_path):
     path = str(tmp_path)
     backfill.store_safety_daily(valid_readings(batch({-DAY: 50, 5: 50, DAY: 50, 2 * DAY: 50})), path)
